@@ -1,0 +1,26 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast to every executor by ``checked_broadcast``.
+# At ~100 bytes per dimension row this keeps a broadcast near 200 MB.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Runs a bounded job (``limit`` stops reading after ``max_rows + 1`` rows);
+    on a Parquet scan the count comes from file metadata."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Beyond the bound the DataFrame is returned unhinted and Spark plans a
+    shuffle join; adaptive execution then splits skewed partitions."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
