@@ -9,10 +9,22 @@ sees.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesdeck.plans import metrics
-from salesdeck.sources.tables import read_star, read_table
+from salesdeck.plans import accounts, coverage, dashboard, loading, metrics, quality, sampling
+from salesdeck.sources.sinks import (
+    materialize,
+    new_output_folder,
+    replace_partitions,
+    replace_table,
+    write_outputs,
+)
+from salesdeck.sources.tables import Star, read_star, read_table
 
 
 def _star(spark: SparkSession, folder: str):
@@ -88,3 +100,378 @@ def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 def sales_before_signup(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return metrics.sales_before_signup(s.fact_sales, s.dim_customer, s.dim_date)
+
+
+# ------------------------------------------------------------------ coverage
+
+def store_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return coverage.store_day_coverage(s.fact_sales, s.dim_date, s.dim_store)
+
+
+def stores_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return coverage.stores_without_sales(s.fact_sales, s.dim_store)
+
+
+def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return coverage.inactive_customers(s.fact_sales, s.dim_customer)
+
+
+def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return coverage.calendar_gaps(s.fact_sales, s.dim_date)
+
+
+# ------------------------------------------------------------------ quality
+
+QUALITY_TABLES = ["fact_sales", "dim_date", "dim_product", "dim_store", "dim_customer", "users"]
+
+
+def _tables(spark: SparkSession, folder: str, names=QUALITY_TABLES) -> dict[str, DataFrame]:
+    return {n: read_table(spark, folder, n) for n in names}
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_counts(_tables(spark, folder))
+
+
+def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder, ["fact_sales", "dim_customer"])
+    return quality.domain_violations(t["fact_sales"], t["dim_customer"])
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys(_tables(spark, folder))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.orphan_references(t["fact_sales"], t)
+
+
+def text_length_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.text_length_violations(_tables(spark, folder))
+
+
+def hour_range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hour_range_violations(read_table(spark, folder, "fact_sales"))
+
+
+def amount_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_consistency(read_table(spark, folder, "fact_sales"))
+
+
+def max_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.max_keys(_tables(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report of all checks, written as a table for this run."""
+    out = new_output_folder(spark, "quality_report")
+    replace_table(quality.quality_report(_tables(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------------ sampling
+
+def keyed_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.keyed_sample(read_table(spark, folder, "fact_sales"))
+
+
+def stratified_sample_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.stratified_sample_by_day_part(read_table(spark, folder, "fact_sales"))
+
+
+def sampled_category_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return sampling.sampled_category_estimate(s.fact_sales, s.dim_product)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return sampling.approx_top_products(s.fact_sales, s.dim_product)
+
+
+def approx_hourly_share(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.approx_hourly_share(read_table(spark, folder, "fact_sales"))
+
+
+def recompute_sales_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return sampling.recompute_sales_amounts(s.fact_sales, s.dim_product)
+
+
+# ------------------------------------------------------------------ dashboard
+
+def payment_share(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.payment_share(payment_sales(spark, folder))
+
+
+def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.category_share(sales_by_category(spark, folder))
+
+
+def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.monthly_series(monthly_sales(spark, folder))
+
+
+def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.hourly_series(hourly_sales(spark, folder))
+
+
+def top_products_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.top_products_series(top_products(spark, folder))
+
+
+def new_returning_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.new_returning_series(new_vs_returning(spark, folder))
+
+
+def money_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.money_labels(daily_sales(spark, folder))
+
+
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven metrics as one tidy table, written as the dashboard table."""
+    out = new_output_folder(spark, "dashboard")
+    replace_table(dashboard.refresh_dashboard(_star(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
+def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON array per metric, written as one text document per metric."""
+    result = dashboard.export_dashboard_json(_star(spark, folder))
+    out = new_output_folder(spark, "dashboard_json")
+    result.write.mode("overwrite").partitionBy("metric").text(out)
+    return spark.read.text(out).select("metric", F.col("value").alias("json"))
+
+
+# ------------------------------------------------------------------ loading
+
+def default_load_ts(fact: DataFrame) -> dt.datetime:
+    """Load time for rows without created_at: the extract's latest created_at,
+    so reruns of a load stamp the same value."""
+    return fact.agg(F.max("created_at")).first()[0] or dt.datetime(1970, 1, 1)
+
+
+def _write_sales_load(star: Star, load_ts, fact_path: str, quarantine_path: str) -> None:
+    checked = loading.check_sales(star, load_ts)
+    write_outputs(checked, [
+        (F.size("reasons") == 0, loading.FACT_COLUMNS, fact_path),
+        (F.size("reasons") > 0, ["sales_id", "reasons"], quarantine_path),
+    ])
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the raw sales, write the fact table and its quarantine."""
+    star = _star(spark, folder)
+    out = new_output_folder(spark, "warehouse")
+    _write_sales_load(star, default_load_ts(star.fact_sales), f"{out}/fact_sales",
+                      f"{out}/fact_sales_quarantine")
+    return spark.read.parquet(f"{out}/fact_sales")
+
+
+def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine side of the fact load, written beside the fact table."""
+    star = _star(spark, folder)
+    out = new_output_folder(spark, "warehouse")
+    _write_sales_load(star, default_load_ts(star.fact_sales), f"{out}/fact_sales",
+                      f"{out}/fact_sales_quarantine")
+    return spark.read.parquet(f"{out}/fact_sales_quarantine")
+
+
+def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -> None:
+    """Append the accepted rows of ``star.fact_sales`` (a raw batch) to the fact
+    table at ``table``, partitioned by ``load_batch``.
+
+    Rows whose sales_id is already in another batch are skipped; the batch's
+    own partition is replaced, so running the same batch again, or after a
+    stop part way, leaves the table as one clean run would."""
+    spark = star.fact_sales.sparkSession
+    checked = loading.check_sales(star, load_ts).withColumn("load_batch", F.lit(batch))
+    if _exists(spark, table):
+        others = spark.read.parquet(table).where(F.col("load_batch") != batch)
+        checked = checked.join(others.select("sales_id"), "sales_id", "left_anti")
+    staged = materialize(checked, "append-stage")
+    replace_partitions(staged.where(F.size("reasons") == 0).select(*loading.FACT_COLUMNS, "load_batch"),
+                       table, ["load_batch"])
+    replace_partitions(staged.where(F.size("reasons") > 0).select("sales_id", "reasons", "load_batch"),
+                       quarantine, ["load_batch"])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def append_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sales created before a cutoff, then append all later ones as a
+    batch; the cutoff is the midpoint of the extract's created_at range."""
+    star = _star(spark, folder)
+    fact = star.fact_sales
+    lo, hi = fact.agg(F.min("created_at"), F.max("created_at")).first()
+    cutoff = lo + (hi - lo) / 2 if lo and hi else dt.datetime(1970, 1, 1)
+    load_ts = default_load_ts(fact)
+    existing, batch = loading.split_by_cutoff(fact, cutoff)
+    out = new_output_folder(spark, "fact_append")
+    table, quarantine = f"{out}/fact_sales", f"{out}/fact_sales_quarantine"
+    append_batch(replace(star, fact_sales=existing), load_ts, table, quarantine, "initial")
+    append_batch(replace(star, fact_sales=batch), load_ts, table, quarantine,
+                 f"created_from_{cutoff:%Y%m%dT%H%M%S}")
+    return spark.read.parquet(table).select(*loading.FACT_COLUMNS)
+
+
+def _load_dimension(spark, checked: DataFrame, key: str, name: str) -> DataFrame:
+    out = new_output_folder(spark, name)
+    columns = [c for c in checked.columns if c != "reasons"]
+    write_outputs(checked, [
+        (F.size("reasons") == 0, columns, f"{out}/{name}"),
+        (F.size("reasons") > 0, [key, "reasons"], f"{out}/{name}_quarantine"),
+    ])
+    return spark.read.parquet(f"{out}/{name}")
+
+
+def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    checked = loading.check_customers(read_table(spark, folder, "dim_customer"))
+    return _load_dimension(spark, checked, "customer_id", "dim_customer")
+
+
+def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    checked = loading.check_products(read_table(spark, folder, "dim_product"))
+    return _load_dimension(spark, checked, "product_id", "dim_product")
+
+
+def load_stores(spark: SparkSession, folder: str) -> DataFrame:
+    checked = loading.check_stores(read_table(spark, folder, "dim_store"))
+    return _load_dimension(spark, checked, "store_id", "dim_store")
+
+
+def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar from the first to the last sale date, written as the
+    calendar table."""
+    start, end = loading.sale_date_span(read_table(spark, folder, "fact_sales"))
+    out = new_output_folder(spark, "dim_date")
+    calendar = loading.build_calendar(spark, start, end) if start else \
+        loading.build_calendar(spark, dt.date(1970, 1, 2), dt.date(1970, 1, 1))
+    replace_table(calendar, out)
+    return spark.read.parquet(out)
+
+
+def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every warehouse table from the raw extracts into a new folder:
+    the calendar over the raw calendar's span, the three checked dimensions,
+    and the fact checked against the rebuilt dimensions.  Returns the rows
+    written per table."""
+    raw = _star(spark, folder)
+    out = new_output_folder(spark, "rebuild")
+    span = raw.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
+    replace_table(loading.build_calendar(spark, span[0], span[1]) if span[0] else
+                  loading.build_calendar(spark, dt.date(1970, 1, 2), dt.date(1970, 1, 1)),
+                  f"{out}/dim_date")
+    for name, key, checked in [
+        ("dim_product", "product_id", loading.check_products(raw.dim_product)),
+        ("dim_store", "store_id", loading.check_stores(raw.dim_store)),
+        ("dim_customer", "customer_id", loading.check_customers(raw.dim_customer)),
+    ]:
+        columns = [c for c in checked.columns if c != "reasons"]
+        write_outputs(checked, [
+            (F.size("reasons") == 0, columns, f"{out}/{name}"),
+            (F.size("reasons") > 0, [key, "reasons"], f"{out}/{name}_quarantine"),
+        ])
+    built = Star(raw.fact_sales, *(spark.read.parquet(f"{out}/{n}") for n in
+                                   ("dim_date", "dim_product", "dim_store", "dim_customer")))
+    _write_sales_load(built, default_load_ts(raw.fact_sales), f"{out}/fact_sales",
+                      f"{out}/fact_sales_quarantine")
+    names = ["dim_date", "dim_product", "dim_store", "dim_customer", "fact_sales",
+             "dim_product_quarantine", "dim_store_quarantine", "dim_customer_quarantine",
+             "fact_sales_quarantine"]
+    counts = [spark.read.parquet(f"{out}/{n}").agg(F.lit(n).alias("table_name"),
+                                                   F.count(F.lit(1)).alias("rows"))
+              for n in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
+# ------------------------------------------------------------------ accounts
+
+def _accounts(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, n) for n in names]
+
+
+def normalize_signups(spark: SparkSession, folder: str) -> DataFrame:
+    (signups,) = _accounts(spark, folder, "signups")
+    return accounts.normalize_signups(signups)
+
+
+def validate_signups(spark: SparkSession, folder: str) -> DataFrame:
+    (signups,) = _accounts(spark, folder, "signups")
+    return accounts.validate_signups(signups)
+
+
+def taken_emails(spark: SparkSession, folder: str) -> DataFrame:
+    signups, users = _accounts(spark, folder, "signups", "users")
+    return accounts.taken_emails(signups, users)
+
+
+def first_signup_wins(spark: SparkSession, folder: str) -> DataFrame:
+    signups, users = _accounts(spark, folder, "signups", "users")
+    return accounts.first_signup_wins(signups, users)
+
+
+def signup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    signups, users = _accounts(spark, folder, "signups", "users")
+    return accounts.signup_outcomes(signups, users)
+
+
+def display_labels(spark: SparkSession, folder: str) -> DataFrame:
+    (users,) = _accounts(spark, folder, "users")
+    return accounts.display_labels(users)
+
+
+def resolve_logins(spark: SparkSession, folder: str) -> DataFrame:
+    logins, users = _accounts(spark, folder, "logins", "users")
+    return accounts.resolve_logins(logins, users)
+
+
+def last_login_update(spark: SparkSession, folder: str) -> DataFrame:
+    logins, users = _accounts(spark, folder, "logins", "users")
+    return accounts.last_login_update(logins, users)
+
+
+def register_signups(spark: SparkSession, folder: str) -> DataFrame:
+    """Register a sign-up batch: rejected posts are kept with their reasons and
+    the accepted users are appended to a new copy of the accounts table.
+    Returns the appended rows."""
+    signups, users = _accounts(spark, folder, "signups", "users")
+    out = new_output_folder(spark, "register_signups")
+    classified = accounts.classify_signups(signups, users)
+    write_outputs(classified, [(F.col("outcome") != "accepted",
+                                ["signup_id", "submitted_at", "email", "display_name", "reasons",
+                                 "taken", "outcome"], f"{out}/signups_rejected")])
+    added = accounts.new_users(
+        classified.where(F.col("outcome") == "accepted")
+        .select("signup_id", "submitted_at", "email", "display_name"), users)
+    replace_table(added, f"{out}/users_added")
+    new = spark.read.parquet(f"{out}/users_added")
+    replace_table(users.unionByName(new), f"{out}/users")
+    return new
+
+
+def apply_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply a login batch; unmatched attempts are reported and the updated
+    accounts table is written to a new location (never over its input)."""
+    logins, users = _accounts(spark, folder, "logins", "users")
+    out = new_output_folder(spark, "apply_logins")
+    replace_table(accounts.unmatched_logins(logins, users), f"{out}/logins_unmatched")
+    replace_table(accounts.apply_logins(users, logins), f"{out}/users")
+    return spark.read.parquet(f"{out}/users")
+
+
+def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts after one sign-up batch and one login batch, as a new table."""
+    users, signups, logins = _accounts(spark, folder, "users", "signups", "logins")
+    out = new_output_folder(spark, "upsert_users")
+    replace_table(accounts.upsert_users(users, signups, logins), f"{out}/users")
+    return spark.read.parquet(f"{out}/users")

@@ -38,12 +38,15 @@ def series(df: DataFrame, order: Sequence[Column | str], labels: str,
     )
     collected = df.agg(F.sort_array(F.collect_list(item)).alias("_items"))
     return collected.select(
-        F.transform("_items", lambda x: x["label"]).alias("labels"),
-        *[F.transform("_items", lambda x, i=i: x[f"v{i}"]).alias(n)
-          for i, n in enumerate(value_names)],
+        _field_array("_items", "label").alias("labels"),
+        *[_field_array("_items", f"v{i}").alias(n) for i, n in enumerate(value_names)],
     )
 
 
+def _field_array(items: str, field: str) -> Column:
+    return F.transform(items, lambda x: x[field])
+
+
 def json_array(df: DataFrame, order: Sequence[Column | str]) -> Column:
     """Aggregate expression: all rows of ``df`` as one JSON array of objects in
     ``order``.  Spark writes non-ASCII text as itself and dates as yyyy-MM-dd."""

@@ -1,0 +1,59 @@
+"""Weighted heavy-hitter sketch (Space-Saving with weights).
+
+Each task keeps at most ``capacity`` counters of (item, weight, error).  A new
+item that finds the sketch full takes over the smallest counter and inherits
+its weight as error, so every kept item's weight overestimates its true total
+by at most the inherited error, and any item whose true total exceeds
+total/capacity is kept.  Arrow batches are pre-summed per item with pandas
+before they touch the counters, so the per-row work is vectorised.  Sketches
+of all tasks are merged by summing counters per item; memory per task is
+bounded by ``capacity`` whatever the input size.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _space_saving(batches: Iterator[pd.DataFrame], item: str, weight: str,
+                  capacity: int) -> Iterator[pd.DataFrame]:
+    counts: dict = {}
+    errors: dict = {}
+    for pdf in batches:
+        sums = pdf.groupby(item, dropna=True)[weight].sum()
+        for key, w in sums.items():
+            w = float(w)
+            if key in counts:
+                counts[key] += w
+            elif len(counts) < capacity:
+                counts[key] = w
+                errors[key] = 0.0
+            else:
+                victim = min(counts, key=counts.__getitem__)
+                floor = counts.pop(victim)
+                errors.pop(victim)
+                counts[key] = floor + w
+                errors[key] = floor
+    yield pd.DataFrame({item: list(counts.keys()),
+                        "est": list(counts.values()),
+                        "err": [errors[k] for k in counts]})
+
+
+def heavy_hitters(df: DataFrame, item: str, weight: str, capacity: int = 4096) -> DataFrame:
+    """Estimated total ``weight`` per frequent ``item`` (a bigint column).
+
+    Returns ``item, est, err``: ``est - err <= true total <= est`` for items
+    kept by every task, and an underestimate by at most the sum of the tasks'
+    smallest counters for items some task dropped."""
+    schema = f"{item} bigint, est double, err double"
+    sketches = df.select(F.col(item).cast("bigint"), F.col(weight).cast("double")).mapInPandas(
+        lambda it: _space_saving(it, item, weight, capacity), schema)
+    return sketches.groupBy(item).agg(F.sum("est").alias("est"), F.sum("err").alias("err"))

@@ -55,3 +55,29 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage of a result that several outputs read, so it is computed
+    once and survives the loss of executors."""
+    path = new_output_folder(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_outputs(df: DataFrame, outputs: list[tuple[object, list[str], str]]) -> None:
+    """Write several filtered projections of one result.
+
+    ``outputs`` holds (condition, columns, path).  The result is persisted on
+    the executors' disks for the duration of the writes, so it is computed
+    once; a lost executor's blocks are recomputed from the lineage."""
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        for condition, columns, path in outputs:
+            kept.where(condition).select(*columns).write.mode("overwrite").parquet(path)
+    finally:
+        kept.unpersist()
