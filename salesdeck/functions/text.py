@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Executors run the key function without importing this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,7 +52,7 @@ def fold_text(value: str | None) -> str | None:
     return stripped.casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def collation_key(values: pd.Series) -> pd.Series:
     """Vectorised collation key; null stays null."""
     return values.map(fold_text, na_action="ignore")

@@ -25,6 +25,9 @@ from salesdeck.sources.sinks import (
     write_outputs,
 )
 from salesdeck.sources.tables import Star, read_star, read_table
+from salesdeck.streaming import accounts as account_streams
+from salesdeck.streaming import sales as sales_streams
+from salesdeck.streaming.source import read_latest, read_log, stream_table
 
 
 def _star(spark: SparkSession, folder: str):
@@ -475,3 +478,74 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     out = new_output_folder(spark, "upsert_users")
     replace_table(accounts.upsert_users(users, signups, logins), f"{out}/users")
     return spark.read.parquet(f"{out}/users")
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily sales stream over the fact table until it has caught up."""
+    out = new_output_folder(spark, "stream_daily_sales")
+    sales = stream_table(spark, folder, "fact_sales")
+    _stream_to_end(sales_streams.daily_sales_stream(sales, f"{out}/result", f"{out}/_checkpoint"))
+    return read_latest(spark, f"{out}/result")
+
+
+def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_output_folder(spark, "stream_hourly_sales")
+    sales = stream_table(spark, folder, "fact_sales")
+    _stream_to_end(sales_streams.hourly_sales_stream(sales, f"{out}/result", f"{out}/_checkpoint"))
+    return read_latest(spark, f"{out}/result")
+
+
+def stream_payment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_output_folder(spark, "stream_payment_sales")
+    sales = stream_table(spark, folder, "fact_sales")
+    _stream_to_end(sales_streams.payment_sales_stream(sales, f"{out}/result", f"{out}/_checkpoint"))
+    return read_latest(spark, f"{out}/result")
+
+
+def stream_new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_output_folder(spark, "stream_new_vs_returning")
+    sales = stream_table(spark, folder, "fact_sales")
+    s = _star(spark, folder)
+    _stream_to_end(sales_streams.new_vs_returning_stream(
+        sales, s.dim_customer, s.dim_date, f"{out}/result", f"{out}/_checkpoint"))
+    return read_latest(spark, f"{out}/result")
+
+
+def stream_load_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the fact table from the sales stream; returns the loaded fact."""
+    out = new_output_folder(spark, "stream_load_sales")
+    sales = stream_table(spark, folder, "fact_sales")
+    s = _star(spark, folder)
+    _stream_to_end(sales_streams.load_sales_stream(
+        sales, s, default_load_ts(s.fact_sales), f"{out}/fact_sales",
+        f"{out}/fact_sales_quarantine", f"{out}/_checkpoint"))
+    return read_log(spark, f"{out}/fact_sales").select(*loading.FACT_COLUMNS)
+
+
+def stream_last_login(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the login stream to the accounts table; returns the accounts."""
+    out = new_output_folder(spark, "stream_last_login")
+    users = read_table(spark, folder, "users")
+    logins = stream_table(spark, folder, "logins")
+    _stream_to_end(account_streams.last_login_stream(
+        logins, users, f"{out}/last_login_updates", f"{out}/_checkpoint"))
+    return account_streams.accounts_after_logins(users, read_log(spark, f"{out}/last_login_updates"))
+
+
+def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the sign-up stream; returns the accounts after registration."""
+    out = new_output_folder(spark, "stream_signups")
+    users = read_table(spark, folder, "users")
+    posts = stream_table(spark, folder, "signups")
+    _stream_to_end(account_streams.signups_stream(
+        posts, users, f"{out}/users_added", f"{out}/signups_rejected", f"{out}/_checkpoint"))
+    added = read_log(spark, f"{out}/users_added").select(*accounts.USER_COLUMNS)
+    return users.select(*accounts.USER_COLUMNS).unionByName(added)

@@ -79,16 +79,21 @@ def taken_emails(signups: DataFrame, users: DataFrame) -> DataFrame:
     return taken_pairs(_with_key(normalize_signups(signups)), keyed_users(users))
 
 
-def _first_per_email(candidates: DataFrame) -> DataFrame:
-    """The earliest candidate per e-mail key by (submitted_at, signup_id)."""
-    first = candidates.groupBy("_ck").agg(
-        F.min(F.struct("submitted_at", "signup_id", "email", "display_name")).alias("_first"))
+# Order in which posts count as earlier: submission time, then arrival number.
+POST_ORDER = ("submitted_at", "signup_id")
+
+
+def _first_per_email(candidates: DataFrame, order=POST_ORDER) -> DataFrame:
+    """The earliest candidate per e-mail key in ``order``."""
+    rest = [c for c in ("submitted_at", "signup_id", "email", "display_name") if c not in order]
+    first = candidates.groupBy("_ck").agg(F.min(F.struct(*order, *rest)).alias("_first"))
     return first.select("_first.*", "_ck")
 
 
-def classify_signups(signups: DataFrame, users: DataFrame) -> DataFrame:
+def classify_signups(signups: DataFrame, users: DataFrame, order=POST_ORDER) -> DataFrame:
     """Every normalised post with reasons, ``taken`` and ``outcome``:
-    'invalid', 'taken', 'repeated' or 'accepted' (first that applies)."""
+    'invalid', 'taken', 'repeated' or 'accepted' (first that applies);
+    ``order`` decides which post for an e-mail is first."""
     checked = _with_key(signup_reasons(normalize_signups(signups)))
     accounts = keyed_users(users)
     taken_ids = taken_pairs(checked, accounts).select("signup_id").distinct().withColumn(
@@ -96,7 +101,7 @@ def classify_signups(signups: DataFrame, users: DataFrame) -> DataFrame:
     marked = checked.join(taken_ids, "signup_id", "left").fillna(False, subset=["taken"])
     valid = F.size("reasons") == 0
     candidates = marked.where(valid & ~F.col("taken"))
-    winners = _first_per_email(candidates).select("signup_id", F.lit(True).alias("first"))
+    winners = _first_per_email(candidates, order).select("signup_id", F.lit(True).alias("first"))
     outcome = (F.when(~valid, "invalid").when(F.col("taken"), "taken")
                .when(F.col("first").isNull(), "repeated").otherwise("accepted"))
     return marked.join(winners, "signup_id", "left").withColumn("outcome", outcome).drop("first")
@@ -112,11 +117,11 @@ def signup_outcomes(signups: DataFrame, users: DataFrame) -> DataFrame:
     return classify_signups(signups, users).select("signup_id", "outcome")
 
 
-def new_users(accepted: DataFrame, users: DataFrame) -> DataFrame:
+def new_users(accepted: DataFrame, users: DataFrame, order=POST_ORDER) -> DataFrame:
     """Accepted posts as account rows numbered from max(users.id) + 1 in
-    (submitted_at, signup_id) order; created_at is the post time."""
+    ``order``; created_at is the post time."""
     base = users.agg(F.max("id")).first()[0] or 0
-    numbered = number_in_order(accepted, ["submitted_at", "signup_id"], base + 1, "id")
+    numbered = number_in_order(accepted, list(order), base + 1, "id")
     return numbered.select(
         "id", "email", "display_name",
         F.lit(None).cast("timestamp_ntz").alias("last_login"),
@@ -177,3 +182,32 @@ def upsert_users(users: DataFrame, signups: DataFrame, logins: DataFrame) -> Dat
     """Accounts after registering a sign-up batch and then applying a login batch."""
     registered = users.select(*USER_COLUMNS).unionByName(register_signups(signups, users))
     return apply_logins(registered, logins)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Form rules stated in DuckDB SQL over the raw tables (used by the tests).
+
+VALIDATE_SIGNUPS_SQL = r"""
+WITH posts AS (
+  SELECT DISTINCT signup_id,
+         trim(COALESCE(email, ''), ' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)) AS email,
+         trim(COALESCE(display_name, ''), ' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11))
+           AS display_name
+  FROM signups)
+SELECT signup_id,
+       list_filter([CASE WHEN NOT regexp_full_match(email,
+                         '^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+([.][A-Za-z0-9-]+)+$')
+                         THEN 'email_invalid' END,
+                    CASE WHEN display_name = '' THEN 'name_missing' END,
+                    CASE WHEN length(display_name) > 100 THEN 'name_too_long' END],
+                   lambda x: x IS NOT NULL) AS reasons,
+       NOT (NOT regexp_full_match(email, '^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+([.][A-Za-z0-9-]+)+$')
+            OR display_name = '' OR length(display_name) > 100) AS valid
+FROM posts
+"""
+
+DISPLAY_LABELS_SQL = """
+SELECT id, CASE WHEN display_name IS NULL OR display_name IN ('', '0') THEN email
+                ELSE display_name END AS label
+FROM users
+"""

@@ -44,3 +44,32 @@ def calendar_gaps(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     idle = days.join(per_day.select("date_key"), "date_key", "left_anti").select(
         "date_key", F.lit("no_sales").alias("kind"), F.lit(0).cast("bigint").alias("sales_rows"))
     return outside.unionByName(idle)
+
+
+# Reference SQL of the coverage checks (used by the tests with DuckDB).
+
+STORE_DAY_COVERAGE_SQL = """
+SELECT d.date_key, st.store_id
+FROM dim_date d CROSS JOIN dim_store st
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales f
+                  WHERE f.date_key = d.date_key AND f.store_id = st.store_id)
+"""
+
+STORES_WITHOUT_SALES_SQL = """
+SELECT store_id, store_name, region FROM dim_store st
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.store_id = st.store_id)
+"""
+
+INACTIVE_CUSTOMERS_SQL = """
+SELECT DISTINCT customer_id, sign_up_date FROM dim_customer c
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.customer_id = c.customer_id)
+"""
+
+CALENDAR_GAPS_SQL = """
+SELECT date_key, 'not_in_calendar' AS kind, COUNT(DISTINCT sales_id) AS sales_rows
+FROM fact_sales f WHERE date_key NOT IN (SELECT date_key FROM dim_date)
+GROUP BY date_key
+UNION ALL
+SELECT date_key, 'no_sales' AS kind, CAST(0 AS BIGINT) AS sales_rows
+FROM dim_date d WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.date_key = d.date_key)
+"""

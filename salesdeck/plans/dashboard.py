@@ -74,22 +74,29 @@ def dashboard_metrics(star: Star) -> dict[str, DataFrame]:
 
 # Label column and measures of each metric in the tidy form.
 _TIDY = {
-    "monthly_sales": (F.col("ym"), ["net_sales"]),
-    "sales_by_category": (F.col("category"), ["net_sales"]),
-    "sales_by_region": (F.col("region"), ["net_sales"]),
-    "top_products": (F.col("product_name"), ["qty_sold", "net_sales"]),
-    "payment_sales": (F.col("payment_method"), ["net_sales"]),
-    "hourly_sales": (F.col("hour_of_day").cast("string"), ["net_sales"]),
-    "new_vs_returning": (F.date_format("date_key", "yyyy-MM-dd"),
-                         ["new_customer_sales", "returning_sales"]),
+    "monthly_sales": ("ym", ["net_sales"]),
+    "sales_by_category": ("category", ["net_sales"]),
+    "sales_by_region": ("region", ["net_sales"]),
+    "top_products": ("product_name", ["qty_sold", "net_sales"]),
+    "payment_sales": ("payment_method", ["net_sales"]),
+    "hourly_sales": ("hour_of_day", ["net_sales"]),
+    "new_vs_returning": ("date_key", ["new_customer_sales", "returning_sales"]),
 }
 
 
+def _label_text(df: DataFrame, column: str) -> Column:
+    """Label as text: dates as yyyy-MM-dd, numbers as decimal text."""
+    if df.schema[column].dataType.simpleString() == "date":
+        return F.date_format(F.col(column), "yyyy-MM-dd")
+    return F.col(column).cast("string")
+
+
 def tidy(results: dict[str, DataFrame]) -> DataFrame:
     """Union of metric results as (metric, label, measure, value)."""
     parts = []
     for name, df in results.items():
         label, measures = _TIDY[name]
+        label = _label_text(df, label)
         cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast(MONEY_SUM).alias("value"))
                           for m in measures])
         parts.append(df.select(F.lit(name).alias("metric"), label.alias("label"), F.inline(cells)))
@@ -155,3 +162,26 @@ def category_share(category: DataFrame) -> DataFrame:
 
 def money_labels(daily: DataFrame) -> DataFrame:
     return daily.select("date_key", "net_sales", money_text("net_sales").alias("net_sales_text"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+MONTHLY_SERIES_SQL = """
+SELECT COALESCE(list(ym ORDER BY ym), []) AS labels,
+       COALESCE(list(net_sales ORDER BY ym), []) AS "values"
+FROM (
+  SELECT CAST(d.y AS VARCHAR) || '-' || LPAD(CAST(d.m AS VARCHAR), 2, '0') AS ym,
+         CAST(SUM(s.net_amount) AS DECIMAL(22,2)) AS net_sales
+  FROM (SELECT DISTINCT sales_id, date_key, net_amount FROM fact_sales) s
+  JOIN dim_date d ON d.date_key = s.date_key
+  GROUP BY d.y, d.m) m
+"""
+
+HOURLY_SERIES_SQL = """
+SELECT COALESCE(list(hour_of_day ORDER BY hour_of_day), []) AS labels,
+       COALESCE(list(net_sales ORDER BY hour_of_day), []) AS "values"
+FROM (
+  SELECT hour_of_day, CAST(SUM(net_amount) AS DECIMAL(22,2)) AS net_sales
+  FROM (SELECT DISTINCT sales_id, hour_of_day, net_amount FROM fact_sales) s
+  GROUP BY hour_of_day) h
+"""

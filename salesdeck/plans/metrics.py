@@ -245,3 +245,85 @@ def sales_before_signup(fact: DataFrame, dim_customer: DataFrame, dim_date: Data
         F.sum("sales_rows").cast("bigint").alias("sales_rows"),
         F.coalesce(F.sum("net_sales"), F.lit(0)).cast(MONEY_SUM).alias("net_sales"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# What the metrics without collation grouping return, stated in ANSI SQL over
+# the raw tables (used by the tests to check the Spark plans with DuckDB).
+
+DAILY_SALES_SQL = """
+SELECT date_key, CAST(SUM(net_amount) AS DECIMAL(22,2)) AS net_sales,
+       CAST(SUM(quantity) AS BIGINT) AS qty
+FROM (SELECT DISTINCT sales_id, date_key, net_amount, quantity FROM fact_sales) s
+GROUP BY date_key
+"""
+
+MONTHLY_SALES_SQL = """
+SELECT CAST(d.y AS VARCHAR) || '-' || LPAD(CAST(d.m AS VARCHAR), 2, '0') AS ym,
+       CAST(SUM(s.net_amount) AS DECIMAL(22,2)) AS net_sales
+FROM (SELECT DISTINCT sales_id, date_key, net_amount FROM fact_sales) s
+JOIN dim_date d ON d.date_key = s.date_key
+GROUP BY d.y, d.m
+"""
+
+HOURLY_SALES_SQL = """
+SELECT hour_of_day, CAST(SUM(net_amount) AS DECIMAL(22,2)) AS net_sales
+FROM (SELECT DISTINCT sales_id, hour_of_day, net_amount FROM fact_sales) s
+GROUP BY hour_of_day
+"""
+
+NEW_VS_RETURNING_SQL = """
+SELECT s.date_key,
+       CAST(COALESCE(SUM(CASE WHEN c.sign_up_date = s.date_key THEN s.net_amount END), 0)
+            AS DECIMAL(22,2)) AS new_customer_sales,
+       CAST(COALESCE(SUM(CASE WHEN c.sign_up_date < s.date_key THEN s.net_amount END), 0)
+            AS DECIMAL(22,2)) AS returning_sales
+FROM (SELECT DISTINCT sales_id, date_key, customer_id, net_amount FROM fact_sales) s
+JOIN (SELECT DISTINCT customer_id, sign_up_date FROM dim_customer) c ON c.customer_id = s.customer_id
+WHERE s.date_key IN (SELECT date_key FROM dim_date)
+GROUP BY s.date_key
+"""
+
+STORE_DAILY_SALES_SQL = """
+SELECT date_key, store_id, CAST(SUM(net_amount) AS DECIMAL(22,2)) AS net_sales,
+       CAST(SUM(quantity) AS BIGINT) AS qty, COUNT(*) AS sales_rows
+FROM (SELECT DISTINCT sales_id, date_key, store_id, net_amount, quantity FROM fact_sales) s
+GROUP BY date_key, store_id
+"""
+
+SALES_BY_DAY_PART_SQL = """
+SELECT CASE WHEN hour_of_day BETWEEN 7 AND 10 THEN 'morning'
+            WHEN hour_of_day BETWEEN 11 AND 13 THEN 'noon'
+            WHEN hour_of_day BETWEEN 14 AND 17 THEN 'afternoon'
+            WHEN hour_of_day BETWEEN 18 AND 21 THEN 'evening'
+            ELSE 'rest' END AS day_part,
+       COUNT(*) AS sales_rows, CAST(SUM(net_amount) AS DECIMAL(22,2)) AS net_sales
+FROM (SELECT DISTINCT sales_id, hour_of_day, net_amount FROM fact_sales) s
+GROUP BY 1
+"""
+
+WEEKEND_SALES_SQL = """
+SELECT isodow(date_key) IN (6, 7) AS is_weekend, COUNT(*) AS sales_rows,
+       COUNT(DISTINCT date_key) AS days, CAST(SUM(net_amount) AS DECIMAL(22,2)) AS net_sales
+FROM (SELECT DISTINCT sales_id, date_key, net_amount FROM fact_sales) s
+GROUP BY 1
+"""
+
+CUSTOMER_SALES_SUMMARY_SQL = """
+SELECT s.customer_id, MIN(s.date_key) AS first_purchase, MAX(s.date_key) AS last_purchase,
+       COUNT(DISTINCT s.date_key) AS purchase_days,
+       CAST(SUM(s.net_amount) AS DECIMAL(22,2)) AS net_sales,
+       COALESCE(BOOL_OR(s.date_key < c.sign_up_date), FALSE) AS bought_before_signup
+FROM (SELECT DISTINCT sales_id, customer_id, date_key, net_amount FROM fact_sales) s
+JOIN (SELECT DISTINCT customer_id, sign_up_date FROM dim_customer) c ON c.customer_id = s.customer_id
+GROUP BY s.customer_id
+"""
+
+SALES_BEFORE_SIGNUP_SQL = """
+SELECT s.date_key, COUNT(*) AS sales_rows,
+       CAST(COALESCE(SUM(s.net_amount), 0) AS DECIMAL(22,2)) AS net_sales
+FROM (SELECT DISTINCT sales_id, date_key, customer_id, net_amount FROM fact_sales) s
+JOIN (SELECT DISTINCT customer_id, sign_up_date FROM dim_customer) c ON c.customer_id = s.customer_id
+WHERE s.date_key IN (SELECT date_key FROM dim_date) AND c.sign_up_date > s.date_key
+GROUP BY s.date_key
+"""

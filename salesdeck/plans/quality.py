@@ -193,3 +193,65 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts.append(row("net_amount", "fact_sales", "net_amount", F.count(F.lit(1)),
                      amount_consistency(fact)))
     return _union(parts)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The checks stated in ANSI SQL over the raw tables (used by the tests with
+# DuckDB).  The per-column statements are spelled out from the declared
+# schemas and limits.
+
+def _null_counts_sql() -> str:
+    from salesdeck.sources.tables import SCHEMAS
+
+    parts = []
+    for table in ["fact_sales", "dim_date", "dim_product", "dim_store", "dim_customer", "users"]:
+        for field in SCHEMAS[table].fields:
+            required = "FALSE" if (table, field.name) in NULLABLE_COLUMNS else "TRUE"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, COUNT(*) AS rows, "
+                f"COUNT(*) - COUNT({field.name}) AS null_count, {required} AS required FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_COUNTS_SQL = _null_counts_sql()
+
+DOMAIN_VIOLATIONS_SQL = """
+SELECT 'dim_customer' AS table_name, 'gender' AS column_name, gender AS value, COUNT(*) AS rows
+FROM dim_customer WHERE gender IS NULL OR gender NOT IN ('M', 'F') GROUP BY gender
+UNION ALL
+SELECT 'fact_sales', 'payment_method', payment_method, COUNT(*)
+FROM fact_sales
+WHERE payment_method IS NULL
+   OR payment_method NOT IN ('Cash', 'Credit Card', 'Mobile Pay', 'QR PromptPay')
+GROUP BY payment_method
+"""
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{fk}' AS fk, COUNT(*) AS orphan_rows, COUNT(DISTINCT s.{fk}) AS orphan_keys
+FROM (SELECT DISTINCT sales_id, {fk} FROM fact_sales) s
+WHERE s.{fk} IS NULL OR NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{fk} = s.{fk})"""
+    for fk, dim in FOREIGN_KEYS)
+
+TEXT_LENGTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, {n} AS max_chars,
+       COUNT(*) FILTER (WHERE length({c}) > {n}) AS over_limit FROM {t}"""
+    for t, c, n in TEXT_LIMITS)
+
+HOUR_RANGE_VIOLATIONS_SQL = """
+SELECT DISTINCT sales_id, hour_of_day FROM fact_sales WHERE hour_of_day < 0 OR hour_of_day > 23
+"""
+
+AMOUNT_CONSISTENCY_SQL = """
+SELECT sales_id, gross_amount, discount_amount, net_amount,
+       CAST(gross_amount - COALESCE(discount_amount, 0) AS DECIMAL(13,2)) AS expected_net
+FROM (SELECT DISTINCT sales_id, gross_amount, discount_amount, net_amount FROM fact_sales) s
+WHERE net_amount IS NULL OR net_amount <> gross_amount - COALESCE(discount_amount, 0)
+"""
+
+MAX_KEYS_SQL = """
+SELECT 'fact_sales' AS table_name, MAX(sales_id) AS max_id FROM fact_sales
+UNION ALL SELECT 'dim_product', MAX(product_id) FROM dim_product
+UNION ALL SELECT 'dim_store', MAX(store_id) FROM dim_store
+UNION ALL SELECT 'dim_customer', MAX(customer_id) FROM dim_customer
+UNION ALL SELECT 'users', MAX(id) FROM users
+"""

@@ -93,3 +93,40 @@ def recompute_sales_amounts(fact: DataFrame, dim_product: DataFrame) -> DataFram
         "sales_id", "gross_amount", "net_amount",
         F.round(extended, 2).cast("decimal(12,2)").alias("recomputed_gross"),
         F.round(extended - discount, 2).cast("decimal(12,2)").alias("recomputed_net"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The keyed draw in DuckDB: the first 8 hex digits of md5 read as an integer.
+
+KEYED_SAMPLE_SQL = """
+SELECT DISTINCT sales_id, date_key, product_id, store_id, customer_id, quantity, net_amount,
+       payment_method, hour_of_day,
+       CAST(CAST(('0x' || substr(md5(CAST(sales_id AS VARCHAR)), 1, 8)) AS BIGINT) AS DOUBLE)
+         / 4294967296.0 AS draw
+FROM fact_sales
+WHERE CAST(('0x' || substr(md5(CAST(sales_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 < 0.01
+"""
+
+STRATIFIED_SAMPLE_BY_DAY_PART_SQL = """
+SELECT DISTINCT sales_id, hour_of_day, day_part FROM (
+  SELECT sales_id, hour_of_day,
+         CASE WHEN hour_of_day BETWEEN 7 AND 10 THEN 'morning'
+              WHEN hour_of_day BETWEEN 11 AND 13 THEN 'noon'
+              WHEN hour_of_day BETWEEN 14 AND 17 THEN 'afternoon'
+              WHEN hour_of_day BETWEEN 18 AND 21 THEN 'evening'
+              ELSE 'rest' END AS day_part,
+         CAST(('0x' || substr(md5(CAST(sales_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 AS draw
+  FROM fact_sales) s
+WHERE draw < CASE day_part WHEN 'morning' THEN 0.25 WHEN 'noon' THEN 0.45
+                           WHEN 'afternoon' THEN 0.30 WHEN 'evening' THEN 0.25 ELSE 0.05 END
+"""
+
+RECOMPUTE_SALES_AMOUNTS_SQL = """
+SELECT s.sales_id, s.gross_amount, s.net_amount,
+       CAST(ROUND(p.unit_price * s.quantity, 2) AS DECIMAL(12,2)) AS recomputed_gross,
+       CAST(ROUND(p.unit_price * s.quantity - COALESCE(s.discount_amount, 0), 2) AS DECIMAL(12,2))
+         AS recomputed_net
+FROM (SELECT DISTINCT sales_id, product_id, quantity, gross_amount, discount_amount, net_amount
+      FROM fact_sales) s
+JOIN dim_product p ON p.product_id = s.product_id
+"""
