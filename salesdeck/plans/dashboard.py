@@ -42,24 +42,32 @@ def _grouping_id(keys: list[str]) -> int:
     return gid
 
 
-def partial_sums(fact: DataFrame) -> dict[str, DataFrame]:
+def partial_sums_table(fact: DataFrame) -> DataFrame:
     """Per-key partial sums (net_sales, qty) of copy-free sales for every
-    grouping the dashboard needs, from one aggregate."""
+    grouping the dashboard needs, in one grouping-sets aggregate; ``_gid``
+    tells the groupings apart.  Persist it when several metrics read it."""
     sales = without_copies(fact, "sales_id", *_KEYS, "quantity", "net_amount")
-    agg = sales.groupingSets(
+    return sales.groupingSets(
         [[F.col(k) for k in keys] for keys in _SETS.values()], *[F.col(k) for k in _KEYS]
     ).agg(
         F.grouping_id().alias("_gid"),
         F.sum("net_amount").cast(MONEY_SUM).alias("net_sales"),
         F.sum("quantity").cast("bigint").alias("qty"),
     )
-    return {name: agg.where(F.col("_gid") == _grouping_id(keys)).select(*keys, "net_sales", "qty")
+
+
+def partial_sums(table: DataFrame) -> dict[str, DataFrame]:
+    """The slices of ``partial_sums_table`` by grouping."""
+    return {name: table.where(F.col("_gid") == _grouping_id(keys)).select(*keys, "net_sales", "qty")
             for name, keys in _SETS.items()}
 
 
-def dashboard_metrics(star: Star) -> dict[str, DataFrame]:
-    """The seven dashboard metrics, each exactly as its standalone job."""
-    p = partial_sums(star.fact_sales)
+def dashboard_metrics(star: Star, partials: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven dashboard metrics, each exactly as its standalone job.
+
+    ``partials`` is ``partial_sums_table(star.fact_sales)``, usually persisted
+    by the caller so the fact is scanned and aggregated once."""
+    p = partial_sums(partials if partials is not None else partial_sums_table(star.fact_sales))
     return {
         "monthly_sales": metrics.finish_monthly(p["by_day"], star.dim_date),
         "sales_by_category": metrics.finish_category(p["by_product"], star.dim_product),
@@ -103,8 +111,8 @@ def tidy(results: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def refresh_dashboard(star: Star) -> DataFrame:
-    return tidy(dashboard_metrics(star))
+def refresh_dashboard(star: Star, partials: DataFrame | None = None) -> DataFrame:
+    return tidy(dashboard_metrics(star, partials))
 
 
 def _rank_key(df: DataFrame) -> list[Column]:
@@ -124,10 +132,10 @@ _PAGE_ORDER = {
 }
 
 
-def export_dashboard_json(star: Star) -> DataFrame:
+def export_dashboard_json(star: Star, partials: DataFrame | None = None) -> DataFrame:
     """One row per metric: its rows as one JSON array in page order."""
     parts = [df.agg(F.lit(name).alias("metric"), json_array(df, _PAGE_ORDER[name](df)).alias("json"))
-             for name, df in dashboard_metrics(star).items()]
+             for name, df in dashboard_metrics(star, partials).items()]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -32,6 +32,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[8]")
         .appName("salesdeck-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
