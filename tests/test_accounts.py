@@ -159,7 +159,8 @@ def test_first_post_wins_within_a_batch(spark):
     posts = spark.createDataFrame([
         (1, t, " New@Example.test ", "A"), (2, t, "new@example.test", "B"),
         (3, t - dt.timedelta(1), "OLD@example.test", "C"), (4, t, "bad", "D"),
-        (5, t + dt.timedelta(1), "ńew@example.test", "E"), (1, t, " New@Example.test ", "A")],
+        (5, t + dt.timedelta(1), "NEW@EXAMPLE.TEST", "E"), (6, t, "n\u0301ew@example.test", "F"),
+        (1, t, " New@Example.test ", "A")],
         "signup_id bigint, submitted_at timestamp_ntz, email string, display_name string")
     out = {r.signup_id: r.outcome for r in accounts.signup_outcomes(posts, users).collect()}
     assert out == {1: "accepted", 2: "repeated", 3: "taken", 4: "invalid", 5: "repeated",
