@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesdeck.plans import accounts, coverage, dashboard, loading, metrics, quality, sampling
 from salesdeck.sources.sinks import (
@@ -25,7 +26,7 @@ from salesdeck.sources.sinks import (
     replace_table,
     write_outputs,
 )
-from salesdeck.sources.tables import Star, read_star, read_table
+from salesdeck.sources.tables import FACT_SALES, Star, read_star, read_table
 from salesdeck.streaming import accounts as account_streams
 from salesdeck.streaming import sales as sales_streams
 from salesdeck.streaming.source import read_latest, read_log, stream_table
@@ -309,7 +310,7 @@ def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -
     spark = star.fact_sales.sparkSession
     checked = loading.check_sales(star, load_ts).withColumn("load_batch", F.lit(batch))
     if _exists(spark, table):
-        others = spark.read.parquet(table).where(F.col("load_batch") != batch)
+        others = read_loaded_fact(spark, table).where(F.col("load_batch") != batch)
         checked = checked.join(others.select("sales_id"), "sales_id", "left_anti")
     staged = materialize(checked, "append-stage")
     replace_partitions(staged.where(F.size("reasons") == 0).select(*loading.FACT_COLUMNS, "load_batch"),
@@ -318,6 +319,15 @@ def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -
                        quarantine, ["load_batch"])
 
 
+LOADED_FACT = StructType(FACT_SALES.fields + [StructField("load_batch", StringType(), True)])
+
+
+def read_loaded_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The fact table written by ``append_batch`` (declared schema, so an
+    empty table reads as empty)."""
+    return spark.read.schema(LOADED_FACT).parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -338,7 +348,7 @@ def append_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
     append_batch(replace(star, fact_sales=existing), load_ts, table, quarantine, "initial")
     append_batch(replace(star, fact_sales=batch), load_ts, table, quarantine,
                  f"created_from_{cutoff:%Y%m%dT%H%M%S}")
-    return spark.read.parquet(table).select(*loading.FACT_COLUMNS)
+    return read_loaded_fact(spark, table).select(*loading.FACT_COLUMNS)
 
 
 def _load_dimension(spark, checked: DataFrame, key: str, name: str) -> DataFrame:
