@@ -107,10 +107,15 @@ def classify_signups(signups: DataFrame, users: DataFrame, order=POST_ORDER) ->
     return marked.join(winners, "signup_id", "left").withColumn("outcome", outcome).drop("first")
 
 
+def first_signup_wins_in(signups: DataFrame, users: DataFrame, order=POST_ORDER) -> DataFrame:
+    """Valid sign-ups for free e-mails, the earliest post per e-mail in ``order``."""
+    return classify_signups(signups, users, order).where(F.col("outcome") == "accepted").select(
+        "signup_id", "submitted_at", "email", "display_name")
+
+
 def first_signup_wins(signups: DataFrame, users: DataFrame) -> DataFrame:
     """Valid sign-ups for free e-mails, the earliest post per e-mail only."""
-    return classify_signups(signups, users).where(F.col("outcome") == "accepted").select(
-        "signup_id", "submitted_at", "email", "display_name")
+    return first_signup_wins_in(signups, users)
 
 
 def signup_outcomes(signups: DataFrame, users: DataFrame) -> DataFrame:
