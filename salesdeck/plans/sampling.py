@@ -41,16 +41,43 @@ def stratified_sample_by_day_part(fact: DataFrame, rates: dict[str, float] | Non
     return without_copies(kept, "sales_id", "hour_of_day").withColumn("day_part", band)
 
 
+def size_weighted_rates(fact: DataFrame, p: float) -> tuple[float, float]:
+    """Calibrate size-proportional inclusion from a keyed pilot of p/10.
+
+    Returns ``(scale, floor)`` for ``pi = min(1, floor * max(1, |net| / scale))``
+    with ``scale`` the pilot's median |net_amount| and ``floor`` chosen so the
+    expected inclusion rate is ``p``.  Two numbers reach the driver."""
+    a = F.abs(F.col("net_amount").cast("double"))
+    pilot = fact.where(keyed_draw("sales_id") < F.lit(p / 10)).where(F.col("net_amount").isNotNull())
+    median = pilot.agg(F.percentile_approx(a, 0.5).alias("m")).first()["m"]
+    if not median:
+        return 1.0, p
+    mean_weight = pilot.agg(F.avg(F.greatest(F.lit(1.0), a / F.lit(median)))).first()[0] or 1.0
+    return float(median), min(1.0, p / float(mean_weight))
+
+
 def sampled_category_estimate(fact: DataFrame, dim_product: DataFrame, p: float = 0.01) -> DataFrame:
-    """Net sales per category estimated from a keyed p-sample (Horvitz-Thompson:
-    the sampled sum divided by p)."""
-    sample = keyed_sample(fact, p)
-    by_product = sample.groupBy("product_id").agg(F.sum("net_amount").alias("net_sales"))
+    """Net sales per category estimated from a keyed sample of about ``p`` of
+    the sales.
+
+    A sale is kept when its keyed draw is below its inclusion probability
+    ``pi``, which grows with the sale's amount above a floor (large sales are
+    kept more often, which cuts the variance that a few very large sales
+    cause).  Each kept sale counts ``net_amount / pi``: scaled up by the
+    inverse of its own sampling rate (Horvitz-Thompson), so the estimate is
+    unbiased.  Copies share the draw and the amount, so they are kept or
+    dropped together and removed after the filter."""
+    scale, floor = size_weighted_rates(fact, p)
+    a = F.abs(F.col("net_amount").cast("double"))
+    pi = F.least(F.lit(1.0), F.lit(floor) * F.greatest(F.lit(1.0), a / F.lit(scale)))
+    kept = (fact.select("sales_id", "product_id", "net_amount")
+            .where(keyed_draw("sales_id") < F.coalesce(pi, F.lit(floor))).distinct())
+    weighted = kept.select("product_id", (F.col("net_amount").cast("double") / pi).alias("w"))
+    by_product = weighted.groupBy("product_id").agg(F.sum("w").alias("est"))
     prod = checked_broadcast(dim_product.select("product_id", "category"))
-    pre = by_product.join(prod, "product_id").groupBy("category").agg(
-        F.sum("net_sales").alias("net_sales"))
-    grouped = regroup_by_collation(pre, ["category"], ["net_sales"])
-    return grouped.select("category", (F.col("net_sales").cast("double") / F.lit(p)).alias("est_net_sales"))
+    pre = by_product.join(prod, "product_id").groupBy("category").agg(F.sum("est").alias("est"))
+    grouped = regroup_by_collation(pre, ["category"], ["est"])
+    return grouped.select("category", F.col("est").alias("est_net_sales"))
 
 
 def approx_hourly_share(fact: DataFrame, p: float = 0.05) -> DataFrame:
