@@ -13,7 +13,6 @@ import datetime as dt
 from dataclasses import replace
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -241,28 +240,22 @@ def money_labels(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The seven metrics as one tidy table, written as the dashboard table.
 
-    The per-key partial sums are persisted for the duration of the write, so
-    the fact is scanned, de-duplicated and aggregated once for all seven."""
+    The per-key partial sums are written once to the shared folder, so the
+    fact is scanned, de-duplicated and aggregated once for all seven metrics
+    and a lost executor does not send the job back to the fact."""
     star = _star(spark, folder)
-    partials = dashboard.partial_sums_table(star.fact_sales).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = new_output_folder(spark, "dashboard")
-        replace_table(dashboard.refresh_dashboard(star, partials), out)
-    finally:
-        partials.unpersist()
+    partials = materialize(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials")
+    out = new_output_folder(spark, "dashboard")
+    replace_table(dashboard.refresh_dashboard(star, partials), out)
     return spark.read.parquet(out)
 
 
 def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON array per metric, written as one text document per metric."""
     star = _star(spark, folder)
-    partials = dashboard.partial_sums_table(star.fact_sales).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = new_output_folder(spark, "dashboard_json")
-        result = dashboard.export_dashboard_json(star, partials)
-        result.write.mode("overwrite").partitionBy("metric").text(out)
-    finally:
-        partials.unpersist()
+    partials = materialize(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials")
+    out = new_output_folder(spark, "dashboard_json")
+    dashboard.export_dashboard_json(star, partials).write.mode("overwrite").partitionBy("metric").text(out)
     return spark.read.text(out).select("metric", F.col("value").alias("json"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,25 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+_checked: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """``has_at_most`` remembered per DataFrame object, so a table used by
+    several joins of one job is counted once."""
+    known = _checked.get(df)
+    if known is None or known[0] != max_rows:
+        known = (max_rows, has_at_most(df, max_rows))
+        _checked[df] = known
+    return known[1]
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      size_of: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Beyond the bound the DataFrame is returned unhinted and Spark plans a
-    shuffle join; adaptive execution then splits skewed partitions."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    ``size_of`` names the table whose row count bounds ``df`` (``df`` is a
+    projection or filter of it); its check is remembered.  Beyond the bound
+    the DataFrame is returned unhinted and Spark plans a shuffle join;
+    adaptive execution then splits skewed partitions."""
+    return F.broadcast(df) if is_small(size_of if size_of is not None else df, max_rows) else df

@@ -16,7 +16,7 @@ def store_day_coverage(fact: DataFrame, dim_date: DataFrame, dim_store: DataFram
     The pairs are the requested result: each store row is expanded by the
     calendar (broadcast after a bounded count), and pairs seen in the sales
     (distinct, combined map-side) are removed by an anti-join."""
-    days = checked_broadcast(dim_date.select("date_key"))
+    days = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)
     grid = dim_store.select("store_id").crossJoin(days)
     sold = fact.select("date_key", "store_id").distinct()
     return grid.join(sold, ["date_key", "store_id"], "left_anti").select("date_key", "store_id")
@@ -39,7 +39,7 @@ def calendar_gaps(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     per_day = (without_copies(fact, "sales_id", "date_key").groupBy("date_key")
                .agg(F.count(F.lit(1)).alias("sales_rows")))
     days = dim_date.select("date_key")
-    outside = per_day.join(checked_broadcast(days), "date_key", "left_anti").select(
+    outside = per_day.join(checked_broadcast(days, size_of=dim_date), "date_key", "left_anti").select(
         "date_key", F.lit("not_in_calendar").alias("kind"), "sales_rows")
     idle = days.join(per_day.select("date_key"), "date_key", "left_anti").select(
         "date_key", F.lit("no_sales").alias("kind"), F.lit(0).cast("bigint").alias("sales_rows"))

@@ -45,7 +45,7 @@ def _grouping_id(keys: list[str]) -> int:
 def partial_sums_table(fact: DataFrame) -> DataFrame:
     """Per-key partial sums (net_sales, qty) of copy-free sales for every
     grouping the dashboard needs, in one grouping-sets aggregate; ``_gid``
-    tells the groupings apart.  Persist it when several metrics read it."""
+    tells the groupings apart.  Write it once when several metrics read it."""
     sales = without_copies(fact, "sales_id", *_KEYS, "quantity", "net_amount")
     return sales.groupingSets(
         [[F.col(k) for k in keys] for keys in _SETS.values()], *[F.col(k) for k in _KEYS]
@@ -65,8 +65,8 @@ def partial_sums(table: DataFrame) -> dict[str, DataFrame]:
 def dashboard_metrics(star: Star, partials: DataFrame | None = None) -> dict[str, DataFrame]:
     """The seven dashboard metrics, each exactly as its standalone job.
 
-    ``partials`` is ``partial_sums_table(star.fact_sales)``, usually persisted
-    by the caller so the fact is scanned and aggregated once."""
+    ``partials`` is ``partial_sums_table(star.fact_sales)``, usually written
+    once by the caller so the fact is scanned and aggregated once."""
     p = partial_sums(partials if partials is not None else partial_sums_table(star.fact_sales))
     return {
         "monthly_sales": metrics.finish_monthly(p["by_day"], star.dim_date),

@@ -58,7 +58,7 @@ def payment_spellings(fact: DataFrame) -> DataFrame:
 
 
 def _key_set(dim: DataFrame, key: str, flag: str) -> DataFrame:
-    return checked_broadcast(dim.select(key).distinct().withColumn(flag, F.lit(True)))
+    return checked_broadcast(dim.select(key).distinct().withColumn(flag, F.lit(True)), size_of=dim)
 
 
 def check_sales(star: Star, load_ts: dt.datetime | Column) -> DataFrame:

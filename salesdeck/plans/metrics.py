@@ -63,25 +63,25 @@ def partial_by(sales: DataFrame, *keys: str) -> DataFrame:
 # ---------------------------------------------------------------- finish steps
 
 def finish_monthly(by_day: DataFrame, dim_date: DataFrame) -> DataFrame:
-    cal = checked_broadcast(dim_date.select("date_key", "y", "m"))
+    cal = checked_broadcast(dim_date.select("date_key", "y", "m"), size_of=dim_date)
     months = by_day.join(cal, "date_key").groupBy("y", "m").agg(_resum())
     return months.select(month_key(F.col("y"), F.col("m")).alias("ym"), "net_sales")
 
 
 def finish_category(by_product: DataFrame, dim_product: DataFrame) -> DataFrame:
-    prod = checked_broadcast(dim_product.select("product_id", "category"))
+    prod = checked_broadcast(dim_product.select("product_id", "category"), size_of=dim_product)
     pre = by_product.join(prod, "product_id").groupBy("category").agg(_resum())
     return regroup_by_collation(pre, ["category"], ["net_sales"])
 
 
 def finish_region(by_store: DataFrame, dim_store: DataFrame) -> DataFrame:
-    stores = checked_broadcast(dim_store.select("store_id", "region"))
+    stores = checked_broadcast(dim_store.select("store_id", "region"), size_of=dim_store)
     pre = by_store.join(stores, "store_id").groupBy("region").agg(_resum())
     return regroup_by_collation(pre, ["region"], ["net_sales"])
 
 
 def finish_top_products(by_product: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
-    prod = checked_broadcast(dim_product.select("product_id", "product_name"))
+    prod = checked_broadcast(dim_product.select("product_id", "product_name"), size_of=dim_product)
     pre = (by_product.join(prod, "product_id").groupBy("product_name")
            .agg(F.sum("qty").cast("bigint").alias("qty_sold"), _resum()))
     names = regroup_by_collation(pre, ["product_name"], ["qty_sold", "net_sales"])
@@ -100,7 +100,7 @@ def finish_hourly(by_hour: DataFrame) -> DataFrame:
 def finish_new_vs_returning(by_customer_day: DataFrame, dim_customer: DataFrame,
                             dim_date: DataFrame) -> DataFrame:
     """``by_customer_day``: net_sales per (date_key, customer_id)."""
-    cal = checked_broadcast(dim_date.select("date_key"))
+    cal = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)
     matched = (by_customer_day.join(cal, "date_key", "left_semi")
                .join(customers_once(dim_customer), "customer_id"))
     su, d, net = F.col("sign_up_date"), F.col("date_key"), F.col("net_sales")
@@ -180,8 +180,8 @@ def monthly_category_sales(fact: DataFrame, dim_date: DataFrame, dim_product: Da
     """Net sales per (month, category) over sales in the calendar of catalogued products."""
     sales = without_copies(fact, "sales_id", "date_key", "product_id", "net_amount")
     by_dp = sales.groupBy("date_key", "product_id").agg(_net())
-    cal = checked_broadcast(dim_date.select("date_key", "y", "m"))
-    prod = checked_broadcast(dim_product.select("product_id", "category"))
+    cal = checked_broadcast(dim_date.select("date_key", "y", "m"), size_of=dim_date)
+    prod = checked_broadcast(dim_product.select("product_id", "category"), size_of=dim_product)
     pre = (by_dp.join(cal, "date_key").join(prod, "product_id")
            .groupBy(month_key(F.col("y"), F.col("m")).alias("ym"), "category").agg(_resum()))
     return regroup_by_collation(pre, ["category"], ["net_sales"], keys=["ym"]).select(
@@ -192,7 +192,7 @@ def region_payment_sales(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Net sales per (region, payment method), both as collation groups, known stores only."""
     sales = without_copies(fact, "sales_id", "store_id", "payment_method", "net_amount")
     by_sp = sales.groupBy("store_id", "payment_method").agg(_net())
-    stores = checked_broadcast(dim_store.select("store_id", "region"))
+    stores = checked_broadcast(dim_store.select("store_id", "region"), size_of=dim_store)
     pre = by_sp.join(stores, "store_id").groupBy("region", "payment_method").agg(_resum())
     return regroup_by_collation(pre, ["region", "payment_method"], ["net_sales"])
 
@@ -237,7 +237,7 @@ def sales_before_signup(fact: DataFrame, dim_customer: DataFrame, dim_date: Data
     sales = without_copies(fact, "sales_id", "date_key", "customer_id", "net_amount")
     by_cd = sales.groupBy("date_key", "customer_id").agg(
         _net(), F.count(F.lit(1)).alias("sales_rows"))
-    cal = checked_broadcast(dim_date.select("date_key"))
+    cal = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)
     early = (by_cd.join(cal, "date_key", "left_semi")
              .join(customers_once(dim_customer), "customer_id")
              .where(F.col("sign_up_date") > F.col("date_key")))

@@ -74,7 +74,7 @@ def sampled_category_estimate(fact: DataFrame, dim_product: DataFrame, p: float
             .where(keyed_draw("sales_id") < F.coalesce(pi, F.lit(floor))).distinct())
     weighted = kept.select("product_id", (F.col("net_amount").cast("double") / pi).alias("w"))
     by_product = weighted.groupBy("product_id").agg(F.sum("w").alias("est"))
-    prod = checked_broadcast(dim_product.select("product_id", "category"))
+    prod = checked_broadcast(dim_product.select("product_id", "category"), size_of=dim_product)
     pre = by_product.join(prod, "product_id").groupBy("category").agg(F.sum("est").alias("est"))
     grouped = regroup_by_collation(pre, ["category"], ["est"])
     return grouped.select("category", F.col("est").alias("est_net_sales"))
@@ -100,7 +100,7 @@ def approx_top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10,
     mapped to names and grouped with the collation like ``top_products``."""
     sales = without_copies(fact, "sales_id", "product_id", "net_amount")
     hitters = heavy_hitters(sales, "product_id", "net_amount", capacity)
-    prod = checked_broadcast(dim_product.select("product_id", "product_name"))
+    prod = checked_broadcast(dim_product.select("product_id", "product_name"), size_of=dim_product)
     pre = hitters.join(prod, "product_id").groupBy("product_name").agg(F.sum("est").alias("est"))
     names = regroup_by_collation(pre, ["product_name"], ["est"])
     return (names.orderBy(F.col("est").desc_nulls_last(), F.col("product_name")).limit(n)
@@ -113,7 +113,7 @@ def recompute_sales_amounts(fact: DataFrame, dim_product: DataFrame) -> DataFram
     null discount as 0.00) for sales of catalogued products."""
     sales = without_copies(fact, "sales_id", "product_id", "quantity", "gross_amount",
                            "discount_amount", "net_amount")
-    prod = checked_broadcast(dim_product.select("product_id", "unit_price"))
+    prod = checked_broadcast(dim_product.select("product_id", "unit_price"), size_of=dim_product)
     extended = F.col("unit_price") * F.col("quantity")
     discount = F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(12,2)"))
     return sales.join(prod, "product_id").select(
