@@ -193,3 +193,17 @@ FROM (
   FROM (SELECT DISTINCT sales_id, hour_of_day, net_amount FROM fact_sales) s
   GROUP BY hour_of_day) h
 """
+
+
+def register_views(star: Star) -> list[str]:
+    """Register every sales metric as a temporary view named after it, so
+    dashboards and analysts can query them with Spark SQL (for example
+    ``SELECT * FROM monthly_sales ORDER BY ym``).  Views are lazy: each
+    query re-plans over the current tables.  Returns the view names."""
+    views = {
+        "daily_sales": metrics.daily_sales(star.fact_sales),
+        **dashboard_metrics(star),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
