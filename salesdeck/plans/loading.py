@@ -7,10 +7,12 @@ domain's spellings ignoring case and accents (then stored in the domain
 spelling), and its gross and net amounts are present.  Everything else goes
 to a quarantine table with the list of broken rules.
 
-Dimension keys are looked up with left joins against key sets.  A key set is
-broadcast when a bounded count proves it small; otherwise Spark shuffles both
-sides and adaptive execution splits skewed partitions (one product alone can
-hold a tenth of all sales).
+Dimension keys are checked without shuffling the fact for each lookup: the
+distinct keys the fact uses are anti-joined with the dimension (both sides
+combined map-side), and the resulting set of unknown keys, usually tiny, is
+broadcast after a bounded count and left-joined to the sales.  A hot key (one
+product alone holds a tenth of all sales) therefore never meets a shuffle
+join.
 """
 
 from __future__ import annotations
@@ -57,28 +59,41 @@ def payment_spellings(fact: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(domain), "_ck").select("payment_method", "payment_domain")
 
 
-def _key_set(dim: DataFrame, key: str, flag: str) -> DataFrame:
-    return checked_broadcast(dim.select(key).distinct().withColumn(flag, F.lit(True)), size_of=dim)
+def unknown_keys(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct non-null ``key`` values of the fact that name no ``dim`` row,
+    with a true ``flag`` column.
+
+    Built from distinct keys on both sides (map-side combined), so the fact
+    is never shuffled whole for a lookup; the result is usually tiny and is
+    broadcast after a bounded count, otherwise joined by a shuffle."""
+    used = fact.select(key).where(F.col(key).isNotNull()).distinct()
+    missing = used.join(dim.select(key).distinct(), key, "left_anti").withColumn(flag, F.lit(True))
+    return checked_broadcast(missing)
 
 
 def check_sales(star: Star, load_ts: dt.datetime | Column) -> DataFrame:
     """Copy-free raw sales with defaults applied, payment in domain spelling
     where it matches, and ``reasons`` (empty when accepted)."""
     load_ts = load_ts if isinstance(load_ts, Column) else F.lit(load_ts).cast("timestamp")
-    sales = star.fact_sales.select(*FACT_COLUMNS).distinct()
+    fact = star.fact_sales
+    sales = fact.select(*FACT_COLUMNS).distinct()
     looked_up = (
-        sales.join(_key_set(star.dim_date, "date_key", "_d"), "date_key", "left")
-        .join(_key_set(star.dim_product, "product_id", "_p"), "product_id", "left")
-        .join(_key_set(star.dim_store, "store_id", "_s"), "store_id", "left")
-        .join(_key_set(star.dim_customer, "customer_id", "_c"), "customer_id", "left")
-        .join(checked_broadcast(payment_spellings(star.fact_sales)), "payment_method", "left")
+        sales.join(unknown_keys(fact, star.dim_date, "date_key", "_d"), "date_key", "left")
+        .join(unknown_keys(fact, star.dim_product, "product_id", "_p"), "product_id", "left")
+        .join(unknown_keys(fact, star.dim_store, "store_id", "_s"), "store_id", "left")
+        .join(unknown_keys(fact, star.dim_customer, "customer_id", "_c"), "customer_id", "left")
+        .join(checked_broadcast(payment_spellings(fact)), "payment_method", "left")
     )
     hour = F.col("hour_of_day")
+
+    def unknown(key: str, flag: str) -> Column:
+        return F.col(key).isNull() | F.col(flag).isNotNull()
+
     reasons = reasons_array([
-        (F.col("_d").isNull(), "date_not_in_calendar"),
-        (F.col("_p").isNull(), "unknown_product"),
-        (F.col("_s").isNull(), "unknown_store"),
-        (F.col("_c").isNull(), "unknown_customer"),
+        (unknown("date_key", "_d"), "date_not_in_calendar"),
+        (unknown("product_id", "_p"), "unknown_product"),
+        (unknown("store_id", "_s"), "unknown_store"),
+        (unknown("customer_id", "_c"), "unknown_customer"),
         (hour.isNull() | (hour < 0) | (hour > 23), "hour_out_of_range"),
         (F.col("payment_domain").isNull(), "payment_not_in_domain"),
         (F.col("gross_amount").isNull() | F.col("net_amount").isNull(), "missing_amount"),

@@ -83,14 +83,28 @@ def _key_text(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("string")
 
 
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Columns that identify a full row: two independent hashes (96 bits) and
+    a mask of null positions (hash functions skip nulls, so the mask keeps
+    rows that differ only by where a null sits apart)."""
+    cols = [F.col(c) for c in df.columns]
+    mask = sum((F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
+               F.lit(0)).cast("bigint")
+    return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"), mask.alias("_nulls")]
+
+
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values found in more than one row, with how many rows and how many
-    different full rows carry them."""
+    different full rows carry them.
+
+    Different rows are told apart by a row fingerprint instead of all their
+    columns, so the shuffle carries about 30 bytes per row whatever the width
+    of the table."""
     parts = []
     for table, key in UNIQUE_KEYS:
         df = tables[table]
         # multiplicity of each different full row (map-side combined)
-        full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        full = df.groupBy(F.col(key), *row_fingerprint(df)).agg(F.count(F.lit(1)).alias("_n"))
         if (table, key) in COLLATED_KEYS:
             group, shown = collation_key(F.col(key)), F.min(F.col(key))
         else:
