@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import weakref
+from collections import OrderedDict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,26 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-_checked: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_checked: OrderedDict = OrderedDict()
+_CHECKED_ENTRIES = 512
+
+
+def _size_key(df: DataFrame, max_rows: int) -> tuple:
+    # The plan's semantic hash and the exact files it reads: Spark writes new
+    # file names whenever a table is rewritten, so a changed table gets a new
+    # key and is counted again.
+    return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """``has_at_most`` remembered per DataFrame object, so a table used by
-    several joins of one job is counted once."""
-    known = _checked.get(df)
-    if known is None or known[0] != max_rows:
-        known = (max_rows, has_at_most(df, max_rows))
-        _checked[df] = known
-    return known[1]
+    """``has_at_most``, remembered for the same plan over the same files, so
+    a table used by several joins or jobs is counted once."""
+    key = _size_key(df, max_rows)
+    if key not in _checked:
+        _checked[key] = has_at_most(df, max_rows)
+        if len(_checked) > _CHECKED_ENTRIES:
+            _checked.popitem(last=False)
+    return _checked[key]
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,

@@ -119,13 +119,14 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def orphan_references(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def orphan_references(fact: DataFrame, dims: dict[str, DataFrame],
+                      copies_removed: bool = False) -> DataFrame:
     """Per foreign key: sales (each sales_id once) whose value is null or names
     no dimension row, and the number of distinct missing values.
 
     The copy-free sales are one subplan shared by the four checks, so Spark
     reuses its shuffle."""
-    sales = without_copies(fact, "sales_id", *[fk for fk, _ in FOREIGN_KEYS])
+    sales = fact if copies_removed else without_copies(fact, "sales_id", *[fk for fk, _ in FOREIGN_KEYS])
     parts = []
     for fk, dim in FOREIGN_KEYS:
         per_value = sales.groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
@@ -159,13 +160,16 @@ def hour_range_violations(fact: DataFrame) -> DataFrame:
     return without_copies(bad, "sales_id", "hour_of_day")
 
 
+def _expected_net() -> Column:
+    return (F.col("gross_amount") - F.coalesce(F.col("discount_amount"),
+                                               F.lit(0).cast("decimal(12,2)"))).cast("decimal(13,2)")
+
+
 def amount_consistency(fact: DataFrame) -> DataFrame:
     """Sales whose net amount is null or differs from gross - discount (a null
     discount counting as 0.00); exact decimal comparison."""
     sales = without_copies(fact, "sales_id", "gross_amount", "discount_amount", "net_amount")
-    expected = (F.col("gross_amount") - F.coalesce(F.col("discount_amount"),
-                                                   F.lit(0).cast("decimal(12,2)"))).cast("decimal(13,2)")
-    return (sales.withColumn("expected_net", expected)
+    return (sales.withColumn("expected_net", _expected_net())
             .where(F.col("net_amount").isNull() | (F.col("net_amount") != F.col("expected_net"))))
 
 
@@ -177,35 +181,53 @@ def max_keys(tables: dict[str, DataFrame]) -> DataFrame:
                    for t, k in keyed])
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every declared-constraint check with its violation count, zero included."""
-    fact = tables["fact_sales"]
+def _check_rows(df: DataFrame, checks: list[tuple[str, str, str, Column]]) -> DataFrame:
+    """One aggregate over ``df`` giving one row per (check, table, column, count)."""
+    counts = df.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(f"_c{i}")
+                      for i, (_, _, _, c) in enumerate(checks)])
+    cells = F.array(*[F.struct(F.lit(k).alias("check_name"), F.lit(t).alias("table_name"),
+                               F.lit(col).alias("column_name"), F.col(f"_c{i}").alias("violations"))
+                      for i, (k, t, col, _) in enumerate(checks)])
+    return counts.select(F.inline(cells))
 
-    def row(check: str, table: str, column: str, count: Column, df: DataFrame) -> DataFrame:
-        return df.agg(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                      F.lit(column).alias("column_name"),
-                      F.coalesce(count, F.lit(0)).cast("bigint").alias("violations"))
 
-    parts = [null_counts(tables).where("required").select(
-        F.lit("not_null").alias("check_name"), "table_name", "column_name",
-        F.col("null_count").alias("violations"))]
-    for table, column, domain in DOMAINS:
-        parts.append(row("domain", table, column,
-                         F.count_if(_out_of_domain(F.col(column), domain)), tables[table]))
-    dups = duplicate_keys(tables)
-    for table, key in UNIQUE_KEYS:
-        listed = dups.where((F.col("table_name") == table) & (F.col("key_column") == key))
-        parts.append(row("unique", table, key, F.count(F.lit(1)), listed))
-    parts.append(orphan_references(fact, tables).select(
+def _table_checks(table: str, df: DataFrame) -> list[tuple[str, str, str, Column]]:
+    """Row-level checks of one table: NOT NULL, enumerations, text lengths."""
+    checks = [("not_null", table, c, F.count_if(F.col(c).isNull()))
+              for c in df.columns if (table, c) not in NULLABLE_COLUMNS]
+    checks += [("domain", t, c, F.count_if(_out_of_domain(F.col(c), dom)))
+               for t, c, dom in DOMAINS if t == table]
+    checks += [("length", t, c, F.count_if(F.char_length(F.col(c)) > n))
+               for t, c, n in TEXT_LIMITS if t == table]
+    return checks
+
+
+def _duplicated_key_count(table: str, df: DataFrame, key: str) -> DataFrame:
+    group = collation_key(F.col(key)) if (table, key) in COLLATED_KEYS else F.col(key)
+    per_key = df.groupBy(group.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    return _check_rows(per_key, [("unique", table, key, F.count_if(F.col("_n") > 1))])
+
+
+def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every declared-constraint check with its violation count, zero included.
+
+    Each table is read once for its row-level checks (one aggregate computes
+    all of them); the per-sale checks share one copy removal of the fact;
+    each unique key is one aggregation on that key."""
+    fact = tables["fact_sales"]
+    parts = [_check_rows(df, _table_checks(name, df)) for name, df in tables.items()]
+    parts += [_duplicated_key_count(t, tables[t], k) for t, k in UNIQUE_KEYS]
+    sales = without_copies(fact, "sales_id", *[fk for fk, _ in FOREIGN_KEYS], "hour_of_day",
+                           "gross_amount", "discount_amount", "net_amount")
+    parts.append(orphan_references(sales, tables, copies_removed=True).select(
         F.lit("foreign_key").alias("check_name"), F.lit("fact_sales").alias("table_name"),
         F.col("fk").alias("column_name"), F.col("orphan_rows").alias("violations")))
-    parts.append(text_length_violations(tables).select(
-        F.lit("length").alias("check_name"), "table_name", "column_name",
-        F.col("over_limit").alias("violations")))
-    parts.append(row("hour_range", "fact_sales", "hour_of_day", F.count(F.lit(1)),
-                     hour_range_violations(fact)))
-    parts.append(row("net_amount", "fact_sales", "net_amount", F.count(F.lit(1)),
-                     amount_consistency(fact)))
+    hour = F.col("hour_of_day")
+    parts.append(_check_rows(sales, [
+        ("hour_range", "fact_sales", "hour_of_day", F.count_if((hour < 0) | (hour > 23))),
+        ("net_amount", "fact_sales", "net_amount",
+         F.count_if(F.col("net_amount").isNull() | (F.col("net_amount") != _expected_net()))),
+    ]))
     return _union(parts)
 
 
