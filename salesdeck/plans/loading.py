@@ -7,12 +7,13 @@ domain's spellings ignoring case and accents (then stored in the domain
 spelling), and its gross and net amounts are present.  Everything else goes
 to a quarantine table with the list of broken rules.
 
-Dimension keys are checked without shuffling the fact for each lookup: the
-distinct keys the fact uses are anti-joined with the dimension (both sides
-combined map-side), and the resulting set of unknown keys, usually tiny, is
-broadcast after a bounded count and left-joined to the sales.  A hot key (one
-product alone holds a tenth of all sales) therefore never meets a shuffle
-join.
+Dimension keys are checked without shuffling the fact for each lookup: a
+dimension proven small by a bounded count is broadcast as its key set;
+otherwise the distinct keys the fact uses are anti-joined with the dimension
+(both sides combined map-side), and the resulting set of unknown keys,
+usually tiny, is broadcast after its own bounded count and left-joined to the
+sales.  A hot key (one product alone holds a tenth of all sales) therefore
+never meets a shuffle join.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesdeck.functions.dates import calendar_columns, is_weekend
 from salesdeck.functions.text import collation_key, fold_text
-from salesdeck.operators.joins import checked_broadcast
+from salesdeck.operators.joins import checked_broadcast, is_small
 from salesdeck.sources.tables import FACT_SALES, PAYMENT_METHODS, Star
 
 FACT_COLUMNS = [f.name for f in FACT_SALES.fields]
@@ -71,29 +72,37 @@ def unknown_keys(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFr
     return checked_broadcast(missing)
 
 
+def key_lookup(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> tuple[DataFrame, Column]:
+    """A table to left-join on ``key`` and the condition that marks a sale
+    whose ``key`` names no ``dim`` row.
+
+    A dimension proven small by a bounded count is broadcast as its key set;
+    a larger one is checked through ``unknown_keys``, so the fact is still
+    not shuffled for the lookup."""
+    if is_small(dim):
+        known = F.broadcast(dim.select(key).distinct().withColumn(flag, F.lit(True)))
+        return known, F.col(key).isNull() | F.col(flag).isNull()
+    return unknown_keys(fact, dim, key, flag), F.col(key).isNull() | F.col(flag).isNotNull()
+
+
 def check_sales(star: Star, load_ts: dt.datetime | Column) -> DataFrame:
     """Copy-free raw sales with defaults applied, payment in domain spelling
     where it matches, and ``reasons`` (empty when accepted)."""
     load_ts = load_ts if isinstance(load_ts, Column) else F.lit(load_ts).cast("timestamp")
     fact = star.fact_sales
-    sales = fact.select(*FACT_COLUMNS).distinct()
-    looked_up = (
-        sales.join(unknown_keys(fact, star.dim_date, "date_key", "_d"), "date_key", "left")
-        .join(unknown_keys(fact, star.dim_product, "product_id", "_p"), "product_id", "left")
-        .join(unknown_keys(fact, star.dim_store, "store_id", "_s"), "store_id", "left")
-        .join(unknown_keys(fact, star.dim_customer, "customer_id", "_c"), "customer_id", "left")
-        .join(checked_broadcast(payment_spellings(fact)), "payment_method", "left")
-    )
+    looked_up = fact.select(*FACT_COLUMNS).distinct()
+    bad = {}
+    for dim, key, flag in [(star.dim_date, "date_key", "_d"), (star.dim_product, "product_id", "_p"),
+                           (star.dim_store, "store_id", "_s"), (star.dim_customer, "customer_id", "_c")]:
+        lookup, bad[key] = key_lookup(fact, dim, key, flag)
+        looked_up = looked_up.join(lookup, key, "left")
+    looked_up = looked_up.join(checked_broadcast(payment_spellings(fact)), "payment_method", "left")
     hour = F.col("hour_of_day")
-
-    def unknown(key: str, flag: str) -> Column:
-        return F.col(key).isNull() | F.col(flag).isNotNull()
-
     reasons = reasons_array([
-        (unknown("date_key", "_d"), "date_not_in_calendar"),
-        (unknown("product_id", "_p"), "unknown_product"),
-        (unknown("store_id", "_s"), "unknown_store"),
-        (unknown("customer_id", "_c"), "unknown_customer"),
+        (bad["date_key"], "date_not_in_calendar"),
+        (bad["product_id"], "unknown_product"),
+        (bad["store_id"], "unknown_store"),
+        (bad["customer_id"], "unknown_customer"),
         (hour.isNull() | (hour < 0) | (hour > 23), "hour_out_of_range"),
         (F.col("payment_domain").isNull(), "payment_not_in_domain"),
         (F.col("gross_amount").isNull() | F.col("net_amount").isNull(), "missing_amount"),
