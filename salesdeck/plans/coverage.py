@@ -13,13 +13,21 @@ from salesdeck.operators.joins import checked_broadcast
 def store_day_coverage(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Every (calendar day, store) pair without a sale.
 
-    The pairs are the requested result: each store row is expanded by the
-    calendar (broadcast after a bounded count), and pairs seen in the sales
-    (distinct, combined map-side) are removed by an anti-join."""
-    days = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)
-    grid = dim_store.select("store_id").crossJoin(days)
-    sold = fact.select("date_key", "store_id").distinct()
-    return grid.join(sold, ["date_key", "store_id"], "left_anti").select("date_key", "store_id")
+    Only missing pairs are produced: per store, the calendar's days minus the
+    store's sale days in the calendar (a set no larger than the calendar,
+    built from distinct pairs combined map-side), exploded.  The calendar is
+    one array row, broadcast to the stores."""
+    calendar = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)
+    days = calendar.agg(F.sort_array(F.collect_set("date_key")).alias("_days"))
+    sold = (fact.select("store_id", "date_key").distinct()
+            .join(calendar, "date_key", "left_semi")
+            .groupBy("store_id").agg(F.collect_set("date_key").alias("_sold")))
+    stores = dim_store.select("store_id").join(sold, "store_id", "left")
+    missing = stores.join(F.broadcast(days), how="inner").select(
+        "store_id",
+        F.explode(F.array_except("_days", F.coalesce("_sold", F.array().cast("array<date>"))))
+        .alias("date_key"))
+    return missing.select("date_key", "store_id")
 
 
 def stores_without_sales(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
