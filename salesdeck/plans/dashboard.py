@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesdeck.functions.money import MONEY_SUM, money_text
-from salesdeck.operators.dedupe import without_copies
 from salesdeck.operators.shaping import json_array, series, with_share
 from salesdeck.plans import metrics
 from salesdeck.sources.tables import Star
@@ -42,11 +41,12 @@ def _grouping_id(keys: list[str]) -> int:
     return gid
 
 
-def partial_sums_table(fact: DataFrame) -> DataFrame:
+def partial_sums_table(fact: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Per-key partial sums (net_sales, qty) of copy-free sales for every
     grouping the dashboard needs, in one grouping-sets aggregate; ``_gid``
     tells the groupings apart.  Write it once when several metrics read it."""
-    sales = without_copies(fact, "sales_id", *_KEYS, "quantity", "net_amount")
+    sales = metrics.sales_columns(fact, *_KEYS, "quantity", "net_amount",
+                                  copies_removed=copies_removed)
     return sales.groupingSets(
         [[F.col(k) for k in keys] for keys in _SETS.values()], *[F.col(k) for k in _KEYS]
     ).agg(

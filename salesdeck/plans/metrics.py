@@ -44,6 +44,18 @@ def _resum(col: str = "net_sales") -> Column:
     return F.sum(col).cast(MONEY_SUM).alias(col)
 
 
+def sales_columns(fact: DataFrame, *columns: str, copies_removed: bool = False) -> DataFrame:
+    """``sales_id`` and ``columns`` of the sales, one row per sales_id.
+
+    Raw extracts repeat some sales as copies, which are removed here (a
+    shuffle of the projected columns).  The loaded warehouse fact already
+    holds one row per sales_id; pass ``copies_removed=True`` for it and the
+    shuffle is skipped."""
+    if copies_removed:
+        return fact.select("sales_id", *[c for c in columns if c != "sales_id"])
+    return without_copies(fact, "sales_id", *columns)
+
+
 def customers_once(dim_customer: DataFrame) -> DataFrame:
     """One row per customer_id with its sign_up_date (export copies removed)."""
     return without_copies(dim_customer, "customer_id", "sign_up_date")
@@ -113,72 +125,81 @@ def finish_new_vs_returning(by_customer_day: DataFrame, dim_customer: DataFrame,
 
 # ---------------------------------------------------------------- metrics
 
-def daily_sales(fact: DataFrame) -> DataFrame:
+def daily_sales(fact: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Net sales and quantity per sale date over all recorded sales (no joins)."""
-    sales = without_copies(fact, "sales_id", "date_key", "net_amount", "quantity")
+    sales = sales_columns(fact, "date_key", "net_amount", "quantity", copies_removed=copies_removed)
     return sales.groupBy("date_key").agg(_net(), F.sum("quantity").cast("bigint").alias("qty"))
 
 
-def monthly_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def monthly_sales(fact: DataFrame, dim_date: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Net sales per calendar month ``YYYY-MM`` over sales dated in the calendar."""
-    sales = without_copies(fact, "sales_id", "date_key", "net_amount")
+    sales = sales_columns(fact, "date_key", "net_amount", copies_removed=copies_removed)
     return finish_monthly(sales.groupBy("date_key").agg(_net()), dim_date)
 
 
-def sales_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def sales_by_category(fact: DataFrame, dim_product: DataFrame,
+                      copies_removed: bool = False) -> DataFrame:
     """Net sales per product category (collation groups) over catalogued products."""
-    sales = without_copies(fact, "sales_id", "product_id", "net_amount")
+    sales = sales_columns(fact, "product_id", "net_amount", copies_removed=copies_removed)
     return finish_category(sales.groupBy("product_id").agg(_net()), dim_product)
 
 
-def sales_by_region(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+def sales_by_region(fact: DataFrame, dim_store: DataFrame,
+                    copies_removed: bool = False) -> DataFrame:
     """Net sales per store region (collation groups) over known stores."""
-    sales = without_copies(fact, "sales_id", "store_id", "net_amount")
+    sales = sales_columns(fact, "store_id", "net_amount", copies_removed=copies_removed)
     return finish_region(sales.groupBy("store_id").agg(_net()), dim_store)
 
 
-def top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
+def top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10,
+                 copies_removed: bool = False) -> DataFrame:
     """The ``n`` product names (collation groups; same name over several ids is
     one product) with the largest net sales, nulls last, ties by name."""
-    sales = without_copies(fact, "sales_id", "product_id", "quantity", "net_amount")
+    sales = sales_columns(fact, "product_id", "quantity", "net_amount",
+                          copies_removed=copies_removed)
     by_product = sales.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("qty"), _net())
     return finish_top_products(by_product, dim_product, n)
 
 
-def payment_sales(fact: DataFrame) -> DataFrame:
+def payment_sales(fact: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Net sales per payment method as recorded (collation groups, no domain filter)."""
-    sales = without_copies(fact, "sales_id", "payment_method", "net_amount")
+    sales = sales_columns(fact, "payment_method", "net_amount", copies_removed=copies_removed)
     return finish_payment(sales.groupBy("payment_method").agg(_net()))
 
 
-def hourly_sales(fact: DataFrame) -> DataFrame:
+def hourly_sales(fact: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Net sales per stored hour of day, out-of-range hours included."""
-    sales = without_copies(fact, "sales_id", "hour_of_day", "net_amount")
+    sales = sales_columns(fact, "hour_of_day", "net_amount", copies_removed=copies_removed)
     return sales.groupBy("hour_of_day").agg(_net())
 
 
-def new_vs_returning(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+def new_vs_returning(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame,
+                     copies_removed: bool = False) -> DataFrame:
     """Per day: sales to customers on their sign-up day and to customers who
     signed up earlier.  A sale before sign-up (or without a sign-up date)
     counts in neither sum, yet its day appears."""
-    sales = without_copies(fact, "sales_id", "date_key", "customer_id", "net_amount")
+    sales = sales_columns(fact, "date_key", "customer_id", "net_amount",
+                          copies_removed=copies_removed)
     by_cd = sales.groupBy("date_key", "customer_id").agg(_net())
     return finish_new_vs_returning(by_cd, dim_customer, dim_date)
 
 
 # ---------------------------------------------------------------- combined views
 
-def store_daily_sales(fact: DataFrame) -> DataFrame:
+def store_daily_sales(fact: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Net sales, quantity and sale count per (date_key, store_id), no joins."""
-    sales = without_copies(fact, "sales_id", "date_key", "store_id", "net_amount", "quantity")
+    sales = sales_columns(fact, "date_key", "store_id", "net_amount", "quantity",
+                          copies_removed=copies_removed)
     return partial_by(sales, "date_key", "store_id").select(
         "date_key", "store_id", "net_sales", "qty", "sales_rows")
 
 
-def monthly_category_sales(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
+def monthly_category_sales(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
+                           copies_removed: bool = False) -> DataFrame:
     """Net sales per (month, category) over sales in the calendar of catalogued products."""
-    sales = without_copies(fact, "sales_id", "date_key", "product_id", "net_amount")
+    sales = sales_columns(fact, "date_key", "product_id", "net_amount",
+                          copies_removed=copies_removed)
     by_dp = sales.groupBy("date_key", "product_id").agg(_net())
     cal = checked_broadcast(dim_date.select("date_key", "y", "m"), size_of=dim_date)
     prod = checked_broadcast(dim_product.select("product_id", "category"), size_of=dim_product)
@@ -188,26 +209,28 @@ def monthly_category_sales(fact: DataFrame, dim_date: DataFrame, dim_product: Da
         "ym", "category", "net_sales")
 
 
-def region_payment_sales(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+def region_payment_sales(fact: DataFrame, dim_store: DataFrame,
+                         copies_removed: bool = False) -> DataFrame:
     """Net sales per (region, payment method), both as collation groups, known stores only."""
-    sales = without_copies(fact, "sales_id", "store_id", "payment_method", "net_amount")
+    sales = sales_columns(fact, "store_id", "payment_method", "net_amount",
+                          copies_removed=copies_removed)
     by_sp = sales.groupBy("store_id", "payment_method").agg(_net())
     stores = checked_broadcast(dim_store.select("store_id", "region"), size_of=dim_store)
     pre = by_sp.join(stores, "store_id").groupBy("region", "payment_method").agg(_resum())
     return regroup_by_collation(pre, ["region", "payment_method"], ["net_sales"])
 
 
-def sales_by_day_part(fact: DataFrame) -> DataFrame:
+def sales_by_day_part(fact: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Net sales and sale count per hour band of the stored hour."""
-    sales = without_copies(fact, "sales_id", "hour_of_day", "net_amount")
+    sales = sales_columns(fact, "hour_of_day", "net_amount", copies_removed=copies_removed)
     by_hour = sales.groupBy("hour_of_day").agg(_net(), F.count(F.lit(1)).alias("sales_rows"))
     return (by_hour.groupBy(day_part(F.col("hour_of_day")).alias("day_part"))
             .agg(F.sum("sales_rows").cast("bigint").alias("sales_rows"), _resum()))
 
 
-def weekend_sales(fact: DataFrame) -> DataFrame:
+def weekend_sales(fact: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Weekend against weekday: net sales, sale count and trading days."""
-    sales = without_copies(fact, "sales_id", "date_key", "net_amount")
+    sales = sales_columns(fact, "date_key", "net_amount", copies_removed=copies_removed)
     by_day = sales.groupBy("date_key").agg(_net(), F.count(F.lit(1)).alias("sales_rows"))
     return by_day.groupBy(is_weekend(F.col("date_key")).alias("is_weekend")).agg(
         F.sum("sales_rows").cast("bigint").alias("sales_rows"),
@@ -216,10 +239,12 @@ def weekend_sales(fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def customer_sales_summary(fact: DataFrame, dim_customer: DataFrame,
+                           copies_removed: bool = False) -> DataFrame:
     """Per known customer with sales: first and last purchase day, purchase
     days, net sales and whether any sale predates the sign-up date."""
-    sales = without_copies(fact, "sales_id", "customer_id", "date_key", "net_amount")
+    sales = sales_columns(fact, "customer_id", "date_key", "net_amount",
+                          copies_removed=copies_removed)
     by_cd = sales.groupBy("customer_id", "date_key").agg(_net())
     matched = by_cd.join(customers_once(dim_customer), "customer_id")
     return matched.groupBy("customer_id").agg(
@@ -232,9 +257,11 @@ def customer_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFram
     )
 
 
-def sales_before_signup(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+def sales_before_signup(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame,
+                        copies_removed: bool = False) -> DataFrame:
     """Per day: sales to known customers dated before their sign-up date."""
-    sales = without_copies(fact, "sales_id", "date_key", "customer_id", "net_amount")
+    sales = sales_columns(fact, "date_key", "customer_id", "net_amount",
+                          copies_removed=copies_removed)
     by_cd = sales.groupBy("date_key", "customer_id").agg(
         _net(), F.count(F.lit(1)).alias("sales_rows"))
     cal = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)

@@ -132,3 +132,22 @@ def test_exact_decimal_sums(spark):
     rows = [(k, dt.date(2025, 1, 1), 1, 1, 1, 1, D("0.10"), "Cash", 9) for k in range(10)]
     got = metrics.daily_sales(_fact(spark, rows)).collect()
     assert got[0].net_sales == D("1.00") and str(got[0].net_sales) == "1.00"
+
+
+def test_metrics_over_a_copy_free_fact_skip_the_copy_removal(spark, sf001):
+    from salesdeck.sources.tables import read_star
+
+    star = read_star(spark, sf001)
+    clean = star.fact_sales.dropDuplicates(["sales_id"])
+    pairs = [
+        (metrics.daily_sales(star.fact_sales), metrics.daily_sales(clean, copies_removed=True)),
+        (metrics.top_products(star.fact_sales, star.dim_product),
+         metrics.top_products(clean, star.dim_product, copies_removed=True)),
+        (metrics.new_vs_returning(star.fact_sales, star.dim_customer, star.dim_date),
+         metrics.new_vs_returning(clean, star.dim_customer, star.dim_date, copies_removed=True)),
+    ]
+    for raw, fast in pairs:
+        assert _rows(raw) == _rows(fast)
+    plan = metrics.daily_sales(star.fact_sales.select("*"), copies_removed=True)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1  # only the aggregation's own shuffle
