@@ -22,7 +22,7 @@ from salesdeck.sources.sinks import (
     materialize,
     new_output_folder,
     replace_partitions,
-    replace_table,
+    write_table,
     write_outputs,
 )
 from salesdeck.sources.tables import FACT_SALES, Star, read_star, read_table
@@ -174,7 +174,7 @@ def max_keys(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report of all checks, written as a table for this run."""
     out = new_output_folder(spark, "quality_report")
-    replace_table(quality.quality_report(_tables(spark, folder)), out)
+    write_table(quality.quality_report(_tables(spark, folder)), out)
     return spark.read.parquet(out)
 
 
@@ -246,7 +246,7 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
     partials = materialize(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials")
     out = new_output_folder(spark, "dashboard")
-    replace_table(dashboard.refresh_dashboard(star, partials), out)
+    write_table(dashboard.refresh_dashboard(star, partials), out)
     return spark.read.parquet(out)
 
 
@@ -255,7 +255,8 @@ def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
     partials = materialize(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials")
     out = new_output_folder(spark, "dashboard_json")
-    dashboard.export_dashboard_json(star, partials).write.mode("overwrite").partitionBy("metric").text(out)
+    (dashboard.export_dashboard_json(star, partials)
+     .write.mode("errorifexists").partitionBy("metric").text(out))
     return spark.read.text(out).select("metric", F.col("value").alias("json"))
 
 
@@ -376,7 +377,7 @@ def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
     out = new_output_folder(spark, "dim_date")
     calendar = loading.build_calendar(spark, start, end) if start else \
         loading.build_calendar(spark, dt.date(1970, 1, 2), dt.date(1970, 1, 1))
-    replace_table(calendar, out)
+    write_table(calendar, out)
     return spark.read.parquet(out)
 
 
@@ -388,7 +389,7 @@ def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     raw = _star(spark, folder)
     out = new_output_folder(spark, "rebuild")
     span = raw.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
-    replace_table(loading.build_calendar(spark, span[0], span[1]) if span[0] else
+    write_table(loading.build_calendar(spark, span[0], span[1]) if span[0] else
                   loading.build_calendar(spark, dt.date(1970, 1, 2), dt.date(1970, 1, 1)),
                   f"{out}/dim_date")
     for name, key, checked in [
@@ -473,9 +474,9 @@ def register_signups(spark: SparkSession, folder: str) -> DataFrame:
     added = accounts.new_users(
         classified.where(F.col("outcome") == "accepted")
         .select("signup_id", "submitted_at", "email", "display_name"), users)
-    replace_table(added, f"{out}/users_added")
+    write_table(added, f"{out}/users_added")
     new = spark.read.parquet(f"{out}/users_added")
-    replace_table(users.unionByName(new), f"{out}/users")
+    write_table(users.unionByName(new), f"{out}/users")
     return new
 
 
@@ -484,8 +485,8 @@ def apply_logins(spark: SparkSession, folder: str) -> DataFrame:
     accounts table is written to a new location (never over its input)."""
     logins, users = _accounts(spark, folder, "logins", "users")
     out = new_output_folder(spark, "apply_logins")
-    replace_table(accounts.unmatched_logins(logins, users), f"{out}/logins_unmatched")
-    replace_table(accounts.apply_logins(users, logins), f"{out}/users")
+    write_table(accounts.unmatched_logins(logins, users), f"{out}/logins_unmatched")
+    write_table(accounts.apply_logins(users, logins), f"{out}/users")
     return spark.read.parquet(f"{out}/users")
 
 
@@ -493,7 +494,7 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts after one sign-up batch and one login batch, as a new table."""
     users, signups, logins = _accounts(spark, folder, "users", "signups", "logins")
     out = new_output_folder(spark, "upsert_users")
-    replace_table(accounts.upsert_users(users, signups, logins), f"{out}/users")
+    write_table(accounts.upsert_users(users, signups, logins), f"{out}/users")
     return spark.read.parquet(f"{out}/users")
 
 

@@ -1,10 +1,11 @@
 """Writers of warehouse tables and the shared folder jobs write into.
 
-Outputs are Parquet datasets.  Replacing a table writes the whole dataset
-with ``mode("overwrite")``; incremental tables are partitioned by a load
-batch column and written with dynamic partition overwrite, so rewriting a
-batch (after a restart, or a rerun of the same batch) replaces exactly that
-batch and never adds its rows twice.
+Outputs are Parquet datasets.  A job writes each run's tables into a fresh
+folder (``new_output_folder``), so a new table never overwrites an existing
+path; ``write_table`` refuses one.  Incremental tables are partitioned by a
+load batch column and written with dynamic partition overwrite, so rewriting
+a batch (after a restart, or a rerun of the same batch) replaces exactly that
+batch's own partition and never adds its rows twice.
 """
 
 from __future__ import annotations
@@ -38,9 +39,9 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/salesdeck/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the whole table at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a new table at ``path``; an existing path is an error."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -78,6 +79,6 @@ def write_outputs(df: DataFrame, outputs: list[tuple[object, list[str], str]]) -
     kept = df.persist(StorageLevel.DISK_ONLY)
     try:
         for condition, columns, path in outputs:
-            kept.where(condition).select(*columns).write.mode("overwrite").parquet(path)
+            kept.where(condition).select(*columns).write.mode("errorifexists").parquet(path)
     finally:
         kept.unpersist()
