@@ -90,12 +90,15 @@ def _first_per_email(candidates: DataFrame, order=POST_ORDER) -> DataFrame:
     return first.select("_first.*", "_ck")
 
 
-def classify_signups(signups: DataFrame, users: DataFrame, order=POST_ORDER) -> DataFrame:
+def classify_signups(signups: DataFrame, users: DataFrame | None, order=POST_ORDER,
+                     account_keys: DataFrame | None = None) -> DataFrame:
     """Every normalised post with reasons, ``taken`` and ``outcome``:
     'invalid', 'taken', 'repeated' or 'accepted' (first that applies);
-    ``order`` decides which post for an e-mail is first."""
+    ``order`` decides which post for an e-mail is first.  ``account_keys``
+    (``id``, ``_ck``) may be given instead of ``users`` when the accounts'
+    collation keys are already computed."""
     checked = _with_key(signup_reasons(normalize_signups(signups)))
-    accounts = keyed_users(users)
+    accounts = account_keys if account_keys is not None else keyed_users(users)
     taken_ids = taken_pairs(checked, accounts).select("signup_id").distinct().withColumn(
         "taken", F.lit(True))
     marked = checked.join(taken_ids, "signup_id", "left").fillna(False, subset=["taken"])
@@ -122,15 +125,16 @@ def signup_outcomes(signups: DataFrame, users: DataFrame) -> DataFrame:
     return classify_signups(signups, users).select("signup_id", "outcome")
 
 
-def new_users(accepted: DataFrame, users: DataFrame, order=POST_ORDER) -> DataFrame:
+def new_users(accepted: DataFrame, users: DataFrame, order=POST_ORDER, keep=()) -> DataFrame:
     """Accepted posts as account rows numbered from max(users.id) + 1 in
-    ``order``; created_at is the post time."""
+    ``order``; created_at is the post time.  ``keep`` names extra columns of
+    ``accepted`` to carry along."""
     base = users.agg(F.max("id")).first()[0] or 0
     numbered = number_in_order(accepted, list(order), base + 1, "id")
     return numbered.select(
         "id", "email", "display_name",
         F.lit(None).cast("timestamp_ntz").alias("last_login"),
-        F.col("submitted_at").alias("created_at"))
+        F.col("submitted_at").alias("created_at"), *keep)
 
 
 def register_signups(signups: DataFrame, users: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesdeck.functions.text import collation_key, form_trim
 from salesdeck.plans import accounts
+from salesdeck.sources.sinks import materialize
 from salesdeck.streaming.source import read_log, start_stream, write_version
 
 
@@ -29,7 +30,10 @@ def last_login_stream(logins: DataFrame, users: DataFrame, updates_path: str, ch
     attempts = logins.where(F.col("succeeded")).withColumn("email", form_trim(F.col("email")))
     keyed = attempts.where(F.col("email").isNotNull() & (F.col("email") != "")).withColumn(
         "_ck", collation_key(F.col("email")))
-    owners = accounts.keyed_users(users).groupBy("_ck").agg(F.min("id").alias("user_id"))
+    # keyed once and written to the shared folder: the static side of a
+    # stream-static join is otherwise evaluated again for every micro-batch
+    owners = materialize(accounts.keyed_users(users).groupBy("_ck").agg(F.min("id").alias("user_id")),
+                         "login-owners")
     latest = (keyed.join(owners, "_ck").groupBy("user_id")
               .agg(F.max("attempted_at").alias("latest_login")))
 
@@ -61,20 +65,25 @@ def signups_stream(signups: DataFrame, users: DataFrame, added_path: str, reject
     posts = signups.dropDuplicates(["signup_id"])
     spark = signups.sparkSession
     base_id = users.agg(F.max("id")).first()[0] or 0
+    # the starting accounts' collation keys, computed once for the whole stream
+    account_keys = materialize(accounts.keyed_users(users).select("id", "_ck"), "signup-account-keys")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         registered = read_log(spark, added_path, before=batch_id) if batch_id > 0 else None
-        known = users.select(*accounts.USER_COLUMNS)
+        keys = account_keys
         if registered is not None:
-            known = known.unionByName(registered.select(*accounts.USER_COLUMNS))
-        classified = accounts.classify_signups(batch, known, order=ARRIVAL).persist(StorageLevel.DISK_ONLY)
+            keys = keys.unionByName(registered.select("id", F.col("email_key").alias("_ck")))
+        classified = accounts.classify_signups(batch, None, order=ARRIVAL, account_keys=keys)
+        classified = classified.persist(StorageLevel.DISK_ONLY)
         try:
             start = base_id
             if registered is not None:
                 start = max(start, registered.agg(F.max("id")).first()[0] or 0)
             winners = (classified.where(F.col("outcome") == "accepted")
-                       .select("signup_id", "submitted_at", "email", "display_name"))
-            added = accounts.new_users(winners, spark.createDataFrame([(start,)], "id bigint"), ARRIVAL)
+                       .select("signup_id", "submitted_at", "email", "display_name",
+                               F.col("_ck").alias("email_key")))
+            added = accounts.new_users(winners, spark.createDataFrame([(start,)], "id bigint"),
+                                       ARRIVAL, keep=["email_key"])
             write_version(added, added_path, batch_id)
             write_version(classified.where(F.col("outcome") != "accepted").select(
                 "signup_id", "submitted_at", "email", "display_name", "reasons", "taken", "outcome"),
