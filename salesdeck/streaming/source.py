@@ -58,10 +58,21 @@ def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataF
     return log
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_stream(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                  output_mode: str, available_now: bool = True) -> StreamingQuery:
     """Start ``df`` with ``handle`` called per micro-batch.  ``available_now``
-    processes everything available and stops; otherwise it runs on."""
+    processes everything available and stops; otherwise it runs on.
+
+    De-duplication state holds every key seen, so unless the session names a
+    state store provider the RocksDB one is used (state on local disk,
+    snapshots in the checkpoint) instead of the in-memory default."""
+    spark = df.sparkSession
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
