@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from salesdeck import jobs
 from salesdeck.operators.numbering import number_in_order
+from salesdeck.operators.shaping import with_share
 from salesdeck.operators.sketches import heavy_hitters
-from salesdeck.plans import sampling
+from salesdeck.plans import metrics, sampling
 from salesdeck.sources.tables import read_table
 
 
@@ -25,10 +26,9 @@ def test_keyed_sample_grows_with_p(spark, sf001):
 
 
 def test_approx_top_products_within_bounds(spark, sf001):
-    exact = {r.product_name: float(r.net_sales) for r in
-             jobs.sales_by_category.__globals__["metrics"].top_products(
-                 read_table(spark, sf001, "fact_sales"), read_table(spark, sf001, "dim_product"), 10**6
-             ).collect()}
+    every_name = metrics.top_products(read_table(spark, sf001, "fact_sales"),
+                                      read_table(spark, sf001, "dim_product"), n=10**6)
+    exact = {r.product_name: float(r.net_sales) for r in every_name.collect()}
     tenth = sorted(exact.values(), reverse=True)[9]
     got = {r.product_name: r.est_net_sales for r in jobs.approx_top_products(spark, sf001).collect()}
     assert len(got) <= 10
@@ -40,11 +40,9 @@ def test_approx_top_products_within_bounds(spark, sf001):
             assert name in got
 
 
-def test_approx_hourly_share_within_bounds(spark):
-    import os
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    exact = {r.hour_of_day: r.pct for r in jobs.payment_share.__globals__["dashboard"].with_share(
-        jobs.hourly_sales(spark, folder), "net_sales").collect()}
+def test_approx_hourly_share_within_bounds(spark, sf01):
+    folder = sf01
+    exact = {r.hour_of_day: r.pct for r in with_share(jobs.hourly_sales(spark, folder), "net_sales").collect()}
     got = {r.hour_of_day: r.est_pct for r in jobs.approx_hourly_share(spark, folder).collect()}
     assert abs(sum(got.values()) - 100) <= 1
     for hour, pct in got.items():
@@ -52,9 +50,8 @@ def test_approx_hourly_share_within_bounds(spark):
             assert abs(pct - exact[hour]) <= 0.5
 
 
-def test_sampled_category_estimate_within_bounds(spark):
-    import os
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def test_sampled_category_estimate_within_bounds(spark, sf01):
+    folder = sf01
     exact = {r.category: float(r.net_sales) for r in jobs.sales_by_category(spark, folder).collect()}
     est = {r.category: r.est_net_sales for r in jobs.sampled_category_estimate(spark, folder).collect()}
     assert set(est) <= set(exact)
