@@ -31,6 +31,10 @@ FORM_TRIM_CHARS = " \t\n\r\x00\x0b"
 
 # Whole-value e-mail syntax accepted by the sign-up form.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+([.][A-Za-z0-9-]+)+$"
+# The same pattern for Java regular expressions (Spark's rlike): Java's "$"
+# also matches before a final line terminator (LF, NEL, U+2028, ...), so the
+# end anchor is "\z" to match the whole value only.
+EMAIL_PATTERN_JAVA = EMAIL_PATTERN[:-1] + r"\z"
 
 # Longest display name the sign-up form accepts, in Unicode code points.
 MAX_NAME_CHARS = 100
@@ -58,6 +62,12 @@ def collation_key(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 
 
+def email_is_valid(col: Column | str) -> Column:
+    """True when the whole value matches ``EMAIL_PATTERN``."""
+    col = F.col(col) if isinstance(col, str) else col
+    return col.rlike(EMAIL_PATTERN_JAVA)
+
+
 def display_label(name: Column | str, email: Column | str) -> Column:
     """The name a page shows: the display name, or the e-mail when the name is
     null, empty or exactly ``'0'`` (the values PHP treats as false)."""

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesdeck.functions.text import (
-    EMAIL_PATTERN,
     MAX_NAME_CHARS,
     collation_key,
     display_label,
+    email_is_valid,
     form_trim,
 )
 from salesdeck.operators.numbering import number_in_order
@@ -47,7 +47,7 @@ def signup_reasons(normalized: DataFrame) -> DataFrame:
     """Normalised sign-ups with ``reasons``: every broken form rule, in order."""
     name = F.col("display_name")
     return normalized.withColumn("reasons", reasons_array([
-        (~F.col("email").rlike(EMAIL_PATTERN), "email_invalid"),
+        (~email_is_valid("email"), "email_invalid"),
         (name == "", "name_missing"),
         (F.char_length(name) > MAX_NAME_CHARS, "name_too_long"),
     ]))

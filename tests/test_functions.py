@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesdeck.functions.dates import calendar_columns, is_weekend
 from salesdeck.functions.draws import keyed_draw
 from salesdeck.functions.money import money_text
-from salesdeck.functions.text import collation_key, display_label, fold_text, form_trim
+from salesdeck.functions.text import collation_key, display_label, email_is_valid, fold_text, form_trim
 from salesdeck.plans.loading import build_calendar
 from salesdeck.plans.metrics import day_part
 
@@ -91,3 +91,12 @@ def test_day_part_bands(spark):
     got = [r[0] for r in df.select(day_part(F.col("h"))).collect()]
     assert got == ["rest", "morning", "morning", "noon", "noon", "afternoon", "afternoon",
                    "evening", "evening", "rest", "rest", "rest"]
+
+
+def test_email_rule_matches_the_whole_value(spark):
+    # made-up addresses for the test
+    values = ["a@b.co", "a.b+c@d-e.f.gh", "a@b.co\n", "a@b.co\u0085", "a@b.co\u2028", "a@b", "a b@c.d",
+              "é@b.co", ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(email_is_valid("v")).collect()]
+    assert got == [True, True, False, False, False, False, False, False, False]
