@@ -46,13 +46,14 @@ def form_trim(col: Column | str) -> Column:
 
 
 def fold_text(value: str | None) -> str | None:
-    """Collation key of one text: NFKD, combining marks removed, case folded."""
+    """Collation key of one text: NFKD, combining marks (general category M:
+    Mn, Mc, Me) removed, case folded."""
     if value is None:
         return None
     if value.isascii():
         return value.lower()
     decomposed = unicodedata.normalize("NFKD", value)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return stripped.casefold()
 
 

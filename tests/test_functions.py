@@ -24,6 +24,7 @@ def test_fold_text_groups_case_and_accents_but_not_blanks():
     assert fold_text(" Bakery") != fold_text("Bakery")
     assert fold_text("Ｃash") == fold_text("cash")  # full-width letter: compatibility form
     assert fold_text("Straße") == fold_text("STRASSE")
+    assert fold_text("กิน") == fold_text("กน")  # Thai vowel sign is a mark (combining class 0)
     assert fold_text(None) is None
 
 
