@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from salesdeck import jobs
