@@ -24,9 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     temporary folder; a cluster session without one is an error, since a
     machine-local folder is not visible to other executors."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        sc.setCheckpointDir(folder)
+        return (sc.getCheckpointDir() or folder).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="salesdeck-")
