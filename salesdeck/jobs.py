@@ -13,6 +13,7 @@ import datetime as dt
 from dataclasses import replace
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -467,14 +468,17 @@ def register_signups(spark: SparkSession, folder: str) -> DataFrame:
     Returns the appended rows."""
     signups, users = _accounts(spark, folder, "signups", "users")
     out = new_output_folder(spark, "register_signups")
-    classified = accounts.classify_signups(signups, users)
-    write_outputs(classified, [(F.col("outcome") != "accepted",
-                                ["signup_id", "submitted_at", "email", "display_name", "reasons",
-                                 "taken", "outcome"], f"{out}/signups_rejected")])
-    added = accounts.new_users(
-        classified.where(F.col("outcome") == "accepted")
-        .select("signup_id", "submitted_at", "email", "display_name"), users)
-    write_table(added, f"{out}/users_added")
+    classified = accounts.classify_signups(signups, users).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_table(classified.where(F.col("outcome") != "accepted").select(
+            "signup_id", "submitted_at", "email", "display_name", "reasons", "taken", "outcome"),
+            f"{out}/signups_rejected")
+        added = accounts.new_users(
+            classified.where(F.col("outcome") == "accepted")
+            .select("signup_id", "submitted_at", "email", "display_name"), users)
+        write_table(added, f"{out}/users_added")
+    finally:
+        classified.unpersist()
     new = spark.read.parquet(f"{out}/users_added")
     write_table(users.unionByName(new), f"{out}/users")
     return new
@@ -485,8 +489,12 @@ def apply_logins(spark: SparkSession, folder: str) -> DataFrame:
     accounts table is written to a new location (never over its input)."""
     logins, users = _accounts(spark, folder, "logins", "users")
     out = new_output_folder(spark, "apply_logins")
-    write_table(accounts.unmatched_logins(logins, users), f"{out}/logins_unmatched")
-    write_table(accounts.apply_logins(users, logins), f"{out}/users")
+    resolved = accounts.resolve_logins(logins, users).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_table(resolved.where(F.col("user_id").isNull()), f"{out}/logins_unmatched")
+        write_table(accounts.apply_logins(users, logins, resolved), f"{out}/users")
+    finally:
+        resolved.unpersist()
     return spark.read.parquet(f"{out}/users")
 
 

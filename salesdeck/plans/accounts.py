@@ -172,10 +172,11 @@ def last_login_update(logins: DataFrame, users: DataFrame) -> DataFrame:
                         F.col("_latest").alias("last_login_after"))
 
 
-def apply_logins(users: DataFrame, logins: DataFrame) -> DataFrame:
+def apply_logins(users: DataFrame, logins: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """The accounts table after a login batch: last_login is the latest of the
-    stored value and every matched successful attempt."""
-    latest = latest_success(resolve_logins(logins, users))
+    stored value and every matched successful attempt.  ``resolved`` may hold
+    ``resolve_logins(logins, users)`` when the caller already has it."""
+    latest = latest_success(resolved if resolved is not None else resolve_logins(logins, users))
     joined = users.join(latest, users["id"] == latest["user_id"], "left")
     return joined.select(
         "id", "email", "display_name",
