@@ -46,14 +46,18 @@ def size_weighted_rates(fact: DataFrame, p: float) -> tuple[float, float]:
 
     Returns ``(scale, floor)`` for ``pi = min(1, floor * max(1, |net| / scale))``
     with ``scale`` the pilot's median |net_amount| and ``floor`` chosen so the
-    expected inclusion rate is ``p``.  Two numbers reach the driver."""
+    expected inclusion rate is about ``p``.  One pass over the pilot gives 199
+    quantiles of |net_amount|; the median and the mean weight come from them
+    (the calibration only sets the sample size, the estimate stays unbiased)."""
     a = F.abs(F.col("net_amount").cast("double"))
     pilot = fact.where(keyed_draw("sales_id") < F.lit(p / 10)).where(F.col("net_amount").isNotNull())
-    median = pilot.agg(F.percentile_approx(a, 0.5).alias("m")).first()["m"]
-    if not median:
+    levels = [i / 200 for i in range(1, 200)]
+    quantiles = pilot.agg(F.percentile_approx(a, levels, 10000).alias("q")).first()["q"]
+    if not quantiles or not quantiles[99]:
         return 1.0, p
-    mean_weight = pilot.agg(F.avg(F.greatest(F.lit(1.0), a / F.lit(median)))).first()[0] or 1.0
-    return float(median), min(1.0, p / float(mean_weight))
+    median = float(quantiles[99])
+    mean_weight = sum(max(1.0, q / median) for q in quantiles) / len(quantiles)
+    return median, min(1.0, p / mean_weight)
 
 
 def sampled_category_estimate(fact: DataFrame, dim_product: DataFrame, p: float = 0.01) -> DataFrame:
