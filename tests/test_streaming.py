@@ -96,23 +96,31 @@ def test_daily_sales_stream_restart_and_replay(spark, sf001, split_sales):
 
 
 @pytest.mark.parametrize("kind", ["hourly", "payment", "new_vs_returning"])
-def test_metric_streams_equal_batch(spark, sf001, split_sales, kind):
+def test_metric_streams_equal_batch_across_restart(spark, sf001, split_sales, kind):
     dest, files = split_sales
-    _staged(dest, files, 5)
     out = tempfile.mkdtemp(prefix="stream-out-")
     star = read_star(spark, sf001)
-    src = stream_table(spark, dest, "fact_sales", 1)
+
+    def start():
+        src = stream_table(spark, dest, "fact_sales", 1)
+        if kind == "hourly":
+            return sales_streams.hourly_sales_stream(src, f"{out}/r", f"{out}/c")
+        if kind == "payment":
+            return sales_streams.payment_sales_stream(src, f"{out}/r", f"{out}/c")
+        return sales_streams.new_vs_returning_stream(src, star.dim_customer, star.dim_date,
+                                                     f"{out}/r", f"{out}/c")
+
+    _staged(dest, files, 3)
+    _run(start())
+    _staged(dest, files, 5)
+    forget_last_commit(f"{out}/c")
+    _run(start())
     if kind == "hourly":
-        q = sales_streams.hourly_sales_stream(src, f"{out}/r", f"{out}/c")
         want = metrics.hourly_sales(star.fact_sales)
     elif kind == "payment":
-        q = sales_streams.payment_sales_stream(src, f"{out}/r", f"{out}/c")
         want = metrics.payment_sales(star.fact_sales)
     else:
-        q = sales_streams.new_vs_returning_stream(src, star.dim_customer, star.dim_date,
-                                                  f"{out}/r", f"{out}/c")
         want = metrics.new_vs_returning(star.fact_sales, star.dim_customer, star.dim_date)
-    _run(q)
     assert _sorted(read_latest(spark, f"{out}/r")) == _sorted(want)
 
 
@@ -136,9 +144,14 @@ def test_load_stream_writes_each_sale_once(spark, sf001, split_sales):
 
 def test_last_login_stream_equals_batch(spark, sf001):
     dest = tempfile.mkdtemp(prefix="stream-")
-    split_table(sf001, "logins", 4, dest)
+    files = split_table(sf001, "logins", 4, dest)
     out = tempfile.mkdtemp(prefix="stream-out-")
     users = read_table(spark, sf001, "users")
+    _staged(dest, files, 2)
+    _run(account_streams.last_login_stream(stream_table(spark, dest, "logins", 1), users,
+                                           f"{out}/u", f"{out}/c"))
+    _staged(dest, files, 4)
+    forget_last_commit(f"{out}/c")
     _run(account_streams.last_login_stream(stream_table(spark, dest, "logins", 1), users,
                                            f"{out}/u", f"{out}/c"))
     got = account_streams.accounts_after_logins(users, read_log(spark, f"{out}/u"))
@@ -148,11 +161,19 @@ def test_last_login_stream_equals_batch(spark, sf001):
 
 def test_signup_stream_first_post_wins_across_batches(spark, sf001):
     dest = tempfile.mkdtemp(prefix="stream-")
-    split_table(sf001, "signups", 3, dest)
+    files = split_table(sf001, "signups", 3, dest)
     out = tempfile.mkdtemp(prefix="stream-out-")
     users = read_table(spark, sf001, "users")
-    _run(account_streams.signups_stream(stream_table(spark, dest, "signups", 1), users,
-                                        f"{out}/added", f"{out}/rejected", f"{out}/c"))
+
+    def start():
+        return account_streams.signups_stream(stream_table(spark, dest, "signups", 1), users,
+                                              f"{out}/added", f"{out}/rejected", f"{out}/c")
+
+    _staged(dest, files, 2)
+    _run(start())
+    _staged(dest, files, 3)
+    forget_last_commit(f"{out}/c")
+    _run(start())
     added = _sorted(read_log(spark, f"{out}/added").select(*accounts.USER_COLUMNS))
     signups = read_table(spark, sf001, "signups")
     want = _sorted(accounts.new_users(
