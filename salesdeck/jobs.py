@@ -272,7 +272,7 @@ def default_load_ts(fact: DataFrame) -> dt.datetime:
 def _write_sales_load(star: Star, load_ts, fact_path: str, quarantine_path: str) -> None:
     checked = loading.check_sales(star, load_ts)
     write_outputs(checked, [
-        (F.size("reasons") == 0, loading.FACT_COLUMNS, fact_path),
+        (F.size("reasons") == 0, loading.FACT_COLUMNS, fact_path, ["date_key"]),
         (F.size("reasons") > 0, ["sales_id", "reasons"], quarantine_path),
     ])
 
@@ -308,8 +308,8 @@ def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -
         others = read_loaded_fact(spark, table).where(F.col("load_batch") != batch)
         checked = checked.join(others.select("sales_id"), "sales_id", "left_anti")
     staged = materialize(checked, "append-stage")
-    replace_partitions(staged.where(F.size("reasons") == 0).select(*loading.FACT_COLUMNS, "load_batch"),
-                       table, ["load_batch"])
+    replace_partitions(staged.where(F.size("reasons") == 0).select(*loading.FACT_COLUMNS, "load_batch")
+                       .sortWithinPartitions("date_key"), table, ["load_batch"])
     replace_partitions(staged.where(F.size("reasons") > 0).select("sales_id", "reasons", "load_batch"),
                        quarantine, ["load_batch"])
 

@@ -72,17 +72,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_outputs(df: DataFrame, outputs: list[tuple[object, list[str], str]]) -> None:
+def write_outputs(df: DataFrame, outputs: list[tuple]) -> None:
     """Write several filtered projections of one result.
 
-    ``outputs`` holds (condition, columns, path).  The result is persisted on
-    the executors' disks for the duration of the writes, so it is computed
-    once; a lost executor's blocks are recomputed from the lineage."""
+    ``outputs`` holds (condition, columns, path) or (condition, columns, path,
+    sort_by); ``sort_by`` orders rows within each file (no shuffle) so that
+    Parquet row-group statistics on those columns let filters skip data.  The
+    result is persisted on the executors' disks for the duration of the
+    writes, so it is computed once; a lost executor's blocks are recomputed
+    from the lineage."""
     from pyspark import StorageLevel
 
     kept = df.persist(StorageLevel.DISK_ONLY)
     try:
-        for condition, columns, path in outputs:
-            kept.where(condition).select(*columns).write.mode("errorifexists").parquet(path)
+        for condition, columns, path, *sort_by in outputs:
+            out = kept.where(condition).select(*columns)
+            if sort_by and sort_by[0]:
+                out = out.sortWithinPartitions(*sort_by[0])
+            out.write.mode("errorifexists").parquet(path)
     finally:
         kept.unpersist()

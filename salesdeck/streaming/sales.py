@@ -84,7 +84,7 @@ def load_sales_stream(sales: DataFrame, dims: Star, load_ts, fact_path: str, qua
         star = Star(batch, dims.dim_date, dims.dim_product, dims.dim_store, dims.dim_customer)
         checked = loading.check_sales(star, load_ts).persist(StorageLevel.DISK_ONLY)
         try:
-            write_version(loading.accepted_sales(checked), fact_path, batch_id)
+            write_version(loading.accepted_sales(checked), fact_path, batch_id, ["date_key"])
             write_version(loading.quarantined_sales(checked).select("sales_id", "reasons"),
                           quarantine_path, batch_id)
         finally:

@@ -35,9 +35,12 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+def write_version(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None) -> None:
     """Write ``df`` as version ``batch_id`` of a result table (replacing only
-    that version, so replays are idempotent)."""
+    that version, so replays are idempotent); ``sort_by`` orders rows within
+    each file for row-group skipping."""
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_id").parquet(path))
