@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of tables.
 
     python -m salesdeck JOB FOLDER [--output PATH] [--show N]
-    spark-submit --py-files salesdeck.zip -m salesdeck ...
+    spark-submit --py-files salesdeck.zip salesdeck/__main__.py JOB FOLDER ...
 
 Without ``--output`` the first rows are printed; with it the result is
 written as Parquet to PATH, which must not exist yet.
