@@ -1,7 +1,7 @@
 """Text rules of the account pages and the warehouse's collation.
 
-The sign-up and login pages trim input with the character set of PHP's
-``trim`` and compare e-mails the way the warehouse collation does.  The
+The sign-up and login pages trim input of blanks and control characters at
+both ends and compare e-mails the way the warehouse collation does.  The
 collation used here is defined as: two texts are equal when they are equal
 after Unicode compatibility decomposition (NFKD), removal of combining marks
 and case folding.  Spark has no Unicode normalisation function, so the key is
@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Characters removed from both ends of form input: space, tab, line feed,
-# carriage return, NUL and vertical tab (the default set of PHP's trim).
+# carriage return, NUL and vertical tab.
 FORM_TRIM_CHARS = " \t\n\r\x00\x0b"
 
 # Whole-value e-mail syntax accepted by the sign-up form.
@@ -71,7 +71,7 @@ def email_is_valid(col: Column | str) -> Column:
 
 def display_label(name: Column | str, email: Column | str) -> Column:
     """The name a page shows: the display name, or the e-mail when the name is
-    null, empty or exactly ``'0'`` (the values PHP treats as false)."""
+    null, empty or exactly ``'0'`` (the page treats all three as no name)."""
     name = F.col(name) if isinstance(name, str) else name
     email = F.col(email) if isinstance(email, str) else email
     return F.when(name.isNull() | name.isin("", "0"), email).otherwise(name)

@@ -194,7 +194,7 @@ def upsert_users(users: DataFrame, signups: DataFrame, logins: DataFrame) -> Dat
     return apply_logins(registered, logins)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Form rules stated in DuckDB SQL over the raw tables (used by the tests).
 
 VALIDATE_SIGNUPS_SQL = r"""

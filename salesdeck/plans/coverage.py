@@ -54,7 +54,7 @@ def calendar_gaps(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return outside.unionByName(idle)
 
 
-# Reference SQL of the coverage checks (used by the tests with DuckDB).
+# Equivalent SQL of the coverage checks (used by the tests with DuckDB).
 
 STORE_DAY_COVERAGE_SQL = """
 SELECT d.date_key, st.store_id

@@ -172,7 +172,7 @@ def money_labels(daily: DataFrame) -> DataFrame:
     return daily.select("date_key", "net_sales", money_text("net_sales").alias("net_sales_text"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 MONTHLY_SERIES_SQL = """
 SELECT COALESCE(list(ym ORDER BY ym), []) AS labels,

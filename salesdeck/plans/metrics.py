@@ -274,7 +274,7 @@ def sales_before_signup(fact: DataFrame, dim_customer: DataFrame, dim_date: Data
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # What the metrics without collation grouping return, stated in ANSI SQL over
 # the raw tables (used by the tests to check the Spark plans with DuckDB).
 

@@ -231,7 +231,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # The checks stated in ANSI SQL over the raw tables (used by the tests with
 # DuckDB).  The per-column statements are spelled out from the declared
 # schemas and limits.

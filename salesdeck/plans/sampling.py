@@ -126,7 +126,7 @@ def recompute_sales_amounts(fact: DataFrame, dim_product: DataFrame) -> DataFram
         F.round(extended - discount, 2).cast("decimal(12,2)").alias("recomputed_net"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # The keyed draw in DuckDB: the first 8 hex digits of md5 read as an integer.
 
 KEYED_SAMPLE_SQL = """

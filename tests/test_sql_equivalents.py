@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns exactly what the SQL
+"""Each job with an equivalent SQL statement returns exactly what the SQL
 returns, on the regular and on the odd test tables."""
 
 from __future__ import annotations
@@ -42,6 +42,6 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, tables):
+def test_matches_equivalent_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     assert_same_rows(getattr(jobs, name)(spark, folder), CASES[name], folder)
