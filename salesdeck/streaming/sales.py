@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesdeck.functions.money import MONEY_SUM
 from salesdeck.operators.collation import regroup_by_collation
 from salesdeck.plans import loading, metrics
+from salesdeck.sources.sinks import materialize
 from salesdeck.sources.tables import Star
 from salesdeck.streaming.source import start_stream, write_version
 
@@ -61,10 +62,15 @@ def payment_sales_stream(sales: DataFrame, result_path: str, checkpoint: str,
 def new_vs_returning_stream(sales: DataFrame, dim_customer: DataFrame, dim_date: DataFrame,
                             result_path: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Stream-static joins with the customer and calendar tables."""
+    """Stream-static joins with the customer and calendar tables.
+
+    The static sides (copy-free customers, calendar days) are written once to
+    the shared folder when the stream starts; a stream-static join would
+    otherwise evaluate them again for every micro-batch."""
     once = sales.select("sales_id", "date_key", "customer_id", "net_amount").dropDuplicates(["sales_id"])
-    matched = (once.join(dim_date.select("date_key").distinct(), "date_key", "left_semi")
-               .join(metrics.customers_once(dim_customer), "customer_id"))
+    days = materialize(dim_date.select("date_key").distinct(), "stream-calendar-days")
+    customers = materialize(metrics.customers_once(dim_customer), "stream-customers")
+    matched = once.join(days, "date_key", "left_semi").join(customers, "customer_id")
     su, d, net = F.col("sign_up_date"), F.col("date_key"), F.col("net_amount")
     zero = F.lit(0).cast(MONEY_SUM)
     agg = matched.groupBy("date_key").agg(
@@ -77,11 +83,15 @@ def load_sales_stream(sales: DataFrame, dims: Star, load_ts, fact_path: str, qua
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Validate arriving sales against the fixed dimensions; accepted rows are
     appended to the fact table and rejected rows to the quarantine, each
-    micro-batch as its own partition (``batch_id``)."""
+    micro-batch as its own partition (``batch_id``).  The dimensions' key
+    sets are written once to the shared folder when the stream starts."""
     once = sales.dropDuplicates(["sales_id"])
+    keys = [materialize(dim.select(key).distinct(), f"stream-{key}-keys")
+            for dim, key in [(dims.dim_date, "date_key"), (dims.dim_product, "product_id"),
+                             (dims.dim_store, "store_id"), (dims.dim_customer, "customer_id")]]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        star = Star(batch, dims.dim_date, dims.dim_product, dims.dim_store, dims.dim_customer)
+        star = Star(batch, *keys)
         checked = loading.check_sales(star, load_ts).persist(StorageLevel.DISK_ONLY)
         try:
             write_version(loading.accepted_sales(checked), fact_path, batch_id, ["date_key"])
