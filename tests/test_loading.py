@@ -141,3 +141,24 @@ def test_rebuild_warehouse_keeps_references_whole(spark, sf001):
     assert summary["dim_date"] == 730
     distinct_sales = sales_once(sf001).shape[0]
     assert summary["fact_sales"] + summary["fact_sales_quarantine"] == distinct_sales
+
+
+def test_dimension_rule_names(spark):
+    # made-up customers and stores for the test
+    day = dt.date(2025, 1, 1)
+    customers = spark.createDataFrame(
+        [(1, "Ann", "f", day), (1, "Ann", "f", day), (2, None, "M", day), (3, "B" * 101, "U", day),
+         (4, "", "m", None), (5, "ก" * 100, "F", day)],
+        "customer_id bigint, customer_name string, gender string, sign_up_date date")
+    checked = loading.check_customers(customers)
+    got = {r.customer_id: list(r.reasons) for r in loading.rejected(checked, "customer_id").collect()}
+    assert got == {2: ["customer_name_null"], 3: ["customer_name_too_long", "gender_not_in_domain"],
+                   4: ["sign_up_date_null"]}
+    kept = {r.customer_id: r.gender for r in loading.accepted(checked).collect()}
+    assert kept == {1: "F", 5: "F"}
+    stores = spark.createDataFrame([(1, "S", "North", "C" * 61), (2, "S", "East ", "City")],
+                                   "store_id bigint, store_name string, region string, city string")
+    checked = loading.check_stores(stores)
+    assert {r.store_id: list(r.reasons) for r in loading.rejected(checked, "store_id").collect()} == {
+        1: ["city_too_long"]}
+    assert [tuple(r) for r in loading.accepted(checked).collect()] == [(2, "S", "East ", "City")]
