@@ -98,15 +98,16 @@ def check_sales(star: Star, load_ts: dt.datetime | Column) -> DataFrame:
         looked_up = looked_up.join(lookup, key, "left")
     looked_up = looked_up.join(checked_broadcast(payment_spellings(fact)), "payment_method", "left")
     hour = F.col("hour_of_day")
-    reasons = reasons_array([
-        (bad["date_key"], "date_not_in_calendar"),
-        (bad["product_id"], "unknown_product"),
-        (bad["store_id"], "unknown_store"),
-        (bad["customer_id"], "unknown_customer"),
-        (hour.isNull() | (hour < 0) | (hour > 23), "hour_out_of_range"),
-        (F.col("payment_domain").isNull(), "payment_not_in_domain"),
-        (F.col("gross_amount").isNull() | F.col("net_amount").isNull(), "missing_amount"),
-    ])
+    broken = {
+        "date_not_in_calendar": bad["date_key"],
+        "unknown_product": bad["product_id"],
+        "unknown_store": bad["store_id"],
+        "unknown_customer": bad["customer_id"],
+        "hour_out_of_range": hour.isNull() | (hour < 0) | (hour > 23),
+        "payment_not_in_domain": F.col("payment_domain").isNull(),
+        "missing_amount": F.col("gross_amount").isNull() | F.col("net_amount").isNull(),
+    }
+    reasons = reasons_array([(broken[rule], rule) for rule in SALE_RULES])
     defaults = {
         "discount_amount": F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(12,2)")),
         "created_at": F.coalesce(F.col("created_at"), load_ts),
