@@ -20,11 +20,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from salesdeck.plans import accounts, coverage, dashboard, loading, metrics, quality, sampling
 from salesdeck.sources.sinks import (
-    materialize,
     new_output_folder,
     replace_partitions,
-    write_table,
+    staged,
     write_outputs,
+    write_table,
 )
 from salesdeck.sources.tables import FACT_SALES, Star, read_star, read_table
 from salesdeck.streaming import accounts as account_streams
@@ -245,19 +245,19 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     fact is scanned, de-duplicated and aggregated once for all seven metrics
     and a lost executor does not send the job back to the fact."""
     star = _star(spark, folder)
-    partials = materialize(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials")
     out = new_output_folder(spark, "dashboard")
-    write_table(dashboard.refresh_dashboard(star, partials), out)
+    with staged(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials") as partials:
+        write_table(dashboard.refresh_dashboard(star, partials), out)
     return spark.read.parquet(out)
 
 
 def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON array per metric, written as one text document per metric."""
     star = _star(spark, folder)
-    partials = materialize(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials")
     out = new_output_folder(spark, "dashboard_json")
-    (dashboard.export_dashboard_json(star, partials)
-     .write.mode("errorifexists").partitionBy("metric").text(out))
+    with staged(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials") as partials:
+        (dashboard.export_dashboard_json(star, partials)
+         .write.mode("errorifexists").partitionBy("metric").text(out))
     return spark.read.text(out).select("metric", F.col("value").alias("json"))
 
 
@@ -307,11 +307,12 @@ def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -
     if _exists(spark, table):
         others = read_loaded_fact(spark, table).where(F.col("load_batch") != batch)
         checked = checked.join(others.select("sales_id"), "sales_id", "left_anti")
-    staged = materialize(checked, "append-stage")
-    replace_partitions(staged.where(F.size("reasons") == 0).select(*loading.FACT_COLUMNS, "load_batch")
-                       .sortWithinPartitions("date_key"), table, ["load_batch"])
-    replace_partitions(staged.where(F.size("reasons") > 0).select("sales_id", "reasons", "load_batch"),
-                       quarantine, ["load_batch"])
+    with staged(checked, "append-stage") as batch_rows:
+        replace_partitions(batch_rows.where(F.size("reasons") == 0)
+                           .select(*loading.FACT_COLUMNS, "load_batch")
+                           .sortWithinPartitions("date_key"), table, ["load_batch"])
+        replace_partitions(batch_rows.where(F.size("reasons") > 0)
+                           .select("sales_id", "reasons", "load_batch"), quarantine, ["load_batch"])
 
 
 LOADED_FACT = StructType(FACT_SALES.fields + [StructField("load_batch", StringType(), True)])

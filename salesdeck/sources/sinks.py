@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +74,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
+    """``materialize`` for the duration of a block: the intermediate table is
+    removed when the block ends.  Only the folder created here is removed,
+    so outputs written inside the block must not be read lazily from it
+    afterwards."""
+    spark = df.sparkSession
+    path = new_output_folder(spark, name)
+    df.write.mode("error").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def write_outputs(df: DataFrame, outputs: list[tuple]) -> None:
     """Write several filtered projections of one result.
 
