@@ -162,3 +162,13 @@ def test_dimension_rule_names(spark):
     assert {r.store_id: list(r.reasons) for r in loading.rejected(checked, "store_id").collect()} == {
         1: ["city_too_long"]}
     assert [tuple(r) for r in loading.accepted(checked).collect()] == [(2, "S", "East ", "City")]
+
+
+def test_writers_never_replace_an_existing_path(spark):
+    from pyspark.errors import AnalysisException
+
+    from salesdeck.sources.sinks import write_table
+
+    path = tempfile.mkdtemp(prefix="existing-")  # already exists
+    with pytest.raises(AnalysisException):
+        write_table(spark.range(3), path)
