@@ -39,70 +39,85 @@ def _star(spark: SparkSession, folder: str):
 # ------------------------------------------------------------------ metrics
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and quantity per sale date over all recorded sales."""
     return metrics.daily_sales(read_table(spark, folder, "fact_sales"))
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per calendar month (YYYY-MM) over sales dated in the calendar."""
     s = _star(spark, folder)
     return metrics.monthly_sales(s.fact_sales, s.dim_date)
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per product category over sales of catalogued products."""
     s = _star(spark, folder)
     return metrics.sales_by_category(s.fact_sales, s.dim_product)
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per store region over sales of known stores."""
     s = _star(spark, folder)
     return metrics.sales_by_region(s.fact_sales, s.dim_store)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten product names with the largest net sales, with quantity sold."""
     s = _star(spark, folder)
     return metrics.top_products(s.fact_sales, s.dim_product)
 
 
 def payment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per payment method as recorded."""
     return metrics.payment_sales(read_table(spark, folder, "fact_sales"))
 
 
 def hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per stored hour of day."""
     return metrics.hourly_sales(read_table(spark, folder, "fact_sales"))
 
 
 def new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, net sales to customers on their sign-up day and to earlier sign-ups."""
     s = _star(spark, folder)
     return metrics.new_vs_returning(s.fact_sales, s.dim_customer, s.dim_date)
 
 
 def store_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales, quantity and sale count per store and day."""
     return metrics.store_daily_sales(read_table(spark, folder, "fact_sales"))
 
 
 def monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per month and product category."""
     s = _star(spark, folder)
     return metrics.monthly_category_sales(s.fact_sales, s.dim_date, s.dim_product)
 
 
 def region_payment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per store region and payment method."""
     s = _star(spark, folder)
     return metrics.region_payment_sales(s.fact_sales, s.dim_store)
 
 
 def sales_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and sale count per part of the trading day."""
     return metrics.sales_by_day_part(read_table(spark, folder, "fact_sales"))
 
 
 def weekend_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekend against weekday: net sales, sale count and trading days."""
     return metrics.weekend_sales(read_table(spark, folder, "fact_sales"))
 
 
 def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known customer: first and last purchase, purchase days and net sales."""
     s = _star(spark, folder)
     return metrics.customer_sales_summary(s.fact_sales, s.dim_customer)
 
 
 def sales_before_signup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, sales to known customers dated before their sign-up."""
     s = _star(spark, folder)
     return metrics.sales_before_signup(s.fact_sales, s.dim_customer, s.dim_date)
 
@@ -110,21 +125,25 @@ def sales_before_signup(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ coverage
 
 def store_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar day and store pairs without any sale."""
     s = _star(spark, folder)
     return coverage.store_day_coverage(s.fact_sales, s.dim_date, s.dim_store)
 
 
 def stores_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores with no recorded sale."""
     s = _star(spark, folder)
     return coverage.stores_without_sales(s.fact_sales, s.dim_store)
 
 
 def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Known customers who never bought anything."""
     s = _star(spark, folder)
     return coverage.inactive_customers(s.fact_sales, s.dim_customer)
 
 
 def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale dates missing from the calendar and calendar days without sales."""
     s = _star(spark, folder)
     return coverage.calendar_gaps(s.fact_sales, s.dim_date)
 
@@ -139,36 +158,44 @@ def _tables(spark: SparkSession, folder: str, names=QUALITY_TABLES) -> dict[str,
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts per column of the star and accounts tables."""
     return quality.null_counts(_tables(spark, folder))
 
 
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored values outside the gender and payment-method enumerations."""
     t = _tables(spark, folder, ["fact_sales", "dim_customer"])
     return quality.domain_violations(t["fact_sales"], t["dim_customer"])
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values that occur in more than one row of a table with a unique key."""
     return quality.duplicate_keys(_tables(spark, folder))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose foreign keys name no dimension row, per foreign key."""
     t = _tables(spark, folder)
     return quality.orphan_references(t["fact_sales"], t)
 
 
 def text_length_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values longer than their declared length, per column."""
     return quality.text_length_violations(_tables(spark, folder))
 
 
 def hour_range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose stored hour is outside 0..23."""
     return quality.hour_range_violations(read_table(spark, folder, "fact_sales"))
 
 
 def amount_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose net amount is not gross minus discount."""
     return quality.amount_consistency(read_table(spark, folder, "fact_sales"))
 
 
 def max_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest id of each keyed table."""
     return quality.max_keys(_tables(spark, folder))
 
 
@@ -182,28 +209,34 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ sampling
 
 def keyed_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% sample of sales chosen by a hash of the sale id."""
     return sampling.keyed_sample(read_table(spark, folder, "fact_sales"))
 
 
 def stratified_sample_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible sample with a keep rate per hour band."""
     return sampling.stratified_sample_by_day_part(read_table(spark, folder, "fact_sales"))
 
 
 def sampled_category_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Category net sales estimated from a keyed sample of about 1%."""
     s = _star(spark, folder)
     return sampling.sampled_category_estimate(s.fact_sales, s.dim_product)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate top ten product names from a bounded-memory sketch."""
     s = _star(spark, folder)
     return sampling.approx_top_products(s.fact_sales, s.dim_product)
 
 
 def approx_hourly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of net sales per hour estimated from a 5% keyed sample."""
     return sampling.approx_hourly_share(read_table(spark, folder, "fact_sales"))
 
 
 def recompute_sales_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored amounts next to amounts recomputed from catalogue prices."""
     s = _star(spark, folder)
     return sampling.recompute_sales_amounts(s.fact_sales, s.dim_product)
 
@@ -211,30 +244,37 @@ def recompute_sales_amounts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ dashboard
 
 def payment_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment method's share of total net sales."""
     return dashboard.payment_share(payment_sales(spark, folder))
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product category's share of total net sales."""
     return dashboard.category_share(sales_by_category(spark, folder))
 
 
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly chart series: month labels in order with net sales."""
     return dashboard.monthly_series(monthly_sales(spark, folder))
 
 
 def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly chart series: hours in order with net sales."""
     return dashboard.hourly_series(hourly_sales(spark, folder))
 
 
 def top_products_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-products chart series: names in rank order with quantity sold."""
     return dashboard.top_products_series(top_products(spark, folder))
 
 
 def new_returning_series(spark: SparkSession, folder: str) -> DataFrame:
+    """New-versus-returning chart series: dates with two aligned value arrays."""
     return dashboard.new_returning_series(new_vs_returning(spark, folder))
 
 
 def money_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net sales with display text (thousands separators, two decimals)."""
     return dashboard.money_labels(daily_sales(spark, folder))
 
 
@@ -358,16 +398,19 @@ def _load_dimension(spark, checked: DataFrame, key: str, name: str) -> DataFrame
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the customer dimension: copies removed, bad rows quarantined."""
     checked = loading.check_customers(read_table(spark, folder, "dim_customer"))
     return _load_dimension(spark, checked, "customer_id", "dim_customer")
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the product dimension, quarantining rows that break its rules."""
     checked = loading.check_products(read_table(spark, folder, "dim_product"))
     return _load_dimension(spark, checked, "product_id", "dim_product")
 
 
 def load_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the store dimension, quarantining rows that break its rules."""
     checked = loading.check_stores(read_table(spark, folder, "dim_store"))
     return _load_dimension(spark, checked, "store_id", "dim_store")
 
@@ -424,41 +467,49 @@ def _accounts(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def normalize_signups(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-up posts with e-mail and display name trimmed as the form does."""
     (signups,) = _accounts(spark, folder, "signups")
     return accounts.normalize_signups(signups)
 
 
 def validate_signups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every form rule each sign-up breaks."""
     (signups,) = _accounts(spark, folder, "signups")
     return accounts.validate_signups(signups)
 
 
 def taken_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups whose e-mail already belongs to an account."""
     signups, users = _accounts(spark, folder, "signups", "users")
     return accounts.taken_emails(signups, users)
 
 
 def first_signup_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid sign-ups for free e-mails, earliest post per e-mail only."""
     signups, users = _accounts(spark, folder, "signups", "users")
     return accounts.first_signup_wins(signups, users)
 
 
 def signup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """One outcome per sign-up post: accepted, invalid, taken or repeated."""
     signups, users = _accounts(spark, folder, "signups", "users")
     return accounts.signup_outcomes(signups, users)
 
 
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The name shown for each account."""
     (users,) = _accounts(spark, folder, "users")
     return accounts.display_labels(users)
 
 
 def resolve_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each login attempt with the account it names, or none."""
     logins, users = _accounts(spark, folder, "logins", "users")
     return accounts.resolve_logins(logins, users)
 
 
 def last_login_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose last login moves forward with a login batch."""
     logins, users = _accounts(spark, folder, "logins", "users")
     return accounts.last_login_update(logins, users)
 
@@ -524,6 +575,7 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the hourly sales stream over the fact table until it has caught up."""
     out = new_output_folder(spark, "stream_hourly_sales")
     sales = stream_table(spark, folder, "fact_sales")
     _stream_to_end(sales_streams.hourly_sales_stream(sales, f"{out}/result", f"{out}/_checkpoint"))
@@ -531,6 +583,7 @@ def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_payment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the payment sales stream over the fact table until it has caught up."""
     out = new_output_folder(spark, "stream_payment_sales")
     sales = stream_table(spark, folder, "fact_sales")
     _stream_to_end(sales_streams.payment_sales_stream(sales, f"{out}/result", f"{out}/_checkpoint"))
@@ -538,6 +591,7 @@ def stream_payment_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the new-versus-returning stream until it has caught up."""
     out = new_output_folder(spark, "stream_new_vs_returning")
     sales = stream_table(spark, folder, "fact_sales")
     s = _star(spark, folder)
