@@ -60,3 +60,12 @@ def test_sample_filter_runs_before_the_shuffle(spark, sf001):
     filter_at = max(i for i, line in enumerate(lines) if "Filter" in line and "md5" in line)
     exchange_at = [i for i, line in enumerate(lines) if "Exchange" in line]
     assert all(i < filter_at for i in exchange_at)
+
+
+@pytest.mark.parametrize("name", ["monthly_sales", "sales_by_category", "sales_by_region", "top_products"])
+def test_small_dimensions_are_broadcast(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
