@@ -92,26 +92,31 @@ class CountFilter:
     size: int  # bytes of each
     cells: np.ndarray
 
-    def _cell(self, keys: np.ndarray, level: int, probe: int) -> np.ndarray:
+    def _start(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """First bit and step of the probes for ``level``."""
         own = _mixed(keys + np.uint64(level * 0x632BE59BD9B4E019 & (1 << 64) - 1))
-        return (own + np.uint64(probe) * (own >> np.uint64(32) | np.uint64(1))) & np.uint64(8 * self.size - 1)
+        return own, own >> np.uint64(32) | np.uint64(1)
 
     def enter(self, keys: np.ndarray, levels: np.ndarray) -> None:
         """Enter keys of one segment; ``cells`` holds a byte for each bit then."""
         for level in range(1, int(levels.max(initial=0)) + 1):
-            own = keys[levels >= level]
-            for probe in range(PROBES):
-                self.cells[self._cell(own, level, probe)] = 1
+            bit, step = self._start(keys[levels >= level], level)
+            for _ in range(PROBES):
+                self.cells[bit & np.uint64(8 * self.size - 1)] = 1
+                bit += step
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, 0 if it was not entered."""
         found, alive, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
         first = (keys >> np.uint64(64 - self.segment_bits) if self.segment_bits else keys * np.uint64(0)) * np.uint64(self.size)
         while len(alive):
-            for probe in range(PROBES):
-                cell = self._cell(keys[alive], level, probe)
-                byte = self.cells[first[alive] + (cell >> np.uint64(3))]
-                alive = alive[byte >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1]
+            bit, step = self._start(keys, level)
+            for _ in range(PROBES):
+                cell = bit & np.uint64(8 * self.size - 1)
+                byte = self.cells[first + (cell >> np.uint64(3))]
+                hit = np.flatnonzero(byte >> (cell & np.uint64(7)).astype(np.uint8) & 1)
+                keys, first, alive, step = keys[hit], first[hit], alive[hit], step[hit]
+                bit = bit[hit] + step
             found[alive] = level
             level += 1
         return found
@@ -168,20 +173,21 @@ class LanguageModel:
     head_n: np.ndarray
     pair_share: np.ndarray = field(default_factory=lambda: np.zeros(128))  # of the probability, by the first word's level
 
-    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(probability of the word, its predecessor's level, discounted share of the pair) of each token."""
-        words, place = np.unique(tokens, return_inverse=True)
-        levels = self.counts.level(words)
-        single = np.where(levels > 0, (self.word_mean[levels] - DISCOUNT), DISCOUNT * max(1, self.kinds)) / max(1, self.tokens)
-        end = self.counts.level(np.array([_end_hash()], np.uint64))
-        before = np.concatenate([end, levels[place[:-1]]])
-        pair = self.counts.level(_pairs(tokens))
-        share = np.where((pair > 0) & (before > 0), (self.pair_mean[pair] - DISCOUNT) / np.maximum(1, self.word_mean[before]), 0.0)
-        return single[place], before, np.minimum(share, 1.0)
+    def pairs(self, tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(level of the word before, discounted count of the pair) of each
+        token, given the tokens' own levels."""
+        before = np.concatenate([self.counts.level(np.array([_end_hash()], np.uint64)), levels[:-1]])
+        distinct, place = np.unique(_pairs(tokens), return_inverse=True)
+        found = self.counts.level(distinct)
+        return before, np.where((found > 0)[place] & (before > 0), self.pair_mean[found][place] - DISCOUNT, 0.0)
 
-    def log10(self, tokens: np.ndarray) -> np.ndarray:
-        single, before, share = self.read(tokens)
-        return np.log10(np.minimum(1.0, share + (1 - self.pair_share[before]) * single))
+    def log10(self, tokens: np.ndarray, words: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Log-probability of each token; ``tokens`` is ``words[place]``."""
+        levels = self.counts.level(words)
+        single = np.where(levels > 0, self.word_mean[levels] - DISCOUNT, DISCOUNT * max(1, self.kinds)) / max(1, self.tokens)
+        before, pair = self.pairs(tokens, levels[place])
+        both = pair / np.maximum(1, self.word_mean)[before] + (1 - self.pair_share)[before] * single[place]
+        return np.log10(np.minimum(1.0, both))
 
 
 def _end_hash() -> int:
@@ -193,10 +199,8 @@ def _end_hash() -> int:
 def _pair_shares(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     """By the first word's level: tokens, and those that a stored pair explains."""
     for _, tokens, _ in _chunks(batches):
-        _, before, share = model.value.read(tokens)
-        pair = model.value.counts.level(_pairs(tokens))
-        mean = np.maximum(model.value.pair_mean[pair], 1)
-        explained = np.where(share > 0, (mean - DISCOUNT) / mean, 0)
+        before, pair = model.value.pairs(tokens, model.value.counts.level(tokens))
+        explained = np.where(pair > 0, pair / (pair + DISCOUNT), 0.0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(128)), pa.array(np.bincount(before, minlength=128)),
              pa.array(np.bincount(before, explained, minlength=128))], ["_level", "_n", "_explained"])
@@ -242,15 +246,17 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
     hashes of all other words."""
     lm, row = model.value, TaskContext.get().partitionId() << 33
     for ids, tokens, starts in _chunks(batches):
-        at = np.minimum(np.searchsorted(lm.head, tokens), max(0, len(lm.head) - 1))
-        known = lm.head[at] == tokens if len(lm.head) else np.zeros(len(tokens), bool)
-        logs = np.where(known, np.log10((lm.head_n[at] if len(lm.head) else 0) + 0.5), 0.0)
+        words, place = np.unique(tokens, return_inverse=True)
+        at = np.minimum(np.searchsorted(lm.head, words), max(0, len(lm.head) - 1))
+        known = lm.head[at] == words if len(lm.head) else np.zeros(len(words), bool)
+        logs = np.where(known, np.log10((lm.head_n[at] if len(lm.head) else 0) + 0.5), 0.0)[place]
+        known = known[place]
         rare = np.concatenate([[0], np.cumsum(~known)])
         offsets = pa.array(np.append(rare[starts], rare[-1]).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(row, row + len(ids))), ids, pa.array(np.diff(np.append(starts, len(tokens)))),
              pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(logs, starts)),
-             pa.array(np.add.reduceat(lm.log10(tokens), starts)),
+             pa.array(np.add.reduceat(lm.log10(tokens, words, place), starts)),
              pa.ListArray.from_arrays(offsets, pa.array(tokens[~known].view(np.int64)))],
             ["_row", "_id", "n_tokens", "_known", "_logs", "score", "_rare"])
         row += len(ids)
