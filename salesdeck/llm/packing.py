@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,14 +24,14 @@ from pyspark.sql import functions as F
 
 from salesdeck.llm.common import numbered_within, read_table, settled
 
-CACHED_WORDS = 600_000  # token ids kept per worker process, about 100 MB
+CACHED_WORDS = 1_200_000  # token ids kept per worker process, about 200 MB
 
 
 class _WordEncoder:
     """Token ids of whole texts from a cache of words.
 
-    For tokenizers that drop white space: encoding the words one by one then
-    gives what encoding the text gives."""
+    For tokenizers that drop white space and case: encoding the words one by one
+    then gives what encoding the text gives."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
@@ -41,14 +42,16 @@ class _WordEncoder:
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
-        words = [(t or "").encode().split() for t in texts]
+        coded = [(t or "").encode() for t in texts]
+        # special tokens start with "<|" and do mind the case
+        words = [(t if b"<|" in t else t.lower()).split() for t in coded]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list(set().union(*words).difference(self.known))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(part, coded))
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(part, found))
         return (b"".join(map(self.known.__getitem__, w)) for w in words)
 
 
@@ -150,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     A document is its token ids and ``end_id``; null and empty texts are the end
     id alone.  Only documents above ``capacity`` are cut.  Repeated rows and
     rows without an id are packed like any other.  ``tokenizer_file`` must hold
-    a tokenizer that drops white space and exist on every executor."""
+    a tokenizer that drops white space and case and exist on every executor."""
     pieces = settled(docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(
         lambda batches: _pieces(batches, tokenizer_file, capacity, end_id),
         "_id bigint, _piece int, _start bigint, _length bigint, _crc bigint"))
