@@ -30,8 +30,8 @@ CACHED_WORDS = 1_200_000  # token ids kept per worker process, about 200 MB
 class _WordEncoder:
     """Token ids of whole texts from a cache of words.
 
-    For tokenizers that drop white space and case: encoding the words one by one
-    then gives what encoding the text gives."""
+    For tokenizers that drop white space and case and part punctuation from
+    letters: encoding the words one by one then gives what encoding the text gives."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
@@ -47,12 +47,19 @@ class _WordEncoder:
         words = [(t if b"<|" in t else t.lower()).split() for t in coded]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+        new = set().union(*words).difference(self.known)
+        # a full stop or comma after a letter is a token of its own: only the rest is new
+        ended = [w for w in new if w[-1] in b".," and w[-2:-1].isalpha()]
+        new.difference_update(ended)
+        self._learn(list(new.union((w[:-1] for w in ended), (b".", b",")).difference(self.known)))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+        return (b"".join(map(self.known.__getitem__, w)) for w in words)
+
+    def _learn(self, words: list[bytes]) -> None:
+        for start in range(0, len(words), 10_000):
+            part = words[start:start + 10_000]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(part, found))
-        return (b"".join(map(self.known.__getitem__, w)) for w in words)
 
 
 _encoders: dict[str, _WordEncoder] = {}  # one per worker process and file
@@ -153,7 +160,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     A document is its token ids and ``end_id``; null and empty texts are the end
     id alone.  Only documents above ``capacity`` are cut.  Repeated rows and
     rows without an id are packed like any other.  ``tokenizer_file`` must hold
-    a tokenizer that drops white space and case and exist on every executor."""
+    a tokenizer that drops white space and case and parts punctuation from
+    letters, and exist on every executor."""
     pieces = settled(docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(
         lambda batches: _pieces(batches, tokenizer_file, capacity, end_id),
         "_id bigint, _piece int, _start bigint, _length bigint, _crc bigint"))
