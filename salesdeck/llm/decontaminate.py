@@ -76,6 +76,8 @@ class ItemFinder:
     def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item id, edits, start, end) of every occurrence in a plain text;
         occurrences of one item do not overlap."""
+        if not self.items:
+            return
         done: dict[int, int] = {}  # item -> end of the text that is settled for it
         for last, places in self.automaton.iter(text):
             for number, piece_end in places:

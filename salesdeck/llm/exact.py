@@ -55,7 +55,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     extra = [c for c in hashed.columns if c not in ("_id", "_full")]
     # texts that are surely unique join by their id, so that they don't meet in one task
     key = F.coalesce("_full", F.col("_id").cast("string"))
-    return hashed.withColumn("_key", key).join(copies, F.col("_key") == copies["_full"], "left").select(
+    return hashed.withColumn("_key", key).join(copies.withColumnRenamed("_full", "_key"), "_key", "left").select(
         F.col("_id").alias(id_col), F.coalesce("_keep", "_id").alias("keep_id"),
         F.coalesce("_n", F.lit(1)).cast("bigint").alias("group_size"), kept.alias("kept"), *extra)
 

@@ -128,12 +128,13 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                     sample_docs: int = SAMPLE_DOCS) -> LanguageModels:
     """Fit models on about ``sample_docs`` documents of each language, chosen by
     a hash of their id, and set the limit of rejection on a tenth of them that
-    the counts leave out.  Rows without text or language are not used."""
+    the counts leave out.  Rows without text or language are not used; without
+    any, the models know no language."""
     rows = labelled.select(F.col(lang_col).alias("_lang"), F.col(text_col).alias("_text"),
                            F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)).alias("_draw")).where("_lang is not null")
     sizes = dict(rows.groupBy("_lang").count().collect())  # a row per language
     if not sizes:
-        raise ValueError("no labelled documents to learn languages from")
+        return LanguageModels([], [], 0.0)
     share = F.lit(0)
     for name, n in sizes.items():
         share = F.when(F.col("_lang") == name, int(min(1.0, sample_docs / n) * (1 << 30))).otherwise(share)
@@ -146,6 +147,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         keys = part["_gram"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         counts[name] = keys[order], part["_n"].to_numpy()[order]
+    if not counts:
+        return LanguageModels([], [], 0.0)
     models = fit(counts)
     unseen = [r[0] for r in _scored(sample.where(held).select("_text"), models, "_text").select("_nats").collect()]
     if unseen:
@@ -165,6 +168,9 @@ def _predict(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Itera
             if not _has_letter(text):
                 names.append(UNKNOWN), scores.append(0.0), nats.append(None)
                 continue
+            if not models.languages:
+                names.append(UNKNOWN), scores.append(0.0), nats.append(0.0)
+                continue
             costs = models.cross_entropies(text)
             best = int(costs.argmin())
             names.append(models.languages[best])
@@ -191,7 +197,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_col: str = "d
 
     lang_pred is a learned language, or ``und`` where the text is null or has no
     letter; score (0 to 1) is how clearly the language beats the others.
-    ``rejected`` marks texts without a letter and texts unlike every language.
+    ``rejected`` marks texts without a letter and texts unlike every language;
+    where no language was learned, texts with letters are ``und`` but not rejected.
     Ties go to the first language in alphabetical order."""
     found = _scored(docs, models, text_col, F.col(id_col).alias("_id"))
     return found.select(F.col("_id").alias(id_col), F.col("_pred").alias("lang_pred"), F.col("_score").alias("score"),
@@ -203,7 +210,7 @@ def _recognised(batches: Iterator[pa.RecordBatch], models: Broadcast, column: in
         keep = []
         for text in batch.column(column):
             text = text.as_py()
-            keep.append(_has_letter(text) and models.value.cross_entropies(text).min() <= models.value.limit)
+            keep.append(_has_letter(text) and models.value.cross_entropies(text).min(initial=np.inf) <= models.value.limit)
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 

@@ -106,7 +106,8 @@ def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, passes: int
 def learn_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality",
                   id_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """A model from about ``sample_docs`` labelled documents, chosen by a hash of
-    their id.  Label 1 is good, 0 is bad; rows without a label are not used."""
+    their id.  Label 1 is good, 0 is bad; rows without a label are not used.
+    With fewer than two classes every text gets the share of good labels."""
     known = labels.select(F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("_good")).where("_good is not null")
     share = min(1.0, sample_docs / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
@@ -117,7 +118,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", la
     found.sort(key=lambda r: (r["_id"] * 0x9E3779B1 % (1 << 32), r["_good"]))
     good = np.array([r["_good"] for r in found], dtype=bool)
     if good.all() or not good.any():
-        raise ValueError("the labelled sample must hold both classes")
+        return QualityModel(np.zeros(BUCKETS, np.float32), offset=float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
     return fit([np.frombuffer(r["_buckets"], np.int32) for r in found], good)
 
 
