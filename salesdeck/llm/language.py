@@ -24,6 +24,7 @@ from salesdeck.llm.common import read_table
 SAMPLE_DOCS = 1000  # labelled documents per language that the models are fitted on
 DISCOUNT = 0.75
 SHARPNESS = 100.0  # characters of evidence that the score counts at most
+EVIDENCE = 50.0  # nats beyond the limit that reject a text
 UNKNOWN = "und"
 
 
@@ -47,14 +48,19 @@ class _Level:
 
 @dataclass
 class LanguageModels:
-    """``languages`` in the order of the models' columns; texts above ``limit``
-    nats per character are rejected."""
+    """``languages`` in the order of the models' columns; texts far above
+    ``limit`` nats per character are rejected."""
 
     languages: list[str]
     levels: list[_Level]
     floor: float
     limit: float = np.inf
 
+    def rejects(self, cost: float, text: str) -> bool:
+        """Whether ``cost``, the text's lowest cross-entropy, is too high for any
+        of the languages; a short text says too little to be rejected."""
+        return (cost - self.limit) * len(text) > EVIDENCE
+
     def cross_entropies(self, text: str) -> np.ndarray:
         """Nats per character in each language."""
         keys, times = np.unique(grams(text), return_counts=True)
@@ -162,33 +168,35 @@ def _has_letter(text: str | None) -> bool:
 
 def _predict(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, scores, nats = [], [], []
+        names, scores, nats, rejected = [], [], [], []
         for text in batch.column(0):
             text = text.as_py()
             if not _has_letter(text):
-                names.append(UNKNOWN), scores.append(0.0), nats.append(None)
+                names.append(UNKNOWN), scores.append(0.0), nats.append(None), rejected.append(True)
                 continue
             if not models.languages:
-                names.append(UNKNOWN), scores.append(0.0), nats.append(0.0)
+                names.append(UNKNOWN), scores.append(0.0), nats.append(None), rejected.append(False)
                 continue
             costs = models.cross_entropies(text)
             best = int(costs.argmin())
             names.append(models.languages[best])
             scores.append(float(1 / np.exp((costs[best] - costs) * min(len(text), SHARPNESS)).sum()))
             nats.append(float(costs[best]))
+            rejected.append(models.rejects(costs[best], text))
         rest = batch.columns[1:]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(nats, pa.float64()), *rest],
-            ["_pred", "_score", "_nats", *batch.schema.names[1:]])
+            [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(nats, pa.float64()),
+             pa.array(rejected, pa.bool_()), *rest],
+            ["_pred", "_score", "_nats", "_rejected", *batch.schema.names[1:]])
 
 
 def _scored(rows: DataFrame, models: LanguageModels, text: Column | str, *carry: Column) -> DataFrame:
-    """_pred, _score, _nats and the ``carry`` columns of each row."""
+    """_pred, _score, _nats, _rejected and the ``carry`` columns of each row."""
     sent = rows.sparkSession.sparkContext.broadcast(models)  # from a bounded sample
     taken = rows.select(F.col(text).alias("_text") if isinstance(text, str) else text, *carry)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in taken.schema.fields[1:])
     return taken.mapInArrow(lambda batches: _predict(batches, sent.value),
-                            "_pred string, _score double, _nats double" + (f", {kept}" if kept else ""))
+                            "_pred string, _score double, _nats double, _rejected boolean" + (f", {kept}" if kept else ""))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id",
@@ -202,7 +210,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_col: str = "d
     Ties go to the first language in alphabetical order."""
     found = _scored(docs, models, text_col, F.col(id_col).alias("_id"))
     return found.select(F.col("_id").alias(id_col), F.col("_pred").alias("lang_pred"), F.col("_score").alias("score"),
-                        F.coalesce(F.col("_nats") > models.limit, F.lit(True)).alias("rejected"))
+                        F.col("_rejected").alias("rejected"))
 
 
 def _recognised(batches: Iterator[pa.RecordBatch], models: Broadcast, column: int) -> Iterator[pa.RecordBatch]:
@@ -210,7 +218,8 @@ def _recognised(batches: Iterator[pa.RecordBatch], models: Broadcast, column: in
         keep = []
         for text in batch.column(column):
             text = text.as_py()
-            keep.append(_has_letter(text) and models.value.cross_entropies(text).min(initial=np.inf) <= models.value.limit)
+            keep.append(_has_letter(text) and not (
+                models.value.languages and models.value.rejects(models.value.cross_entropies(text).min(), text)))
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 

@@ -16,6 +16,7 @@ from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesdeck.llm.common import numbered_within, read_table, settled
 
-CACHED_WORDS = 1_200_000  # token ids kept per worker process, about 200 MB
+CACHED_WORDS = 400_000  # token ids kept per worker process, about 60 MB
 
 
 class _WordEncoder:
@@ -46,7 +47,8 @@ class _WordEncoder:
         # special tokens start with "<|" and do mind the case
         words = [(t if b"<|" in t else t.lower()).split() for t in coded]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            # frequent words were met early
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 4))
         new = set().union(*words).difference(self.known)
         # a full stop or comma after a letter is a token of its own: only the rest is new
         ended = [w for w in new if w[-1] in b".," and w[-2:-1].isalpha()]
@@ -56,10 +58,15 @@ class _WordEncoder:
         return (b"".join(map(self.known.__getitem__, w)) for w in words)
 
     def _learn(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), 10_000):
-            part = words[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(part, found))
+        split = self.tokenizer.model.tokenize
+        rest = []
+        for word in words:
+            if word.isalpha() and word.islower():  # ASCII letters: the BPE model alone has work to do
+                self.known[word] = array("I", [token.id for token in split(word.decode())]).tobytes()
+            else:
+                rest.append(word)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(rest, coded))
 
 
 _encoders: dict[str, _WordEncoder] = {}  # one per worker process and file
