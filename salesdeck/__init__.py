@@ -11,7 +11,7 @@ Subpackages:
 * ``sources``   typed scans of the tables and writers of warehouse tables
 * ``functions`` column expressions (text rules, calendar, keyed draws, money text)
 * ``operators`` reusable DataFrame operators (copy removal, collation grouping,
-  checked broadcast, dense numbering, chart shaping, sketches)
+  dense numbering, chart shaping)
 * ``plans``     the analytic and loading jobs
 * ``streaming`` Structured Streaming versions of the incremental jobs
 * ``jobs``      one entry point per job taking ``(spark, folder)``

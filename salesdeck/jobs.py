@@ -13,7 +13,6 @@ import datetime as dt
 from dataclasses import replace
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -301,6 +300,26 @@ def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(out).select("metric", F.col("value").alias("json"))
 
 
+def sales_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the sales metrics as SQL views and read every view back, in the
+    tidy form of the dashboard table."""
+    return dashboard.tidy({name: spark.sql(f"SELECT * FROM {name}")
+                           for name in dashboard.register_views(_star(spark, folder))})
+
+
+def customer_cohort_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per sign-up month and sale month."""
+    s = _star(spark, folder)
+    return metrics.customer_cohort_sales(s.fact_sales, s.dim_customer, s.dim_date)
+
+
+def compare_sales_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The last quarter's net sales against those of a year before, by
+    category, product, region and payment method."""
+    s = _star(spark, folder)
+    return metrics.compare_sales_periods(s.fact_sales, s.dim_product, s.dim_store)
+
+
 # ------------------------------------------------------------------ loading
 
 def default_load_ts(fact: DataFrame) -> dt.datetime:
@@ -335,6 +354,17 @@ def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/fact_sales_quarantine")
 
 
+def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the extract, then account for its rows per store and month:
+    received, copies, accepted and rejected, as written."""
+    star = _star(spark, folder)
+    out = new_output_folder(spark, "reconcile")
+    _write_sales_load(star, default_load_ts(star.fact_sales), f"{out}/fact_sales", f"{out}/fact_sales_quarantine")
+    return loading.reconcile(star.fact_sales, spark.read.schema(FACT_SALES).parquet(f"{out}/fact_sales"),
+                             spark.read.schema("sales_id bigint, reasons array<string>")
+                             .parquet(f"{out}/fact_sales_quarantine"))
+
+
 def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -> None:
     """Append the accepted rows of ``star.fact_sales`` (a raw batch) to the fact
     table at ``table``, partitioned by ``load_batch``.
@@ -520,8 +550,7 @@ def register_signups(spark: SparkSession, folder: str) -> DataFrame:
     Returns the appended rows."""
     signups, users = _accounts(spark, folder, "signups", "users")
     out = new_output_folder(spark, "register_signups")
-    classified = accounts.classify_signups(signups, users).persist(StorageLevel.DISK_ONLY)
-    try:
+    with staged(accounts.classify_signups(signups, users), "classified") as classified:
         write_table(classified.where(F.col("outcome") != "accepted").select(
             "signup_id", "submitted_at", "email", "display_name", "reasons", "taken", "outcome"),
             f"{out}/signups_rejected")
@@ -529,8 +558,6 @@ def register_signups(spark: SparkSession, folder: str) -> DataFrame:
             classified.where(F.col("outcome") == "accepted")
             .select("signup_id", "submitted_at", "email", "display_name"), users)
         write_table(added, f"{out}/users_added")
-    finally:
-        classified.unpersist()
     new = spark.read.parquet(f"{out}/users_added")
     write_table(users.unionByName(new), f"{out}/users")
     return new
@@ -541,12 +568,9 @@ def apply_logins(spark: SparkSession, folder: str) -> DataFrame:
     accounts table is written to a new location (never over its input)."""
     logins, users = _accounts(spark, folder, "logins", "users")
     out = new_output_folder(spark, "apply_logins")
-    resolved = accounts.resolve_logins(logins, users).persist(StorageLevel.DISK_ONLY)
-    try:
+    with staged(accounts.resolve_logins(logins, users), "resolved") as resolved:
         write_table(resolved.where(F.col("user_id").isNull()), f"{out}/logins_unmatched")
         write_table(accounts.apply_logins(users, logins, resolved), f"{out}/users")
-    finally:
-        resolved.unpersist()
     return spark.read.parquet(f"{out}/users")
 
 
@@ -608,7 +632,7 @@ def stream_load_sales(spark: SparkSession, folder: str) -> DataFrame:
     _stream_to_end(sales_streams.load_sales_stream(
         sales, s, default_load_ts(s.fact_sales), f"{out}/fact_sales",
         f"{out}/fact_sales_quarantine", f"{out}/_checkpoint"))
-    return read_log(spark, f"{out}/fact_sales").select(*loading.FACT_COLUMNS)
+    return read_log(spark, f"{out}/fact_sales", sales_streams.LOADED_COLUMNS).select(*loading.FACT_COLUMNS)
 
 
 def stream_last_login(spark: SparkSession, folder: str) -> DataFrame:
@@ -618,15 +642,15 @@ def stream_last_login(spark: SparkSession, folder: str) -> DataFrame:
     logins = stream_table(spark, folder, "logins")
     _stream_to_end(account_streams.last_login_stream(
         logins, users, f"{out}/last_login_updates", f"{out}/_checkpoint"))
-    return account_streams.accounts_after_logins(users, read_log(spark, f"{out}/last_login_updates"))
+    return account_streams.accounts_after_logins(
+        users, read_log(spark, f"{out}/last_login_updates", account_streams.LOGIN_COLUMNS))
 
 
 def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the sign-up stream; returns the accounts after registration."""
+    """Register the sign-up stream; returns the registered users."""
     out = new_output_folder(spark, "stream_signups")
     users = read_table(spark, folder, "users")
     posts = stream_table(spark, folder, "signups")
     _stream_to_end(account_streams.signups_stream(
         posts, users, f"{out}/users_added", f"{out}/signups_rejected", f"{out}/_checkpoint"))
-    added = read_log(spark, f"{out}/users_added").select(*accounts.USER_COLUMNS)
-    return users.select(*accounts.USER_COLUMNS).unionByName(added)
+    return read_log(spark, f"{out}/users_added", account_streams.ADDED_COLUMNS).select(*accounts.USER_COLUMNS)

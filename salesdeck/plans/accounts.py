@@ -31,15 +31,16 @@ from salesdeck.plans.loading import reasons_array
 USER_COLUMNS = ["id", "email", "display_name", "last_login", "created_at"]
 
 
-def normalize_signups(signups: DataFrame) -> DataFrame:
+def normalize_signups(signups: DataFrame, keep=()) -> DataFrame:
     """One row per signup_id with e-mail and display name trimmed the way the
-    form does (null becomes '')."""
+    form does (null becomes '').  ``keep`` names extra columns to carry along."""
     posts = signups.distinct()
     return posts.select(
         "signup_id",
         "submitted_at",
         form_trim(F.coalesce(F.col("email"), F.lit(""))).alias("email"),
         form_trim(F.coalesce(F.col("display_name"), F.lit(""))).alias("display_name"),
+        *keep,
     )
 
 
@@ -97,7 +98,8 @@ def classify_signups(signups: DataFrame, users: DataFrame | None, order=POST_ORD
     ``order`` decides which post for an e-mail is first.  ``account_keys``
     (``id``, ``_ck``) may be given instead of ``users`` when the accounts'
     collation keys are already computed."""
-    checked = _with_key(signup_reasons(normalize_signups(signups)))
+    extra = [c for c in order if c not in POST_ORDER]
+    checked = _with_key(signup_reasons(normalize_signups(signups, extra)))
     accounts = account_keys if account_keys is not None else keyed_users(users)
     taken_ids = taken_pairs(checked, accounts).select("signup_id").distinct().withColumn(
         "taken", F.lit(True))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesdeck.operators.dedupe import without_copies
-from salesdeck.operators.joins import checked_broadcast
 
 
 def store_day_coverage(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def store_day_coverage(fact: DataFrame, dim_date: DataFrame, dim_store: DataFram
     store's sale days in the calendar (a set no larger than the calendar,
     built from distinct pairs combined map-side), exploded.  The calendar is
     one array row, broadcast to the stores."""
-    calendar = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)
+    calendar = dim_date.select("date_key")
     days = calendar.agg(F.sort_array(F.collect_set("date_key")).alias("_days"))
     sold = (fact.select("store_id", "date_key").distinct()
             .join(calendar, "date_key", "left_semi")
@@ -47,7 +46,7 @@ def calendar_gaps(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     per_day = (without_copies(fact, "sales_id", "date_key").groupBy("date_key")
                .agg(F.count(F.lit(1)).alias("sales_rows")))
     days = dim_date.select("date_key")
-    outside = per_day.join(checked_broadcast(days, size_of=dim_date), "date_key", "left_anti").select(
+    outside = per_day.join(days, "date_key", "left_anti").select(
         "date_key", F.lit("not_in_calendar").alias("kind"), "sales_rows")
     idle = days.join(per_day.select("date_key"), "date_key", "left_anti").select(
         "date_key", F.lit("no_sales").alias("kind"), F.lit(0).cast("bigint").alias("sales_rows"))

@@ -82,6 +82,7 @@ def dashboard_metrics(star: Star, partials: DataFrame | None = None) -> dict[str
 
 # Label column and measures of each metric in the tidy form.
 _TIDY = {
+    "daily_sales": ("date_key", ["net_sales", "qty"]),
     "monthly_sales": ("ym", ["net_sales"]),
     "sales_by_category": ("category", ["net_sales"]),
     "sales_by_region": ("region", ["net_sales"]),
@@ -198,11 +199,19 @@ FROM (
 def register_views(star: Star) -> list[str]:
     """Register every sales metric as a temporary view named after it, so
     dashboards and analysts can query them with Spark SQL (for example
-    ``SELECT * FROM monthly_sales ORDER BY ym``).  Views are lazy: each
-    query re-plans over the current tables.  Returns the view names."""
+    ``SELECT * FROM monthly_sales ORDER BY ym``).  Each view computes its own
+    metric only, over the tables as they are when it is queried.  Returns the
+    view names."""
+    fact = star.fact_sales
     views = {
-        "daily_sales": metrics.daily_sales(star.fact_sales),
-        **dashboard_metrics(star),
+        "daily_sales": metrics.daily_sales(fact),
+        "monthly_sales": metrics.monthly_sales(fact, star.dim_date),
+        "sales_by_category": metrics.sales_by_category(fact, star.dim_product),
+        "sales_by_region": metrics.sales_by_region(fact, star.dim_store),
+        "top_products": metrics.top_products(fact, star.dim_product),
+        "payment_sales": metrics.payment_sales(fact),
+        "hourly_sales": metrics.hourly_sales(fact),
+        "new_vs_returning": metrics.new_vs_returning(fact, star.dim_customer, star.dim_date),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesdeck.functions.dates import calendar_columns, is_weekend
 from salesdeck.functions.text import collation_key, fold_text
-from salesdeck.operators.joins import checked_broadcast, is_small
+from salesdeck.operators.dedupe import without_copies
 from salesdeck.sources.tables import FACT_SALES, PAYMENT_METHODS, Star
 
 FACT_COLUMNS = [f.name for f in FACT_SALES.fields]
@@ -60,31 +60,6 @@ def payment_spellings(fact: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(domain), "_ck").select("payment_method", "payment_domain")
 
 
-def unknown_keys(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    """Distinct non-null ``key`` values of the fact that name no ``dim`` row,
-    with a true ``flag`` column.
-
-    Built from distinct keys on both sides (map-side combined), so the fact
-    is never shuffled whole for a lookup; the result is usually tiny and is
-    broadcast after a bounded count, otherwise joined by a shuffle."""
-    used = fact.select(key).where(F.col(key).isNotNull()).distinct()
-    missing = used.join(dim.select(key).distinct(), key, "left_anti").withColumn(flag, F.lit(True))
-    return checked_broadcast(missing)
-
-
-def key_lookup(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> tuple[DataFrame, Column]:
-    """A table to left-join on ``key`` and the condition that marks a sale
-    whose ``key`` names no ``dim`` row.
-
-    A dimension proven small by a bounded count is broadcast as its key set;
-    a larger one is checked through ``unknown_keys``, so the fact is still
-    not shuffled for the lookup."""
-    if is_small(dim):
-        known = F.broadcast(dim.select(key).distinct().withColumn(flag, F.lit(True)))
-        return known, F.col(key).isNull() | F.col(flag).isNull()
-    return unknown_keys(fact, dim, key, flag), F.col(key).isNull() | F.col(flag).isNotNull()
-
-
 def check_sales(star: Star, load_ts: dt.datetime | Column) -> DataFrame:
     """Copy-free raw sales with defaults applied, payment in domain spelling
     where it matches, and ``reasons`` (empty when accepted)."""
@@ -94,9 +69,10 @@ def check_sales(star: Star, load_ts: dt.datetime | Column) -> DataFrame:
     bad = {}
     for dim, key, flag in [(star.dim_date, "date_key", "_d"), (star.dim_product, "product_id", "_p"),
                            (star.dim_store, "store_id", "_s"), (star.dim_customer, "customer_id", "_c")]:
-        lookup, bad[key] = key_lookup(fact, dim, key, flag)
-        looked_up = looked_up.join(lookup, key, "left")
-    looked_up = looked_up.join(checked_broadcast(payment_spellings(fact)), "payment_method", "left")
+        known = dim.select(key).distinct().withColumn(flag, F.lit(True))
+        looked_up = looked_up.join(known, key, "left")
+        bad[key] = F.col(flag).isNull()
+    looked_up = looked_up.join(payment_spellings(fact), "payment_method", "left")
     hour = F.col("hour_of_day")
     broken = {
         "date_not_in_calendar": bad["date_key"],
@@ -135,6 +111,22 @@ def load_warehouse(star: Star, load_ts: dt.datetime | Column) -> DataFrame:
     return accepted_sales(check_sales(star, load_ts))
 
 
+def reconcile(fact: DataFrame, loaded: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Raw rows per store and month against what the load wrote of them."""
+    group = ["store_id", F.date_format("date_key", "yyyy-MM").alias("ym")]
+    received = fact.groupBy(*group).agg(F.count(F.lit(1)).alias("received_rows"))
+    written = loaded.select("sales_id", F.lit(True).alias("_in")).unionByName(
+        quarantine.select("sales_id", F.lit(False).alias("_in")))
+    once = without_copies(fact, "sales_id", "store_id", "date_key", "net_amount").join(written, "sales_id", "left")
+    net = lambda side: F.coalesce(F.sum(F.when(side, F.col("net_amount"))), F.lit(0)).cast("decimal(22,2)")
+    sales = once.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_sales"), F.count_if("_in").alias("accepted_rows"), F.count_if(~F.col("_in")).alias("rejected_rows"),
+        net(F.col("_in")).alias("accepted_net"), net(~F.col("_in")).alias("rejected_net"))
+    return received.join(sales, ["store_id", "ym"]).select(
+        "store_id", "ym", "received_rows", (F.col("received_rows") - F.col("_sales")).alias("copy_rows"),
+        "accepted_rows", "rejected_rows", "accepted_net", "rejected_net")
+
+
 # ------------------------------------------------------------------ dimensions
 
 def _checked_dimension(df: DataFrame, not_null: list[str], lengths: list[tuple[str, int]],

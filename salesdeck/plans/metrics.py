@@ -15,6 +15,8 @@ Functions taking ``fact`` remove copies themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ from salesdeck.functions.dates import is_weekend, month_key
 from salesdeck.functions.money import MONEY_SUM, money_sum
 from salesdeck.operators.collation import regroup_by_collation
 from salesdeck.operators.dedupe import without_copies
-from salesdeck.operators.joins import checked_broadcast
 
 # Hour bands of the trading day, inclusive; every other hour is 'rest'.
 DAY_PARTS = [("morning", 7, 10), ("noon", 11, 13), ("afternoon", 14, 17), ("evening", 18, 21)]
@@ -75,25 +76,25 @@ def partial_by(sales: DataFrame, *keys: str) -> DataFrame:
 # ---------------------------------------------------------------- finish steps
 
 def finish_monthly(by_day: DataFrame, dim_date: DataFrame) -> DataFrame:
-    cal = checked_broadcast(dim_date.select("date_key", "y", "m"), size_of=dim_date)
+    cal = dim_date.select("date_key", "y", "m")
     months = by_day.join(cal, "date_key").groupBy("y", "m").agg(_resum())
     return months.select(month_key(F.col("y"), F.col("m")).alias("ym"), "net_sales")
 
 
 def finish_category(by_product: DataFrame, dim_product: DataFrame) -> DataFrame:
-    prod = checked_broadcast(dim_product.select("product_id", "category"), size_of=dim_product)
+    prod = dim_product.select("product_id", "category")
     pre = by_product.join(prod, "product_id").groupBy("category").agg(_resum())
     return regroup_by_collation(pre, ["category"], ["net_sales"])
 
 
 def finish_region(by_store: DataFrame, dim_store: DataFrame) -> DataFrame:
-    stores = checked_broadcast(dim_store.select("store_id", "region"), size_of=dim_store)
+    stores = dim_store.select("store_id", "region")
     pre = by_store.join(stores, "store_id").groupBy("region").agg(_resum())
     return regroup_by_collation(pre, ["region"], ["net_sales"])
 
 
 def finish_top_products(by_product: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
-    prod = checked_broadcast(dim_product.select("product_id", "product_name"), size_of=dim_product)
+    prod = dim_product.select("product_id", "product_name")
     pre = (by_product.join(prod, "product_id").groupBy("product_name")
            .agg(F.sum("qty").cast("bigint").alias("qty_sold"), _resum()))
     names = regroup_by_collation(pre, ["product_name"], ["qty_sold", "net_sales"])
@@ -112,7 +113,7 @@ def finish_hourly(by_hour: DataFrame) -> DataFrame:
 def finish_new_vs_returning(by_customer_day: DataFrame, dim_customer: DataFrame,
                             dim_date: DataFrame) -> DataFrame:
     """``by_customer_day``: net_sales per (date_key, customer_id)."""
-    cal = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)
+    cal = dim_date.select("date_key")
     matched = (by_customer_day.join(cal, "date_key", "left_semi")
                .join(customers_once(dim_customer), "customer_id"))
     su, d, net = F.col("sign_up_date"), F.col("date_key"), F.col("net_sales")
@@ -185,6 +186,44 @@ def new_vs_returning(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFra
     return finish_new_vs_returning(by_cd, dim_customer, dim_date)
 
 
+def customer_cohort_sales(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Net sales per sign-up month and sale month, over the sales that
+    ``new_vs_returning`` counts: not before sign-up, dated in the calendar."""
+    by_cd = sales_columns(fact, "date_key", "customer_id", "net_amount").groupBy(
+        "date_key", "customer_id").agg(_net())
+    matched = by_cd.join(dim_date.select("date_key"), "date_key", "left_semi").join(
+        customers_once(dim_customer), "customer_id").where("sign_up_date <= date_key")
+    month = lambda c: F.date_format(c, "yyyy-MM")
+    return matched.groupBy(month("sign_up_date").alias("cohort_month"), month("date_key").alias("sale_month")).agg(_resum())
+
+
+def compare_sales_periods(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
+                          current: tuple[str, str] = ("2026-10-01", "2026-12-31"),
+                          earlier: tuple[str, str] = ("2025-10-01", "2025-12-31")) -> DataFrame:
+    """Net sales of two date ranges (ends included) for every category,
+    product name, region and payment method with a sale in either, and the
+    change in percent (null where the earlier range sold nothing)."""
+    within = lambda span: F.col("date_key").between(F.lit(span[0]).cast("date"), F.lit(span[1]).cast("date"))
+    sales = sales_columns(fact.where(within(current) | within(earlier)), "date_key", "product_id", "store_id",
+                          "payment_method", "net_amount")
+    amount = lambda span: F.sum(F.when(within(span), F.col("net_amount")).otherwise(0)).cast(MONEY_SUM)
+    again = lambda c: F.sum(c).cast(MONEY_SUM).alias(c)
+    parts = []
+    for key, dim, label in [("product_id", dim_product, "category"), ("product_id", dim_product, "product_name"),
+                            ("store_id", dim_store, "region"), ("payment_method", None, "payment_method")]:
+        sums = sales.groupBy(key).agg(F.coalesce(amount(current), F.lit(0)).cast(MONEY_SUM).alias("net_sales"),
+                                      F.coalesce(amount(earlier), F.lit(0)).cast(MONEY_SUM).alias("earlier_net_sales"))
+        if dim is not None:
+            sums = sums.join(dim.select(key, label), key).groupBy(label).agg(again("net_sales"), again("earlier_net_sales"))
+        groups = regroup_by_collation(sums, [label], ["net_sales", "earlier_net_sales"])
+        parts.append(groups.select(F.lit(label).alias("breakdown"), F.col(label).alias("label"),
+                                   "net_sales", "earlier_net_sales"))
+    both = reduce(DataFrame.unionByName, parts)
+    before = F.col("earlier_net_sales").cast("double")
+    change = 100 * (F.col("net_sales") - F.col("earlier_net_sales")).cast("double") / before
+    return both.withColumn("change_pct", F.when(before != 0, change))
+
+
 # ---------------------------------------------------------------- combined views
 
 def store_daily_sales(fact: DataFrame, copies_removed: bool = False) -> DataFrame:
@@ -201,8 +240,8 @@ def monthly_category_sales(fact: DataFrame, dim_date: DataFrame, dim_product: Da
     sales = sales_columns(fact, "date_key", "product_id", "net_amount",
                           copies_removed=copies_removed)
     by_dp = sales.groupBy("date_key", "product_id").agg(_net())
-    cal = checked_broadcast(dim_date.select("date_key", "y", "m"), size_of=dim_date)
-    prod = checked_broadcast(dim_product.select("product_id", "category"), size_of=dim_product)
+    cal = dim_date.select("date_key", "y", "m")
+    prod = dim_product.select("product_id", "category")
     pre = (by_dp.join(cal, "date_key").join(prod, "product_id")
            .groupBy(month_key(F.col("y"), F.col("m")).alias("ym"), "category").agg(_resum()))
     return regroup_by_collation(pre, ["category"], ["net_sales"], keys=["ym"]).select(
@@ -215,7 +254,7 @@ def region_payment_sales(fact: DataFrame, dim_store: DataFrame,
     sales = sales_columns(fact, "store_id", "payment_method", "net_amount",
                           copies_removed=copies_removed)
     by_sp = sales.groupBy("store_id", "payment_method").agg(_net())
-    stores = checked_broadcast(dim_store.select("store_id", "region"), size_of=dim_store)
+    stores = dim_store.select("store_id", "region")
     pre = by_sp.join(stores, "store_id").groupBy("region", "payment_method").agg(_resum())
     return regroup_by_collation(pre, ["region", "payment_method"], ["net_sales"])
 
@@ -264,7 +303,7 @@ def sales_before_signup(fact: DataFrame, dim_customer: DataFrame, dim_date: Data
                           copies_removed=copies_removed)
     by_cd = sales.groupBy("date_key", "customer_id").agg(
         _net(), F.count(F.lit(1)).alias("sales_rows"))
-    cal = checked_broadcast(dim_date.select("date_key"), size_of=dim_date)
+    cal = dim_date.select("date_key")
     early = (by_cd.join(cal, "date_key", "left_semi")
              .join(customers_once(dim_customer), "customer_id")
              .where(F.col("sign_up_date") > F.col("date_key")))

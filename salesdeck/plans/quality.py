@@ -124,20 +124,19 @@ def orphan_references(fact: DataFrame, dims: dict[str, DataFrame],
     """Per foreign key: sales (each sales_id once) whose value is null or names
     no dimension row, and the number of distinct missing values.
 
-    The copy-free sales are one subplan shared by the four checks, so Spark
-    reuses its shuffle."""
+    One pass over the sales counts every value of every foreign key (summed
+    before the shuffle); only those counts meet the dimensions."""
     sales = fact if copies_removed else without_copies(fact, "sales_id", *[fk for fk, _ in FOREIGN_KEYS])
-    parts = []
-    for fk, dim in FOREIGN_KEYS:
-        per_value = sales.groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
-        known = dims[dim].select(F.col(fk)).distinct()
-        missing = per_value.join(known, fk, "left_anti")
-        parts.append(missing.agg(
-            F.lit(fk).alias("fk"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.col(fk)).alias("orphan_keys"),
-        ))
-    return _union(parts)
+    cells = F.array(*[F.struct(F.lit(fk).alias("fk"), F.col(fk).cast("string").alias("value"))
+                      for fk, _ in FOREIGN_KEYS])
+    per_value = sales.select(F.inline(cells)).groupBy("fk", "value").agg(F.count(F.lit(1)).alias("_n"))
+    known = _union([dims[dim].select(F.lit(fk).alias("fk"), F.col(fk).cast("string").alias("value"))
+                    for fk, dim in FOREIGN_KEYS])
+    missing = per_value.join(known, ["fk", "value"], "left_anti")
+    every = fact.sparkSession.createDataFrame([(fk,) for fk, _ in FOREIGN_KEYS], "fk string")
+    return every.join(missing, "fk", "left").groupBy("fk").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count("value").alias("orphan_keys"))
 
 
 def text_length_violations(tables: dict[str, DataFrame]) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from salesdeck.functions.draws import keyed_draw
 from salesdeck.operators.collation import regroup_by_collation
 from salesdeck.operators.dedupe import without_copies
-from salesdeck.operators.joins import checked_broadcast
-from salesdeck.operators.sketches import heavy_hitters
+from salesdeck.plans import metrics
 from salesdeck.plans.metrics import day_part
 
 SAMPLE_COLUMNS = ["sales_id", "date_key", "product_id", "store_id", "customer_id", "quantity",
@@ -78,7 +77,7 @@ def sampled_category_estimate(fact: DataFrame, dim_product: DataFrame, p: float
             .where(keyed_draw("sales_id") < F.coalesce(pi, F.lit(floor))).distinct())
     weighted = kept.select("product_id", (F.col("net_amount").cast("double") / pi).alias("w"))
     by_product = weighted.groupBy("product_id").agg(F.sum("w").alias("est"))
-    prod = checked_broadcast(dim_product.select("product_id", "category"), size_of=dim_product)
+    prod = dim_product.select("product_id", "category")
     pre = by_product.join(prod, "product_id").groupBy("category").agg(F.sum("est").alias("est"))
     grouped = regroup_by_collation(pre, ["category"], ["est"])
     return grouped.select("category", F.col("est").alias("est_net_sales"))
@@ -95,20 +94,13 @@ def approx_hourly_share(fact: DataFrame, p: float = 0.05) -> DataFrame:
         F.when(F.col("_total") != 0, F.lit(100.0) * F.col("_net") / F.col("_total")).alias("est_pct"))
 
 
-def approx_top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10,
-                        capacity: int = 4096) -> DataFrame:
-    """Top ``n`` product names by net sales from a bounded-memory sketch.
+def approx_top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` product names by net sales, for fact tables of any length.
 
-    Copy-free sales feed a weighted Space-Saving sketch per task keyed by
-    product_id (at most ``capacity`` counters each); merged estimates are
-    mapped to names and grouped with the collation like ``top_products``."""
-    sales = without_copies(fact, "sales_id", "product_id", "net_amount")
-    hitters = heavy_hitters(sales, "product_id", "net_amount", capacity)
-    prod = checked_broadcast(dim_product.select("product_id", "product_name"), size_of=dim_product)
-    pre = hitters.join(prod, "product_id").groupBy("product_name").agg(F.sum("est").alias("est"))
-    names = regroup_by_collation(pre, ["product_name"], ["est"])
-    return (names.orderBy(F.col("est").desc_nulls_last(), F.col("product_name")).limit(n)
-            .select("product_name", F.col("est").alias("est_net_sales")))
+    Sales are summed per product before the shuffle, so a task holds one row
+    per product, however many sales there are; no estimate is needed."""
+    return metrics.top_products(fact, dim_product, n).select(
+        "product_name", F.col("net_sales").cast("double").alias("est_net_sales"))
 
 
 def recompute_sales_amounts(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -117,7 +109,7 @@ def recompute_sales_amounts(fact: DataFrame, dim_product: DataFrame) -> DataFram
     null discount as 0.00) for sales of catalogued products."""
     sales = without_copies(fact, "sales_id", "product_id", "quantity", "gross_amount",
                            "discount_amount", "net_amount")
-    prod = checked_broadcast(dim_product.select("product_id", "unit_price"), size_of=dim_product)
+    prod = dim_product.select("product_id", "unit_price")
     extended = F.col("unit_price") * F.col("quantity")
     discount = F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(12,2)"))
     return sales.join(prod, "product_id").select(

@@ -97,17 +97,11 @@ def write_outputs(df: DataFrame, outputs: list[tuple]) -> None:
     ``outputs`` holds (condition, columns, path) or (condition, columns, path,
     sort_by); ``sort_by`` orders rows within each file (no shuffle) so that
     Parquet row-group statistics on those columns let filters skip data.  The
-    result is persisted on the executors' disks for the duration of the
-    writes, so it is computed once; a lost executor's blocks are recomputed
-    from the lineage."""
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.DISK_ONLY)
-    try:
+    result is staged in the shared folder for the duration of the writes, so
+    it is computed once and no executor's disk is needed for it."""
+    with staged(df, "outputs") as kept:
         for condition, columns, path, *sort_by in outputs:
             out = kept.where(condition).select(*columns)
             if sort_by and sort_by[0]:
                 out = out.sortWithinPartitions(*sort_by[0])
             out.write.mode("errorifexists").parquet(path)
-    finally:
-        kept.unpersist()

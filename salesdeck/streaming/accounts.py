@@ -3,19 +3,25 @@ from a sign-up stream."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesdeck.functions.text import collation_key, form_trim
 from salesdeck.plans import accounts
-from salesdeck.sources.sinks import materialize
+from salesdeck.sources.sinks import materialize, staged
 from salesdeck.streaming.source import read_log, start_stream, write_version
 
 
-# Stored row order of sign-up posts: signup_id is their arrival number.
-ARRIVAL = ("signup_id",)
+# Order in which streamed posts count as earlier.
+ARRIVAL = ("arrival",)
+
+# Columns of the logs, for ``read_log``.
+LOGIN_COLUMNS = "user_id bigint, latest_login timestamp_ntz"
+ADDED_COLUMNS = ("id bigint, email string, display_name string, last_login timestamp_ntz, "
+                 "created_at timestamp_ntz, email_key string, signup_id bigint")
+REJECTED_COLUMNS = ("signup_id bigint, submitted_at timestamp_ntz, email string, display_name string, "
+                    "reasons array<string>, taken boolean, outcome string")
 
 
 def last_login_stream(logins: DataFrame, users: DataFrame, updates_path: str, checkpoint: str,
@@ -52,43 +58,41 @@ def accounts_after_logins(users: DataFrame, updates: DataFrame) -> DataFrame:
                          "created_at")
 
 
+def with_arrival(signups: DataFrame) -> DataFrame:
+    """Posts read from files, with ``arrival``: their place in stored row order,
+    by the file's time and name and the row in it."""
+    return signups.select("*", F.struct(
+        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("arrival"))
+
+
 def signups_stream(signups: DataFrame, users: DataFrame, added_path: str, rejected_path: str,
                    checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Register sign-ups as they arrive.
-
-    Copies of a signup_id are dropped by streaming de-duplication.  Each
-    micro-batch is classified against the starting accounts and against the
-    users registered by earlier micro-batches (read from the log, earlier
-    batch ids only, so a replayed batch sees exactly what it saw the first
-    time); the first post per e-mail in signup_id (arrival) order wins, and
-    ids continue from the largest id so far."""
-    posts = signups.dropDuplicates(["signup_id"])
+    """Register sign-ups as they arrive, in stored row order.
+
+    Of the copies of a post, the first counts; posts that an earlier
+    micro-batch handled are skipped.  Each micro-batch is classified against
+    the starting accounts and the users registered before it (earlier batch
+    ids only, so a replayed batch sees exactly what it saw the first time);
+    the first post per e-mail wins, and ids continue from the largest so far."""
     spark = signups.sparkSession
     base_id = users.agg(F.max("id")).first()[0] or 0
     # the starting accounts' collation keys, computed once for the whole stream
     account_keys = materialize(accounts.keyed_users(users).select("id", "_ck"), "signup-account-keys")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        registered = read_log(spark, added_path, before=batch_id) if batch_id > 0 else None
-        keys = account_keys
-        if registered is not None:
-            keys = keys.unionByName(registered.select("id", F.col("email_key").alias("_ck")))
-        classified = accounts.classify_signups(batch, None, order=ARRIVAL, account_keys=keys)
-        classified = classified.persist(StorageLevel.DISK_ONLY)
-        try:
-            start = base_id
-            if registered is not None:
-                start = max(start, registered.agg(F.max("id")).first()[0] or 0)
-            winners = (classified.where(F.col("outcome") == "accepted")
-                       .select("signup_id", "submitted_at", "email", "display_name",
-                               F.col("_ck").alias("email_key")))
-            added = accounts.new_users(winners, spark.createDataFrame([(start,)], "id bigint"),
-                                       ARRIVAL, keep=["email_key"])
-            write_version(added, added_path, batch_id)
-            write_version(classified.where(F.col("outcome") != "accepted").select(
+        registered = read_log(spark, added_path, ADDED_COLUMNS, before=batch_id)
+        handled = registered.select("signup_id").union(
+            read_log(spark, rejected_path, REJECTED_COLUMNS, before=batch_id).select("signup_id"))
+        first = batch.groupBy("signup_id").agg(F.min(F.struct(
+            "arrival", "submitted_at", "email", "display_name")).alias("_post")).select("signup_id", "_post.*")
+        posts = first.join(handled, "signup_id", "left_anti")
+        keys = account_keys.unionByName(registered.select("id", F.col("email_key").alias("_ck")))
+        with staged(accounts.classify_signups(posts, None, order=ARRIVAL, account_keys=keys), "posts") as classified:
+            last = registered.agg(F.greatest(F.max("id"), F.lit(base_id)).alias("id"))
+            winners = classified.where("outcome = 'accepted'").withColumnRenamed("_ck", "email_key")
+            write_version(accounts.new_users(winners, last, ARRIVAL, keep=["email_key", "signup_id"]), added_path, batch_id)
+            write_version(classified.where("outcome <> 'accepted'").select(
                 "signup_id", "submitted_at", "email", "display_name", "reasons", "taken", "outcome"),
                 rejected_path, batch_id)
-        finally:
-            classified.unpersist()
 
-    return start_stream(posts, handle, checkpoint, "append", available_now)
+    return start_stream(with_arrival(signups), handle, checkpoint, "append", available_now)

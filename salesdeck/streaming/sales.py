@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from salesdeck.functions.money import MONEY_SUM
 from salesdeck.operators.collation import regroup_by_collation
 from salesdeck.plans import loading, metrics
-from salesdeck.sources.sinks import materialize
-from salesdeck.sources.tables import Star
+from salesdeck.sources.sinks import materialize, staged
+from salesdeck.sources.tables import FACT_SALES, Star
 from salesdeck.streaming.source import start_stream, write_version
 
 
@@ -79,6 +78,11 @@ def new_vs_returning_stream(sales: DataFrame, dim_customer: DataFrame, dim_date:
     return start_stream(agg, _versioned(result_path), checkpoint, "complete", available_now)
 
 
+#: Columns of the load's tables, for ``read_log``.
+LOADED_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_SALES.fields)
+QUARANTINE_COLUMNS = "sales_id bigint, reasons array<string>"
+
+
 def load_sales_stream(sales: DataFrame, dims: Star, load_ts, fact_path: str, quarantine_path: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Validate arriving sales against the fixed dimensions; accepted rows are
@@ -91,13 +95,14 @@ def load_sales_stream(sales: DataFrame, dims: Star, load_ts, fact_path: str, qua
                              (dims.dim_store, "store_id"), (dims.dim_customer, "customer_id")]]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        star = Star(batch, *keys)
-        checked = loading.check_sales(star, load_ts).persist(StorageLevel.DISK_ONLY)
-        try:
+        # the checks read the batch more than once, its de-duplication runs once
+        with staged(batch, "sales-batch") as rows:
+            load(Star(rows, *keys), batch_id)
+
+    def load(star: Star, batch_id: int) -> None:
+        with staged(loading.check_sales(star, load_ts), "checked-sales") as checked:
             write_version(loading.accepted_sales(checked), fact_path, batch_id, ["date_key"])
             write_version(loading.quarantined_sales(checked).select("sales_id", "reasons"),
                           quarantine_path, batch_id)
-        finally:
-            checked.unpersist()
 
     return start_stream(once, handle, checkpoint, "append", available_now)

@@ -53,9 +53,12 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return versions.join(F.broadcast(latest), "batch_id", "left_semi").drop("batch_id")
 
 
-def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """All micro-batch outputs of a log table (optionally only earlier ones)."""
-    log = spark.read.parquet(path)
+def read_log(spark: SparkSession, path: str, columns: str, before: int | None = None) -> DataFrame:
+    """All micro-batch outputs of a log table (optionally only earlier ones).
+    ``columns`` declares them, so a log without any row reads as empty."""
+    if before == 0:
+        return spark.createDataFrame([], f"{columns}, batch_id bigint")
+    log = spark.read.schema(f"{columns}, batch_id bigint").parquet(path)
     if before is not None:
         log = log.where(F.col("batch_id") < before)
     return log

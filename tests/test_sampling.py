@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from salesdeck import jobs
 from salesdeck.operators.numbering import number_in_order
 from salesdeck.operators.shaping import with_share
-from salesdeck.operators.sketches import heavy_hitters
 from salesdeck.plans import metrics, sampling
 from salesdeck.sources.tables import read_table
 
@@ -59,14 +58,14 @@ def test_sampled_category_estimate_within_bounds(spark, sf01):
         assert abs(est[c] - exact[c]) <= 0.10 * exact[c]
 
 
-def test_heavy_hitters_error_bound_with_small_capacity(spark):
-    # made-up weights: ten heavy items and many light ones
-    rows = [(k % 10, 100.0) for k in range(1000)] + [(100 + k, 1.0) for k in range(3000)]
-    df = spark.createDataFrame(rows, "item bigint, w double").repartition(4)
-    got = {r.item: (r.est, r.err) for r in heavy_hitters(df, "item", "w", capacity=50).collect()}
-    for k in range(10):
-        est, err = got[k]
-        assert est - err <= 10000.0 <= est + 3000.0
+def test_top_products_of_a_large_catalogue(spark):
+    # made-up sales of 12,000 products; the last ten sell most
+    fact = spark.range(36_000).selectExpr(
+        "id as sales_id", "id % 12000 as product_id", "1 as quantity",
+        "cast(if(id % 12000 >= 11990, 1000 + id % 12000, 1) as decimal(12,2)) as net_amount")
+    products = spark.range(12_000).selectExpr("id as product_id", "concat('product ', id) as product_name")
+    got = {r.product_name: r.est_net_sales for r in sampling.approx_top_products(fact, products).collect()}
+    assert got == {f"product {i}": 3.0 * (1000 + i) for i in range(11_990, 12_000)}
 
 
 def test_number_in_order_is_dense_and_ordered(spark):

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesdeck import jobs
 from salesdeck.plans import accounts, loading, metrics
@@ -136,9 +137,9 @@ def test_load_stream_writes_each_sale_once(spark, sf001, split_sales):
     forget_last_commit(ckpt)
     _run(sales_streams.load_sales_stream(stream_table(spark, dest, "fact_sales", 1), star, LOAD_TS,
                                          fact, quarantine, ckpt))
-    loaded = read_log(spark, fact).select(*loading.FACT_COLUMNS)
+    loaded = read_log(spark, fact, sales_streams.LOADED_COLUMNS).select(*loading.FACT_COLUMNS)
     assert _sorted(loaded) == _sorted(loading.load_warehouse(star, LOAD_TS))
-    q = read_log(spark, quarantine).select("sales_id", "reasons")
+    q = read_log(spark, quarantine, sales_streams.QUARANTINE_COLUMNS).select("sales_id", "reasons")
     assert _sorted(q) == _sorted(loading.quarantine_bad_sales(star, LOAD_TS))
 
 
@@ -154,11 +155,57 @@ def test_last_login_stream_equals_batch(spark, sf001):
     forget_last_commit(f"{out}/c")
     _run(account_streams.last_login_stream(stream_table(spark, dest, "logins", 1), users,
                                            f"{out}/u", f"{out}/c"))
-    got = account_streams.accounts_after_logins(users, read_log(spark, f"{out}/u"))
+    got = account_streams.accounts_after_logins(users, read_log(spark, f"{out}/u", account_streams.LOGIN_COLUMNS))
     want = accounts.apply_logins(users, read_table(spark, sf001, "logins"))
     assert _sorted(got) == _sorted(want)
 
 
+def registered_in_stored_order(spark, folder, users):
+    """The users a sign-up table adds when posts count in stored row order."""
+    rows, seen = [], set()
+    for place, row in enumerate(pq.read_table(f"{folder}/signups.parquet").to_pylist()):
+        if row["signup_id"] not in seen:
+            seen.add(row["signup_id"])
+            rows.append((row["signup_id"], row["submitted_at"], row["email"], row["display_name"], place))
+    posts = spark.createDataFrame(
+        rows, "signup_id bigint, submitted_at timestamp_ntz, email string, display_name string, arrival bigint")
+    won = accounts.classify_signups(posts, users, account_streams.ARRIVAL).where("outcome = 'accepted'")
+    return accounts.new_users(won, users, account_streams.ARRIVAL)
+
+
+def test_signup_job_follows_stored_order(spark, odd):
+    users = read_table(spark, odd, "users")
+    assert _sorted(jobs.stream_signups(spark, odd)) == _sorted(registered_in_stored_order(spark, odd, users))
+
+
+def test_streams_go_on_after_a_batch_without_results(spark, sf001):
+    """The first file holds made-up rows that are all rejected or unmatched."""
+    dest, out = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-out-")
+    changes = {"signups": ("signup_id", {"email": "no address"}), "logins": ("login_id", {"email": "nobody@nowhere.example"}),
+               "fact_sales": ("sales_id", {"store_id": -1})}
+    for name, (key, values) in changes.items():
+        table = read_table(spark, sf001, name)
+        bad = table.limit(20).withColumn(key, -table[key] - 1)
+        for column, value in values.items():
+            bad = bad.withColumn(column, F.lit(value).cast(table.schema[column].dataType))
+        for part, rows in enumerate((bad, table)):
+            path = f"{dest}/{name}.parquet/part-{part}.parquet"
+            Path(path).parent.mkdir(exist_ok=True)
+            pq.write_table(rows.toArrow(), path)
+            os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))
+    users, star = read_table(spark, sf001, "users"), read_star(spark, sf001)
+    _run(account_streams.signups_stream(stream_table(spark, dest, "signups", 1), users, f"{out}/a", f"{out}/r", f"{out}/c"))
+    added = read_log(spark, f"{out}/a", account_streams.ADDED_COLUMNS).select(*accounts.USER_COLUMNS)
+    assert _sorted(added) == _sorted(registered_in_stored_order(spark, sf001, users))
+    _run(account_streams.last_login_stream(stream_table(spark, dest, "logins", 1), users, f"{out}/u", f"{out}/c2"))
+    moved = read_log(spark, f"{out}/u", account_streams.LOGIN_COLUMNS)
+    assert _sorted(account_streams.accounts_after_logins(users, moved)) == _sorted(
+        accounts.apply_logins(users, read_table(spark, sf001, "logins")))
+    _run(sales_streams.load_sales_stream(stream_table(spark, dest, "fact_sales", 1), star, LOAD_TS, f"{out}/f", f"{out}/q", f"{out}/c3"))
+    loaded = read_log(spark, f"{out}/f", sales_streams.LOADED_COLUMNS)
+    assert loaded.count() == loading.load_warehouse(star, LOAD_TS).count()
+
+
 def test_signup_stream_first_post_wins_across_batches(spark, sf001):
     dest = tempfile.mkdtemp(prefix="stream-")
     files = split_table(sf001, "signups", 3, dest)
@@ -174,12 +221,8 @@ def test_signup_stream_first_post_wins_across_batches(spark, sf001):
     _staged(dest, files, 3)
     forget_last_commit(f"{out}/c")
     _run(start())
-    added = _sorted(read_log(spark, f"{out}/added").select(*accounts.USER_COLUMNS))
-    signups = read_table(spark, sf001, "signups")
-    want = _sorted(accounts.new_users(
-        accounts.first_signup_wins_in(signups, users, account_streams.ARRIVAL), users,
-        account_streams.ARRIVAL))
-    assert added == want
+    added = _sorted(read_log(spark, f"{out}/added", account_streams.ADDED_COLUMNS).select(*accounts.USER_COLUMNS))
+    assert added == _sorted(registered_in_stored_order(spark, sf001, users))
     ids = [r[0] for r in added]
     base = users.agg({"id": "max"}).first()[0]
     assert sorted(ids) == list(range(base + 1, base + 1 + len(ids)))
