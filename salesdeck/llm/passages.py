@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from salesdeck.llm.common import read_table
 
-_SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+|[^.!?\n]+")
+# A sentence ends at a mark or line end, and before a capitalised word: a passage may
+# follow text that lacks its full stop.
+_BREAK = re.compile(r"[.!?\n]+|(?<=\s)(?=[A-ZÀ-ÖØ-Þ][a-zà-öø-ÿ])")
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -33,11 +35,13 @@ def sentence_runs(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndar
     sentence on, and up to each sentence, the shortest with ``min_words``."""
     import xxhash
 
+    text = text or ""
     spans, words, hashes = [], [0], []
-    for found in _SENTENCE.finditer(text or ""):
-        own = found[0].lower().split()
+    cuts = [0, *(m.end() for m in _BREAK.finditer(text)), len(text)]
+    for start, end in zip(cuts, cuts[1:]):
+        own = text[start:end].lower().split()
         if own:
-            spans.append(found.span())
+            spans.append((start, end))
             words.append(words[-1] + len(own))
             hashes.append(xxhash.xxh64_intdigest(" ".join(own)))
     below = np.array(words)

@@ -117,6 +117,13 @@ def test_passages_repeat_across_documents(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_a_passage_may_follow_text_without_a_full_stop(spark):
+    passage = "A passage that opens with quite a long first sentence of some twenty words, " + "one clause after another " * 8 + "and ends. " + "It goes on for a while. " * 3
+    rows = [(1, "Some text that breaks off, " + passage), (2, "Another | unfinished | table " + passage + "Own words.")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [(r["doc_id"], rows[1][1][r["start"]:r["end"]].strip()) for r in found] == [(2, passage.strip())]
+
+
 def check_shards(rows, shards, slack):
     sizes, slots = {}, {}
     for r in rows:
