@@ -19,7 +19,7 @@ from salesdeck.llm.common import read_table
 
 # A sentence ends at a mark or line end, and before a capitalised word: a passage may
 # follow text that lacks its full stop.
-_BREAK = re.compile(r"[.!?\n]+|(?<=\s)(?=[A-ZÀ-ÖØ-Þ][a-zà-öø-ÿ])")
+_BREAK = re.compile(r"[.!?\n]+|(?<=\s)(?=[A-ZÀ-ÖØ-Þ][a-zà-öø-ÿ\s])")
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
