@@ -4,7 +4,8 @@
 tables (loads, account batches, streams, exports) write into a fresh folder
 under the session's shared folder (``spark.checkpoint.dir``) and return the
 written table read back, so the result is what a reader of the warehouse
-sees.
+sees.  Jobs with an ``output`` argument replace the table in that folder
+instead (``sources.sinks.read_table_at`` reads it).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from salesdeck.plans import accounts, coverage, dashboard, loading, metrics, qua
 from salesdeck.sources.sinks import (
     new_output_folder,
     replace_partitions,
+    replace_table,
     staged,
     write_outputs,
     write_table,
@@ -277,17 +279,16 @@ def money_labels(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.money_labels(daily_sales(spark, folder))
 
 
-def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The seven metrics as one tidy table, written as the dashboard table.
 
     The per-key partial sums are written once to the shared folder, so the
     fact is scanned, de-duplicated and aggregated once for all seven metrics
     and a lost executor does not send the job back to the fact."""
     star = _star(spark, folder)
-    out = new_output_folder(spark, "dashboard")
+    out = output or new_output_folder(spark, "dashboard")
     with staged(dashboard.partial_sums_table(star.fact_sales), "dashboard-partials") as partials:
-        write_table(dashboard.refresh_dashboard(star, partials), out)
-    return spark.read.parquet(out)
+        return replace_table(dashboard.refresh_dashboard(star, partials), out)
 
 
 def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,15 +446,13 @@ def load_stores(spark: SparkSession, folder: str) -> DataFrame:
     return _load_dimension(spark, checked, "store_id", "dim_store")
 
 
-def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def build_calendar(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The calendar from the first to the last sale date, written as the
     calendar table."""
     start, end = loading.sale_date_span(read_table(spark, folder, "fact_sales"))
-    out = new_output_folder(spark, "dim_date")
     calendar = loading.build_calendar(spark, start, end) if start else \
         loading.build_calendar(spark, dt.date(1970, 1, 2), dt.date(1970, 1, 1))
-    write_table(calendar, out)
-    return spark.read.parquet(out)
+    return replace_table(calendar, output or new_output_folder(spark, "dim_date"))
 
 
 def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -574,15 +573,16 @@ def apply_logins(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/users")
 
 
-def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Accounts after one sign-up batch and one login batch, as a new table."""
     users, signups, logins = _accounts(spark, folder, "users", "signups", "logins")
-    out = new_output_folder(spark, "upsert_users")
-    write_table(accounts.upsert_users(users, signups, logins), f"{out}/users")
-    return spark.read.parquet(f"{out}/users")
+    return replace_table(accounts.upsert_users(users, signups, logins),
+                         output or new_output_folder(spark, "users"))
 
 
 # ------------------------------------------------------------------ streams
+# With ``output``, a job keeps its tables and its progress in that folder: the
+# next run goes on where the last one stopped.
 
 def _stream_to_end(query) -> None:
     query.awaitTermination()
@@ -590,33 +590,33 @@ def _stream_to_end(query) -> None:
         raise query.exception()
 
 
-def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the daily sales stream over the fact table until it has caught up."""
-    out = new_output_folder(spark, "stream_daily_sales")
+    out = output or new_output_folder(spark, "stream_daily_sales")
     sales = stream_table(spark, folder, "fact_sales")
     _stream_to_end(sales_streams.daily_sales_stream(sales, f"{out}/result", f"{out}/_checkpoint"))
     return read_latest(spark, f"{out}/result")
 
 
-def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the hourly sales stream over the fact table until it has caught up."""
-    out = new_output_folder(spark, "stream_hourly_sales")
+    out = output or new_output_folder(spark, "stream_hourly_sales")
     sales = stream_table(spark, folder, "fact_sales")
     _stream_to_end(sales_streams.hourly_sales_stream(sales, f"{out}/result", f"{out}/_checkpoint"))
     return read_latest(spark, f"{out}/result")
 
 
-def stream_payment_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_payment_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the payment sales stream over the fact table until it has caught up."""
-    out = new_output_folder(spark, "stream_payment_sales")
+    out = output or new_output_folder(spark, "stream_payment_sales")
     sales = stream_table(spark, folder, "fact_sales")
     _stream_to_end(sales_streams.payment_sales_stream(sales, f"{out}/result", f"{out}/_checkpoint"))
     return read_latest(spark, f"{out}/result")
 
 
-def stream_new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_vs_returning(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the new-versus-returning stream until it has caught up."""
-    out = new_output_folder(spark, "stream_new_vs_returning")
+    out = output or new_output_folder(spark, "stream_new_vs_returning")
     sales = stream_table(spark, folder, "fact_sales")
     s = _star(spark, folder)
     _stream_to_end(sales_streams.new_vs_returning_stream(
@@ -624,9 +624,9 @@ def stream_new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, f"{out}/result")
 
 
-def stream_load_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_load_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the fact table from the sales stream; returns the loaded fact."""
-    out = new_output_folder(spark, "stream_load_sales")
+    out = output or new_output_folder(spark, "stream_load_sales")
     sales = stream_table(spark, folder, "fact_sales")
     s = _star(spark, folder)
     _stream_to_end(sales_streams.load_sales_stream(
@@ -635,9 +635,9 @@ def stream_load_sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, f"{out}/fact_sales", sales_streams.LOADED_COLUMNS).select(*loading.FACT_COLUMNS)
 
 
-def stream_last_login(spark: SparkSession, folder: str) -> DataFrame:
+def stream_last_login(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply the login stream to the accounts table; returns the accounts."""
-    out = new_output_folder(spark, "stream_last_login")
+    out = output or new_output_folder(spark, "stream_last_login")
     users = read_table(spark, folder, "users")
     logins = stream_table(spark, folder, "logins")
     _stream_to_end(account_streams.last_login_stream(
@@ -646,9 +646,9 @@ def stream_last_login(spark: SparkSession, folder: str) -> DataFrame:
         users, read_log(spark, f"{out}/last_login_updates", account_streams.LOGIN_COLUMNS))
 
 
-def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
+def stream_signups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Register the sign-up stream; returns the registered users."""
-    out = new_output_folder(spark, "stream_signups")
+    out = output or new_output_folder(spark, "stream_signups")
     users = read_table(spark, folder, "users")
     posts = stream_table(spark, folder, "signups")
     _stream_to_end(account_streams.signups_stream(

@@ -53,6 +53,33 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the finished versions under ``path``, ascending."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop.Path(path)):
+        return []
+    names = [x.getPath().getName() for x in files.listStatus(hadoop.Path(path))]
+    return sorted(int(n[1:]) for n in names
+                  if n[:1] == "v" and n[1:].isdigit() and files.exists(hadoop.Path(f"{path}/{n}/_SUCCESS")))
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and read it back.
+
+    The rows are written as a new version beside the current one, so ``df`` may
+    read the table it replaces, and ``read_table_at`` never sees half a table.
+    Older versions stay until their owner removes them."""
+    version = max(_versions(df.sparkSession, path), default=0) + 1
+    df.write.mode("overwrite").parquet(f"{path}/v{version}")  # over what a stopped run left of it
+    return read_table_at(df.sparkSession, path)
+
+
+def read_table_at(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that ``replace_table`` writes."""
+    return spark.read.parquet(f"{path}/v{_versions(spark, path)[-1]}")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` into ``path`` replacing only the partitions it contains.
 
