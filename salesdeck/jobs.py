@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from salesdeck.plans import accounts, coverage, dashboard, loading, metrics, quality, sampling
+from salesdeck.plans import accounts, coverage, dashboard, forecast, loading, metrics, quality, sampling
 from salesdeck.sources.sinks import (
     new_output_folder,
     replace_partitions,
@@ -321,6 +321,17 @@ def compare_sales_periods(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.compare_sales_periods(s.fact_sales, s.dim_product, s.dim_store)
 
 
+def forecast_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net sales per store for the four weeks from 4 December 2026, written
+    as the forecast table.  Beside it, ``errors`` compares the method with the
+    plain weekday mean over the four weeks before."""
+    s, first_day = _star(spark, folder), dt.date(2026, 12, 4)
+    out = new_output_folder(spark, "forecast")
+    write_table(forecast.forecast_errors(s.fact_sales, s.dim_store, first_day - dt.timedelta(28)), f"{out}/errors")
+    write_table(forecast.forecasts(s.fact_sales, s.dim_store, first_day).drop("plain_net_sales"), f"{out}/store_sales")
+    return spark.read.parquet(f"{out}/store_sales")
+
+
 # ------------------------------------------------------------------ loading
 
 def default_load_ts(fact: DataFrame) -> dt.datetime:
