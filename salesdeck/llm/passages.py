@@ -70,7 +70,7 @@ def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Reco
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_words: int = 40) -> DataFrame:
+                      min_words: int = 30) -> DataFrame:
     """One row per stretch of text to remove: ``id_col``, start, end.
 
     Runs of sentences repeat when they have the same words but for case and
@@ -93,7 +93,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                              min_words: int = 40) -> DataFrame:
+                              min_words: int = 30) -> DataFrame:
     """``docs`` with all its columns, repeated passages cut from the texts.  Ids
     must be unique; rows without one keep their text."""
     cuts = repeated_passages(docs, id_col, text_col, min_words).groupBy(F.col(id_col).alias("_cut_id")).agg(
