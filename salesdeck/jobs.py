@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesdeck.plans import accounts, coverage, dashboard, forecast, loading, metrics, quality, sampling
+from salesdeck.sources.months import month_folders, read_months, write_month, write_months
 from salesdeck.sources.sinks import (
     new_output_folder,
     replace_partitions,
     replace_table,
     staged,
-    write_outputs,
     write_table,
 )
 from salesdeck.sources.tables import FACT_SALES, Star, read_star, read_table
@@ -340,41 +340,60 @@ def default_load_ts(fact: DataFrame) -> dt.datetime:
     return fact.agg(F.max("created_at")).first()[0] or dt.datetime(1970, 1, 1)
 
 
-def _write_sales_load(star: Star, load_ts, fact_path: str, quarantine_path: str) -> None:
-    checked = loading.check_sales(star, load_ts)
-    write_outputs(checked, [
-        (F.size("reasons") == 0, loading.FACT_COLUMNS, fact_path, ["date_key"]),
-        (F.size("reasons") > 0, ["sales_id", "reasons"], quarantine_path),
-    ])
+def _write_sales_load(star: Star, load_ts, out: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the fact table and its quarantine in ``out``; returns both as written."""
+    with staged(loading.check_sales(star, load_ts), "checked-sales") as checked:
+        write_months(loading.accepted_sales(checked), f"{out}/fact_sales")
+        quarantine = replace_table(loading.quarantined_sales(checked).select("sales_id", "reasons"),
+                                   f"{out}/fact_sales_quarantine")
+    return read_months(star.fact_sales.sparkSession, f"{out}/fact_sales", FACT_SALES), quarantine
 
 
-def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the raw sales, write the fact table and its quarantine."""
+def load_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validate the raw sales, write the fact table by month, and its quarantine."""
     star = _star(spark, folder)
-    out = new_output_folder(spark, "warehouse")
-    _write_sales_load(star, default_load_ts(star.fact_sales), f"{out}/fact_sales",
-                      f"{out}/fact_sales_quarantine")
-    return spark.read.parquet(f"{out}/fact_sales")
+    return _write_sales_load(star, default_load_ts(star.fact_sales), output or new_output_folder(spark, "warehouse"))[0]
 
 
-def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The quarantine side of the fact load, written beside the fact table."""
     star = _star(spark, folder)
-    out = new_output_folder(spark, "warehouse")
-    _write_sales_load(star, default_load_ts(star.fact_sales), f"{out}/fact_sales",
-                      f"{out}/fact_sales_quarantine")
-    return spark.read.parquet(f"{out}/fact_sales_quarantine")
+    return _write_sales_load(star, default_load_ts(star.fact_sales), output or new_output_folder(spark, "warehouse"))[1]
+
+
+def reload_month(star: Star, month: dt.date, load_ts: dt.datetime, out: str) -> None:
+    """Replace one month of the fact table in ``out`` with all sales of that month
+    that the load accepts now; its rejected sales go to the month's own quarantine."""
+    first = month.replace(day=1)
+    after = (first + dt.timedelta(32)).replace(day=1)
+    rows = star.fact_sales.where((F.col("date_key") >= F.lit(first)) & (F.col("date_key") < F.lit(after)))
+    with staged(loading.check_sales(replace(star, fact_sales=rows), load_ts), "checked-sales") as checked:
+        replace_table(loading.quarantined_sales(checked).select("sales_id", "reasons"),
+                      f"{out}/fact_sales_quarantine_{first:%Y_%m}")
+        write_month(loading.accepted_sales(checked), f"{out}/fact_sales", first)
+
+
+def reload_sales_month(spark: SparkSession, folder: str, output: str | None = None, *,
+                       month: dt.date = dt.date(2026, 12, 1),
+                       load_ts: dt.datetime = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Bring late and missed sales of one month into the fact table.
+
+    Without a table in ``output`` yet, the sales created before ``load_ts`` are
+    loaded first.  Returns the whole fact table."""
+    star = _star(spark, folder)
+    out = output or new_output_folder(spark, "warehouse")
+    if not month_folders(spark, f"{out}/fact_sales"):
+        _write_sales_load(replace(star, fact_sales=loading.split_by_cutoff(star.fact_sales, load_ts)[0]), load_ts, out)
+    reload_month(star, month, load_ts, out)
+    return read_months(spark, f"{out}/fact_sales", FACT_SALES)
 
 
 def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the extract, then account for its rows per store and month:
     received, copies, accepted and rejected, as written."""
     star = _star(spark, folder)
-    out = new_output_folder(spark, "reconcile")
-    _write_sales_load(star, default_load_ts(star.fact_sales), f"{out}/fact_sales", f"{out}/fact_sales_quarantine")
-    return loading.reconcile(star.fact_sales, spark.read.schema(FACT_SALES).parquet(f"{out}/fact_sales"),
-                             spark.read.schema("sales_id bigint, reasons array<string>")
-                             .parquet(f"{out}/fact_sales_quarantine"))
+    return loading.reconcile(star.fact_sales, *_write_sales_load(
+        star, default_load_ts(star.fact_sales), new_output_folder(spark, "reconcile")))
 
 
 def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -> None:
@@ -429,32 +448,29 @@ def append_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
     return read_loaded_fact(spark, table).select(*loading.FACT_COLUMNS)
 
 
-def _load_dimension(spark, checked: DataFrame, key: str, name: str) -> DataFrame:
-    out = new_output_folder(spark, name)
-    columns = [c for c in checked.columns if c != "reasons"]
-    write_outputs(checked, [
-        (F.size("reasons") == 0, columns, f"{out}/{name}"),
-        (F.size("reasons") > 0, [key, "reasons"], f"{out}/{name}_quarantine"),
-    ])
-    return spark.read.parquet(f"{out}/{name}")
+def _write_dimension(checked: DataFrame, key: str, out: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Replace a dimension and its quarantine in ``out``; returns both as written."""
+    with staged(checked, name) as rows:
+        return (replace_table(loading.accepted(rows), f"{out}/{name}"),
+                replace_table(loading.rejected(rows, key), f"{out}/{name}_quarantine"))
 
 
-def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+def load_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the customer dimension: copies removed, bad rows quarantined."""
     checked = loading.check_customers(read_table(spark, folder, "dim_customer"))
-    return _load_dimension(spark, checked, "customer_id", "dim_customer")
+    return _write_dimension(checked, "customer_id", output or new_output_folder(spark, "dim_customer"), "dim_customer")[0]
 
 
-def load_products(spark: SparkSession, folder: str) -> DataFrame:
+def load_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the product dimension, quarantining rows that break its rules."""
     checked = loading.check_products(read_table(spark, folder, "dim_product"))
-    return _load_dimension(spark, checked, "product_id", "dim_product")
+    return _write_dimension(checked, "product_id", output or new_output_folder(spark, "dim_product"), "dim_product")[0]
 
 
-def load_stores(spark: SparkSession, folder: str) -> DataFrame:
+def load_stores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the store dimension, quarantining rows that break its rules."""
     checked = loading.check_stores(read_table(spark, folder, "dim_store"))
-    return _load_dimension(spark, checked, "store_id", "dim_store")
+    return _write_dimension(checked, "store_id", output or new_output_folder(spark, "dim_store"), "dim_store")[0]
 
 
 def build_calendar(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -466,38 +482,25 @@ def build_calendar(spark: SparkSession, folder: str, output: str | None = None)
     return replace_table(calendar, output or new_output_folder(spark, "dim_date"))
 
 
-def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every warehouse table from the raw extracts into a new folder:
-    the calendar over the raw calendar's span, the three checked dimensions,
-    and the fact checked against the rebuilt dimensions.  Returns the rows
-    written per table."""
+def rebuild_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Replace every warehouse table from the raw extracts: the calendar over the
+    raw calendar's span, the three checked dimensions, and the fact checked
+    against the rebuilt dimensions.  Returns the rows written per table."""
     raw = _star(spark, folder)
-    out = new_output_folder(spark, "rebuild")
-    span = raw.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
-    write_table(loading.build_calendar(spark, span[0], span[1]) if span[0] else
-                  loading.build_calendar(spark, dt.date(1970, 1, 2), dt.date(1970, 1, 1)),
-                  f"{out}/dim_date")
+    out = output or new_output_folder(spark, "rebuild")
+    first, last = raw.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
+    built = {"dim_date": replace_table(
+        loading.build_calendar(spark, first or dt.date(1970, 1, 2), last or dt.date(1970, 1, 1)), f"{out}/dim_date")}
     for name, key, checked in [
         ("dim_product", "product_id", loading.check_products(raw.dim_product)),
         ("dim_store", "store_id", loading.check_stores(raw.dim_store)),
         ("dim_customer", "customer_id", loading.check_customers(raw.dim_customer)),
     ]:
-        columns = [c for c in checked.columns if c != "reasons"]
-        write_outputs(checked, [
-            (F.size("reasons") == 0, columns, f"{out}/{name}"),
-            (F.size("reasons") > 0, [key, "reasons"], f"{out}/{name}_quarantine"),
-        ])
-    built = Star(raw.fact_sales, *(spark.read.parquet(f"{out}/{n}") for n in
-                                   ("dim_date", "dim_product", "dim_store", "dim_customer")))
-    _write_sales_load(built, default_load_ts(raw.fact_sales), f"{out}/fact_sales",
-                      f"{out}/fact_sales_quarantine")
-    names = ["dim_date", "dim_product", "dim_store", "dim_customer", "fact_sales",
-             "dim_product_quarantine", "dim_store_quarantine", "dim_customer_quarantine",
-             "fact_sales_quarantine"]
-    counts = [spark.read.parquet(f"{out}/{n}").agg(F.lit(n).alias("table_name"),
-                                                   F.count(F.lit(1)).alias("rows"))
-              for n in names]
-    return reduce(DataFrame.unionByName, counts)
+        built[name], built[f"{name}_quarantine"] = _write_dimension(checked, key, out, name)
+    star = replace(raw, **{name: table for name, table in built.items() if not name.endswith("_quarantine")})
+    built["fact_sales"], built["fact_sales_quarantine"] = _write_sales_load(star, default_load_ts(raw.fact_sales), out)
+    return reduce(DataFrame.unionByName, [table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+                                          for name, table in built.items()])
 
 
 # ------------------------------------------------------------------ accounts

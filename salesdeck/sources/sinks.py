@@ -53,15 +53,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the finished versions under ``path``, ascending."""
+def finished_folders(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The folders in ``path``, and whether a finished write left each of them."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(hadoop.Path(path)):
-        return []
-    names = [x.getPath().getName() for x in files.listStatus(hadoop.Path(path))]
-    return sorted(int(n[1:]) for n in names
-                  if n[:1] == "v" and n[1:].isdigit() and files.exists(hadoop.Path(f"{path}/{n}/_SUCCESS")))
+        return {}
+    names = [x.getPath().getName() for x in files.listStatus(hadoop.Path(path)) if x.isDirectory()]
+    return {name: files.exists(hadoop.Path(f"{path}/{name}/_SUCCESS")) for name in names}
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Number of each version under ``path``, and whether it is finished."""
+    return {int(name[1:]): finished for name, finished in finished_folders(spark, path).items()
+            if name[:1] == "v" and name[1:].isdigit()}
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -70,14 +75,13 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     The rows are written as a new version beside the current one, so ``df`` may
     read the table it replaces, and ``read_table_at`` never sees half a table.
     Older versions stay until their owner removes them."""
-    version = max(_versions(df.sparkSession, path), default=0) + 1
-    df.write.mode("overwrite").parquet(f"{path}/v{version}")  # over what a stopped run left of it
+    df.write.parquet(f"{path}/v{max(_versions(df.sparkSession, path), default=0) + 1}")
     return read_table_at(df.sparkSession, path)
 
 
 def read_table_at(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table that ``replace_table`` writes."""
-    return spark.read.parquet(f"{path}/v{_versions(spark, path)[-1]}")
+    return spark.read.parquet(f"{path}/v{max(n for n, done in _versions(spark, path).items() if done)}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -116,19 +120,3 @@ def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
         jvm = spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
-def write_outputs(df: DataFrame, outputs: list[tuple]) -> None:
-    """Write several filtered projections of one result.
-
-    ``outputs`` holds (condition, columns, path) or (condition, columns, path,
-    sort_by); ``sort_by`` orders rows within each file (no shuffle) so that
-    Parquet row-group statistics on those columns let filters skip data.  The
-    result is staged in the shared folder for the duration of the writes, so
-    it is computed once and no executor's disk is needed for it."""
-    with staged(df, "outputs") as kept:
-        for condition, columns, path, *sort_by in outputs:
-            out = kept.where(condition).select(*columns)
-            if sort_by and sort_by[0]:
-                out = out.sortWithinPartitions(*sort_by[0])
-            out.write.mode("errorifexists").parquet(path)
