@@ -638,6 +638,15 @@ def stream_new_vs_returning(spark: SparkSession, folder: str, output: str | None
     return read_latest(spark, f"{out}/result")
 
 
+def stream_quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the constraint checks over the sales stream until it has caught up."""
+    out = output or new_output_folder(spark, "stream_quality_report")
+    _stream_to_end(sales_streams.quality_stream(
+        stream_table(spark, folder, "fact_sales"), _star(spark, folder), f"{out}/result", f"{out}/breaches",
+        f"{out}/_checkpoint"))
+    return read_latest(spark, f"{out}/result")
+
+
 def stream_load_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the fact table from the sales stream; returns the loaded fact."""
     out = output or new_output_folder(spark, "stream_load_sales")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesdeck.functions.text import collation_key
 from salesdeck.operators.dedupe import without_copies
-from salesdeck.sources.tables import GENDERS, NULLABLE_COLUMNS, PAYMENT_METHODS, TEXT_LIMITS
+from salesdeck.sources.tables import FACT_SALES, GENDERS, NULLABLE_COLUMNS, PAYMENT_METHODS, TEXT_LIMITS
 
 # Keyed tables, their declared unique keys, and foreign keys of the fact.
 UNIQUE_KEYS = [
@@ -230,6 +230,59 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+# ---------------------------------------------------------------- running counts
+# The checks of the sales fact per sale, for counts kept while sales arrive.
+
+#: Checks that count rows as stored; the others count each sale once.
+PER_ROW_CHECKS = ["not_null", "domain"]
+
+
+def _sale_checks() -> list[tuple[str, str, Column]]:
+    hour, net = F.col("hour_of_day"), F.col("net_amount")
+    return [*(("not_null", f.name, F.col(f.name).isNull()) for f in FACT_SALES.fields),
+            *(("domain", c, _out_of_domain(F.col(c), domain)) for t, c, domain in DOMAINS if t == "fact_sales"),
+            ("hour_range", "hour_of_day", (hour < 0) | (hour > 23)),
+            ("net_amount", "net_amount", net.isNull() | (net != _expected_net()))]
+
+
+def _broken(checks: list[tuple[str, str, Column]]) -> Column:
+    flagged = F.array(*[F.when(bad, F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name")))
+                        for check, column, bad in checks])
+    return F.filter(flagged, lambda x: x.isNotNull())
+
+
+def sales_by_breach(fact: DataFrame) -> DataFrame:
+    """Each sale with its foreign keys, the checks it breaks by itself, and how
+    many copies of it there are."""
+    return fact.groupBy("sales_id", *[fk for fk, _ in FOREIGN_KEYS], _broken(_sale_checks()).alias("broken")).agg(
+        F.count(F.lit(1)).alias("copies"))
+
+
+def with_reference_breaches(sales: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """The sales of ``sales_by_breach`` that break any check, those of repeated
+    and unknown keys included; ``keys`` holds the known values of each foreign key."""
+    checks = [("unique", "sales_id", F.col("copies") > 1)]
+    for fk, known in keys.items():
+        sales = sales.join(known.select(fk, F.lit(True).alias(f"_{fk}")), fk, "left")
+        checks.append(("foreign_key", fk, F.col(f"_{fk}").isNull()))
+    return sales.select("sales_id", "copies", F.concat("broken", _broken(checks)).alias("broken")).where(
+        F.size("broken") > 0)
+
+
+def breach_counts(breaches: DataFrame) -> DataFrame:
+    """Violations per check of the sales fact, zero included.  ``breaches`` may
+    hold a sale several times; the entry with the most copies counts."""
+    newest = breaches.groupBy("sales_id").agg(F.max(F.struct("copies", "broken")).alias("_sale"))
+    counts = newest.select("_sale.copies", F.inline("_sale.broken")).groupBy("check_name", "column_name").agg(
+        F.sum(F.when(F.col("check_name").isin(PER_ROW_CHECKS), F.col("copies")).otherwise(1)).alias("_n"))
+    names = [(check, column) for check, column, _ in _sale_checks()] + [("unique", "sales_id")]
+    every = breaches.sparkSession.createDataFrame(
+        names + [("foreign_key", fk) for fk, _ in FOREIGN_KEYS], "check_name string, column_name string")
+    return every.join(counts, ["check_name", "column_name"], "left").select(
+        "check_name", F.lit("fact_sales").alias("table_name"), "column_name",
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("violations"))
+
+
 # ---------------------------------------------------------------- equivalent SQL
 # The checks stated in ANSI SQL over the raw tables (used by the tests with
 # DuckDB).  The per-column statements are spelled out from the declared

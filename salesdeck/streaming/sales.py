@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesdeck.functions.money import MONEY_SUM
 from salesdeck.operators.collation import regroup_by_collation
-from salesdeck.plans import loading, metrics
+from salesdeck.plans import loading, metrics, quality
 from salesdeck.sources.sinks import materialize, staged
 from salesdeck.sources.tables import FACT_SALES, Star
-from salesdeck.streaming.source import start_stream, write_version
+from salesdeck.streaming.source import read_log, start_stream, write_version
 
 
 def _versioned(result_path: str, finish: Callable[[DataFrame], DataFrame] = lambda d: d):
@@ -78,6 +78,26 @@ def new_vs_returning_stream(sales: DataFrame, dim_customer: DataFrame, dim_date:
     return start_stream(agg, _versioned(result_path), checkpoint, "complete", available_now)
 
 
+BREACH_COLUMNS = "sales_id bigint, copies bigint, broken array<struct<check_name:string,column_name:string>>"
+
+
+def quality_stream(sales: DataFrame, dims: Star, result_path: str, log_path: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Violation counts of the sales fact against the fixed dimensions.
+
+    Copies of a sale are equal, so the state is how many came of each.  A
+    micro-batch logs the sales it touched that break a check, and the counts
+    are taken from that log: they read what is wrong, not all sales."""
+    keys = {fk: materialize(getattr(dims, dim).select(fk).distinct(), f"stream-{fk}-keys")
+            for fk, dim in quality.FOREIGN_KEYS}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_version(quality.with_reference_breaches(batch, keys), log_path, batch_id)
+        write_version(quality.breach_counts(read_log(batch.sparkSession, log_path, BREACH_COLUMNS)), result_path, batch_id)
+
+    return start_stream(quality.sales_by_breach(sales), handle, checkpoint, "update", available_now)
+
+
 #: Columns of the load's tables, for ``read_log``.
 LOADED_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_SALES.fields)
 QUARANTINE_COLUMNS = "sales_id bigint, reasons array<string>"

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesdeck import jobs
-from salesdeck.plans import accounts, loading, metrics
+from salesdeck.plans import accounts, loading, metrics, quality
 from salesdeck.sources.tables import read_star, read_table
 from salesdeck.streaming import accounts as account_streams
 from salesdeck.streaming import sales as sales_streams
@@ -228,6 +228,26 @@ def test_signup_stream_first_post_wins_across_batches(spark, sf001):
     assert sorted(ids) == list(range(base + 1, base + 1 + len(ids)))
 
 
+def test_quality_stream_equals_the_report(spark, sf001, odd):
+    for source in (sf001, odd):
+        dest, out = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-out-")
+        files, star = split_table(source, "fact_sales", 3, dest), read_star(spark, source)
+
+        def start():
+            return sales_streams.quality_stream(stream_table(spark, dest, "fact_sales", 1), star,
+                                                f"{out}/result", f"{out}/log", f"{out}/c")
+
+        _staged(dest, files, 2)
+        _run(start())
+        _staged(dest, files, 3)
+        forget_last_commit(f"{out}/c")
+        _run(start())
+        tables = {name: getattr(star, name) for name in ("dim_date", "dim_product", "dim_store", "dim_customer")}
+        tables |= {"fact_sales": read_table(spark, dest, "fact_sales"), "users": read_table(spark, source, "users")}
+        assert _sorted(read_latest(spark, f"{out}/result")) == _sorted(
+            quality.quality_report(tables).where("table_name = 'fact_sales'"))
+
+
 def test_stream_jobs_run_on_single_file_tables(spark, sf001):
     got = _sorted(jobs.stream_hourly_sales(spark, sf001))
     assert got == _sorted(metrics.hourly_sales(read_table(spark, sf001, "fact_sales")))
