@@ -19,16 +19,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream ``<folder>/<name>.parquet`` with its declared schema.
 
     A table written by Spark is a folder of files and is streamed as such;
     a table stored as one file is streamed from its folder with a file-name
     filter.  Files are taken in arrival order; ``max_files_per_trigger``
     bounds the size of a micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
     if _is_dir(spark, path):
         return reader.parquet(path)
