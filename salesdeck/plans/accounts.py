@@ -148,37 +148,44 @@ def display_labels(users: DataFrame) -> DataFrame:
     return users.select("id", display_label("display_name", "email").alias("label"))
 
 
-def resolve_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per login_id with the matching account id (null when none).
+def _with_account(df: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose ``email`` names an account, with its ``user_id``.
 
     Should two accounts share a collation key, the smaller id is used, so an
-    attempt never resolves to two accounts."""
-    attempts = logins.distinct().withColumn("email", form_trim(F.col("email")))
+    e-mail never names two accounts."""
     accounts = keyed_users(users).groupBy("_ck").agg(F.min("id").alias("user_id"))
-    return _with_key(attempts).join(accounts, "_ck", "left").select(
-        "login_id", "attempted_at", "succeeded", "user_id")
+    return _with_key(df).join(accounts, "_ck").drop("_ck")
+
+
+def resolve_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per login_id with the matching account id (null when none).
+    Accounts are looked up once for each distinct e-mail."""
+    attempts = logins.distinct().withColumn("email", form_trim(F.col("email")))
+    named = _with_account(attempts.select("email").distinct(), users)
+    return attempts.join(named, "email", "left").select("login_id", "attempted_at", "succeeded", "user_id")
 
 
-def latest_success(resolved: DataFrame) -> DataFrame:
-    """Latest successful attempt per matched account."""
-    return (resolved.where(F.col("succeeded") & F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(F.max("attempted_at").alias("_latest")))
+def latest_success(logins: DataFrame, users: DataFrame) -> DataFrame:
+    """Latest successful attempt per account.  Attempts are reduced to one per
+    e-mail before the accounts are looked up, however many an address has."""
+    latest = logins.where("succeeded").groupBy(form_trim(F.col("email")).alias("email")).agg(
+        F.max("attempted_at").alias("_latest"))
+    return _with_account(latest, users).groupBy("user_id").agg(F.max("_latest").alias("_latest"))
 
 
 def last_login_update(logins: DataFrame, users: DataFrame) -> DataFrame:
     """Accounts whose last_login moves forward, with old and new value."""
-    latest = latest_success(resolve_logins(logins, users))
+    latest = latest_success(logins, users)
     joined = users.join(latest, users["id"] == latest["user_id"])
     moved = joined.where(F.col("last_login").isNull() | (F.col("_latest") > F.col("last_login")))
     return moved.select("id", F.col("last_login").alias("last_login_before"),
                         F.col("_latest").alias("last_login_after"))
 
 
-def apply_logins(users: DataFrame, logins: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
+def apply_logins(users: DataFrame, logins: DataFrame) -> DataFrame:
     """The accounts table after a login batch: last_login is the latest of the
-    stored value and every matched successful attempt.  ``resolved`` may hold
-    ``resolve_logins(logins, users)`` when the caller already has it."""
-    latest = latest_success(resolved if resolved is not None else resolve_logins(logins, users))
+    stored value and every matched successful attempt."""
+    latest = latest_success(logins, users)
     joined = users.join(latest, users["id"] == latest["user_id"], "left")
     return joined.select(
         "id", "email", "display_name",

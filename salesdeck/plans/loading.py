@@ -7,13 +7,8 @@ domain's spellings ignoring case and accents (then stored in the domain
 spelling), and its gross and net amounts are present.  Everything else goes
 to a quarantine table with the list of broken rules.
 
-Dimension keys are checked without shuffling the fact for each lookup: a
-dimension proven small by a bounded count is broadcast as its key set;
-otherwise the distinct keys the fact uses are anti-joined with the dimension
-(both sides combined map-side), and the resulting set of unknown keys,
-usually tiny, is broadcast after its own bounded count and left-joined to the
-sales.  A hot key (one product alone holds a tenth of all sales) therefore
-never meets a shuffle join.
+Each dimension is reduced to its distinct keys before the sales are joined with
+it, so Spark chooses the join by the size of those keys.
 """
 
 from __future__ import annotations
