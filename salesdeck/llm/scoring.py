@@ -1,36 +1,36 @@
-"""Language-model scores from a log-frequency Bloom filter.
-
-The corpus is counted once: words and pairs of words meet by segments of their
-hash, each already summed per chunk of text.  A segment writes its counts into
-its own part of one Bloom filter.  A count is stored as its level on a
-logarithmic scale: the n-gram is entered once for each level up to its own, and
-read back by probing level after level until one is missing.  The filter has a
-bounded size and goes to every worker; the more n-grams share it, the more
-often a probe finds a level that was not entered.
+"""Language-model scores from log-frequency Bloom filters.
+
+Texts become chunks of numbered words.  The words and pairs of words of all
+chunks meet by segments of their hash, where they are counted over the texts to
+learn from.  Each segment enters its pairs in a Bloom filter of its own, as large
+as its number of pairs asks for, and answers every chunk from it; so filters
+grow with the corpus, and no task holds more than one of them.  A count is stored
+as its level on a logarithmic scale: the pair is entered once for each level up to
+its own, and read back by probing level after level until one is missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdeck.llm.common import read_table
 from salesdeck.sources.sinks import materialize
 
-FILTER_BYTES = 1 << 26  # at most, of the broadcast filter
-SEGMENT_BYTES = 1 << 18  # of the filter, for a segment of about 1000 documents
-HEAD_WORDS = 1 << 18  # most frequent words whose exact counts every worker holds
+SEGMENT_TOKENS = 1 << 20  # at most, that a segment answers for on average
+SEGMENT_BITS = 6  # at least, so that small inputs are spread too
 PROBES = 8  # bits per entry
+ENTRY_BITS = 12  # of a filter, at least, for each entry: one absent level in 250 is found
 CHUNK_CHARS = 4_000_000
 PAIR_MINIMUM = 2  # pairs of words seen less often are left to the single words
 DISCOUNT = 0.75
-CALIBRATION_DOCS = 2000
+LEVELS = 128  # more than any 64-bit count has
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -46,8 +46,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
             words.append(b" ")  # the end: no word has a space
         return pa.array(ids, pa.int64()), np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), np.array(starts)
 
+    ids, texts, size = [], [], 0
     for batch in batches:
-        ids, texts, size = [], [], 0
         for ident, text in zip(batch.column(0), batch.column(1)):
             ids.append(ident.as_py())
             texts.append(text.as_py())
@@ -55,8 +55,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
             if size > CHUNK_CHARS:
                 yield hashed(ids, texts)
                 ids, texts, size = [], [], 0
-        if ids:
-            yield hashed(ids, texts)
+    if ids:
+        yield hashed(ids, texts)
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -64,19 +64,15 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(29)
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before it; a text follows the end of another."""
-    before = np.concatenate([np.array([_end_hash()], np.uint64), tokens[:-1]])
-    return _mixed(_mixed(before) * np.uint64(3) + tokens)
+def _before(values: np.ndarray) -> np.ndarray:
+    """The value of the token before each; a text follows the end of another,
+    and the last token of a chunk is an end."""
+    return np.roll(values, 1)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return keys, counts.astype(np.int64)
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token with the one before it."""
+    return _mixed(_mixed(_before(tokens)) * np.uint64(3) + tokens)
 
 
 def _levels(counts: np.ndarray, minimum: int) -> np.ndarray:
@@ -109,7 +105,7 @@ class CountFilter:
         """The level of each key, 0 if it was not entered."""
         found, alive, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
         first = (keys >> np.uint64(64 - self.segment_bits) if self.segment_bits else keys * np.uint64(0)) * np.uint64(self.size)
-        while len(alive):
+        while len(alive) and level < LEVELS:
             bit, step = self._start(keys, level)
             for _ in range(PROBES):
                 cell = bit & np.uint64(8 * self.size - 1)
@@ -122,41 +118,102 @@ class CountFilter:
         return found
 
 
-def _counted(batches: Iterator[pa.RecordBatch], segment_bits: int) -> Iterator[pa.RecordBatch]:
-    """For each chunk of text and segment: its words, its pairs and their counts."""
-    edges = np.arange(1, 1 << segment_bits, dtype=np.uint64) << np.uint64(64 - segment_bits) if segment_bits else []
-    for _, tokens, _ in _chunks(batches):
-        columns = [pa.array(np.arange(1 << segment_bits, dtype=np.int32))]
-        for keys in (tokens, _pairs(tokens)):
-            keys, counts = np.unique(keys, return_counts=True)
-            cuts = np.searchsorted(keys, edges) if segment_bits else []
-            for values in (keys, counts.astype(np.uint32)):
-                columns.append(pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary()))
-        yield pa.RecordBatch.from_arrays(columns, ["_segment", "_words", "_word_n", "_pairs", "_pair_n"])
-
-
-def _segment_counts(table: pa.Table, segment_bits: int, size: int) -> pa.Table:
-    """The exact count of each word of a segment; the first row holds the
-    segment's filter and, by level, how many words there are and their counts."""
-    joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    words, word_n = _summed(joined("_words", np.uint64), joined("_word_n", np.uint32))
-    pairs, pair_n = _summed(joined("_pairs", np.uint64), joined("_pair_n", np.uint32))
-    part = CountFilter(segment_bits, size, np.zeros(8 * size, np.uint8))
-    levels = _levels(word_n, 1)
-    part.enter(words, levels)
-    pair_levels = _levels(pair_n, PAIR_MINIMUM)
-    part.enter(pairs[pair_levels > 0], pair_levels[pair_levels > 0])
-    sums = np.zeros((4, 128))
-    for row, (kept, n) in enumerate(((levels, word_n), (pair_levels, pair_n))):
-        sums[2 * row] = np.bincount(kept, minlength=128)
-        sums[2 * row + 1] = np.bincount(kept, n, minlength=128)
-    rest = [None] * len(words)
+def filled_filter(keys: np.ndarray, levels: np.ndarray) -> CountFilter:
+    """A filter with room for all ``keys`` at their ``levels``."""
+    size = 1 << max(3, (int(levels.sum()) * ENTRY_BITS // 8).bit_length())
+    filled = CountFilter(0, size, np.zeros(8 * size, np.uint8))
+    filled.enter(keys[levels > 0], levels[levels > 0])
+    return CountFilter(0, size, np.packbits(filled.cells, bitorder="little"))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones, and so on: the
+    upper bytes are mostly zero and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], learned: bool) -> Iterator[pa.RecordBatch]:
+    """A row per chunk of texts: its distinct words, and each token's number in them."""
+    chunk = TaskContext.get().partitionId() << 32
+    for ids, tokens, starts in _chunks(batches):
+        words, places = np.unique(tokens, return_inverse=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([2 * chunk + learned]), pa.array([learned]), pa.array([len(tokens)]),
+             pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([starts.astype(np.int64).tobytes()]),
+             pa.array([words.tobytes()]), pa.array([_packed(places.astype(np.uint32))])],
+            ["_chunk", "_learned", "_tokens", "_ids", "_starts", "_words", "_places"])
+        chunk += 1
+
+
+def _asked(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk and segment: its words, its pairs and their counts, which
+    are 0 in texts that are not learned from.  Of a pair's hash, the 32 bits
+    after the segment's are kept."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    for batch in batches:
+        for row in batch.to_pylist():
+            words, places = np.frombuffer(row["_words"], np.uint64), _unpacked(row["_places"], np.uint32)
+            pairs, pair_n = np.unique(_pairs(words[places]), return_counts=True)
+            columns = [pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array([row["_chunk"]] * (1 << bits))]
+            for keys, counts, kept in ((words, np.bincount(places), words),
+                                       (pairs, pair_n, (pairs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))):
+                cuts = np.searchsorted(keys, edges)
+                columns.append(pa.array([part.tobytes() for part in np.split(kept, cuts)], pa.binary()))
+                columns.append(pa.array([_packed(part) for part in np.split((counts * row["_learned"]).astype(np.uint32), cuts)], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["_segment", "_of", "_words", "_word_n", "_pairs", "_pair_n"])
+
+
+def _answers(table: pa.Table) -> pa.Table:
+    """For each chunk, the exact counts of its words of a segment and the levels
+    of its pairs.  One more row has, by level, how many words and pairs there are
+    and their counts."""
+    def summed(name: str, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        parts = [np.frombuffer(x, kind) for x in table.column(f"_{name}s").to_pylist()]
+        counts = np.concatenate([_unpacked(x, np.uint32) for x in table.column(f"_{name}_n").to_pylist()])
+        keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+        return keys, np.bincount(place, counts, len(keys)).astype(np.int64), place, np.cumsum([len(x) for x in parts])[:-1]
+
+    _, word_n, word_at, word_cuts = summed("word", np.uint64)
+    pairs, pair_n, pair_at, pair_cuts = summed("pair", np.uint32)
+    pairs, pair_levels = pairs.astype(np.uint64), _levels(pair_n, PAIR_MINIMUM)
+    found = filled_filter(pairs, pair_levels).level(pairs).astype(np.uint8)
+    sums = np.array([np.bincount(levels, weights, LEVELS) for levels, n in ((_levels(word_n, 1), word_n), (pair_levels, pair_n))
+                     for weights in (None, n)], np.float64)
+    segment = table.column("_segment")[0].as_py()
     return pa.table({
-        "_segment": pa.array([table.column("_segment")[0].as_py()] * (len(words) + 1), pa.int32()),
-        "_bits": pa.array([np.packbits(part.cells, bitorder="little").tobytes(), *rest], pa.binary()),
-        "_sums": pa.array([sums.tobytes(), *rest], pa.binary()),
-        "_word": pa.concat_arrays([pa.array([None], pa.int64()), pa.array(words.view(np.int64))]),
-        "_n": pa.concat_arrays([pa.array([None], pa.int64()), pa.array(word_n)])})
+        "_of": pa.array([*table.column("_of").to_pylist(), -1 - segment], pa.int64()),
+        "_segment": pa.array([segment] * (len(table) + 1), pa.int32()),
+        "_word_n": pa.array([*map(_packed, np.split(word_n[word_at], word_cuts)), None], pa.binary()),
+        "_levels": pa.array([*(x.tobytes() for x in np.split(found[pair_at], pair_cuts)), sums.tobytes()], pa.binary())})
+
+
+_READ = ("_learned boolean, _ids array<bigint>, _starts binary, _known binary, _logs binary, "
+         "_word_levels binary, _pair_levels binary, _sums binary")
+
+
+def _read(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    """The levels of a chunk's tokens and pairs, and by text how many words are
+    known and the logarithms of their counts; or the sums of a segment."""
+    names = [field.split()[0] for field in _READ.split(", ")]
+    kinds = [pa.bool_(), pa.list_(pa.int64()), *[pa.binary()] * 6]
+    if not len(chunk):
+        values = [None] * 7 + [answers.column("_levels")[0].as_py()]
+    else:
+        row, answers = chunk.to_pylist()[0], answers.sort_by("_segment")
+        places, starts = _unpacked(row["_places"], np.uint32), np.frombuffer(row["_starts"], np.int64)
+        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.column("_word_n").to_pylist()])
+        found = np.frombuffer(b"".join(answers.column("_levels").to_pylist()), np.uint8)
+        _, pair_at = np.unique(_pairs(np.frombuffer(row["_words"], np.uint64)[places]), return_inverse=True)
+        values = [row["_learned"], row["_ids"], row["_starts"],
+                  np.add.reduceat((counts > 0).astype(np.int64)[places], starts).tobytes(),
+                  np.add.reduceat(np.log10(counts + 0.5)[places], starts).tobytes(),
+                  _levels(counts, 1).astype(np.uint8)[places].tobytes(), found[pair_at].tobytes(), None]
+    return pa.table({name: pa.array([value], kind) for name, value, kind in zip(names, values, kinds)})
 
 
 @dataclass
@@ -164,125 +221,78 @@ class LanguageModel:
     """Discounted pair counts, interpolated with discounted word counts; all
     words never seen share what the discounts leave."""
 
-    counts: CountFilter
     word_mean: np.ndarray  # mean count of the words of each level
     pair_mean: np.ndarray
     tokens: int
     kinds: int
-    head: np.ndarray  # hashes of the most frequent words, ascending
-    head_n: np.ndarray
-    pair_share: np.ndarray = field(default_factory=lambda: np.zeros(128))  # of the probability, by the first word's level
-
-    def pairs(self, tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(level of the word before, discounted count of the pair) of each
-        token, given the tokens' own levels."""
-        before = np.concatenate([self.counts.level(np.array([_end_hash()], np.uint64)), levels[:-1]])
-        distinct, place = np.unique(_pairs(tokens), return_inverse=True)
-        found = self.counts.level(distinct)
-        return before, np.where((found > 0)[place] & (before > 0), self.pair_mean[found][place] - DISCOUNT, 0.0)
-
-    def log10(self, tokens: np.ndarray, words: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Log-probability of each token; ``tokens`` is ``words[place]``."""
-        levels = self.counts.level(words)
-        single = np.where(levels > 0, self.word_mean[levels] - DISCOUNT, DISCOUNT * max(1, self.kinds)) / max(1, self.tokens)
-        before, pair = self.pairs(tokens, levels[place])
-        both = pair / np.maximum(1, self.word_mean)[before] + (1 - self.pair_share)[before] * single[place]
-        return np.log10(np.minimum(1.0, both))
-
-
-def _end_hash() -> int:
-    import xxhash
+    pair_share: np.ndarray  # of the probability, by the first word's level
 
-    return xxhash.xxh64_intdigest(b" ")
+    def log10(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Log-probability of each token, from its level and that of its pair."""
+        single = np.where(words > 0, self.word_mean[words] - DISCOUNT, DISCOUNT * max(1, self.kinds)) / max(1, self.tokens)
+        before = _before(words)
+        pair = np.where((pairs > 0) & (before > 0), self.pair_mean[pairs] - DISCOUNT, 0.0)
+        return np.log10(np.minimum(1.0, pair / np.maximum(1, self.word_mean)[before] + (1 - self.pair_share)[before] * single))
 
 
-def _pair_shares(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _pair_shares(batches: Iterator[pa.RecordBatch], pair_mean: np.ndarray) -> Iterator[pa.RecordBatch]:
     """By the first word's level: tokens, and those that a stored pair explains."""
-    for _, tokens, _ in _chunks(batches):
-        before, pair = model.value.pairs(tokens, model.value.counts.level(tokens))
-        explained = np.where(pair > 0, pair / (pair + DISCOUNT), 0.0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(128)), pa.array(np.bincount(before, minlength=128)),
-             pa.array(np.bincount(before, explained, minlength=128))], ["_level", "_n", "_explained"])
-
-
-def learn_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[LanguageModel, DataFrame]:
-    """A model of the texts of ``docs``, and the exact count of every word
-    (_word: its hash, _n)."""
-    texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).alias("_text"))
-    total = texts.count()
-    segment_bits = max(0, (total // 1000).bit_length())
-    size = min(SEGMENT_BYTES, max(8, FILTER_BYTES >> segment_bits))
-    counted = materialize(
-        texts.mapInArrow(lambda batches: _counted(batches, segment_bits),
-                         "_segment int, _words binary, _word_n binary, _pairs binary, _pair_n binary")
-        .groupBy("_segment").applyInArrow(
-            lambda table: _segment_counts(table, segment_bits, size),
-            "_segment int, _bits binary, _sums binary, _word bigint, _n bigint"), "word-counts")
-    words = counted.where("_word is not null").select("_word", "_n")
-    tokens, kinds = words.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.count("_n")).first()
-    cells, sums = np.zeros(size << segment_bits, np.uint8), np.zeros((4, 128))
-    for segment, bits, own in counted.where("_bits is not null").select("_segment", "_bits", "_sums").toLocalIterator():
-        cells[segment * size:(segment + 1) * size] = np.frombuffer(bits, np.uint8)
-        sums += np.frombuffer(own).reshape(4, 128)
-    nominal = np.outer([1, PAIR_MINIMUM], 2 ** np.arange(-0.5, 63.5, 0.5))  # for levels that no count has
-    means = np.divide(sums[1::2], sums[::2], out=nominal, where=sums[::2] > 0)
-    head = words.orderBy(F.desc("_n"), "_word").limit(HEAD_WORDS).toPandas()
-    hashes = head["_word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    model = LanguageModel(CountFilter(segment_bits, size, cells), means[0], means[1], tokens, kinds,
-                          hashes[order], head["_n"].to_numpy(np.int64)[order])
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    sample = texts.where(F.pmod(F.xxhash64("_id"), F.lit(total)) < CALIBRATION_DOCS) if total else texts
-    shares = sample.mapInArrow(lambda batches: _pair_shares(batches, sent), "_level bigint, _n bigint, _explained double")
-    for level, n, explained in shares.groupBy("_level").agg(F.sum("_n"), F.sum("_explained")).collect():  # 128 levels
-        model.pair_share[level] = min(explained / n, 0.99) if n else 0.0
-    sent.destroy()
-    return model, words
-
-
-def _scored(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Scores, and what the most frequent words give to the base score; the
-    hashes of all other words."""
-    lm, row = model.value, TaskContext.get().partitionId() << 33
-    for ids, tokens, starts in _chunks(batches):
-        words, place = np.unique(tokens, return_inverse=True)
-        at = np.minimum(np.searchsorted(lm.head, words), max(0, len(lm.head) - 1))
-        known = lm.head[at] == words if len(lm.head) else np.zeros(len(words), bool)
-        logs = np.where(known, np.log10((lm.head_n[at] if len(lm.head) else 0) + 0.5), 0.0)[place]
-        known = known[place]
-        rare = np.concatenate([[0], np.cumsum(~known)])
-        offsets = pa.array(np.append(rare[starts], rare[-1]).astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(row, row + len(ids))), ids, pa.array(np.diff(np.append(starts, len(tokens)))),
-             pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(logs, starts)),
-             pa.array(np.add.reduceat(lm.log10(tokens, words, place), starts)),
-             pa.ListArray.from_arrays(offsets, pa.array(tokens[~known].view(np.int64)))],
-            ["_row", "_id", "n_tokens", "_known", "_logs", "score", "_rare"])
-        row += len(ids)
+    for batch in batches:
+        for words, pairs in zip(*(c.to_pylist() for c in batch.columns)):
+            before, pairs = _before(np.frombuffer(words, np.uint8)), np.frombuffer(pairs, np.uint8)
+            explained = np.where(pairs > 0, 1 - DISCOUNT / pair_mean[pairs], 0.0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(LEVELS)), pa.array(np.bincount(before, minlength=LEVELS)),
+                 pa.array(np.bincount(before, explained, LEVELS))], ["_level", "_n", "_explained"])
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+def _scored(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    scale = np.log10(model.tokens + 0.5 * (model.kinds + 1))
+    for batch in batches:
+        for row in batch.to_pylist():
+            starts, words, pairs = (np.frombuffer(row[name], kind) for name, kind in (
+                ("_starts", np.int64), ("_word_levels", np.uint8), ("_pair_levels", np.uint8)))
+            sizes = np.diff(np.append(starts, len(words)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["_ids"], pa.int64()), pa.array(sizes), pa.array(np.frombuffer(row["_known"], np.int64)),
+                 pa.array(np.full(len(sizes), model.tokens)), pa.array(np.frombuffer(row["_logs"]) - sizes * scale),
+                 pa.array(np.add.reduceat(model.log10(words, pairs), starts))],
+                ["_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+
+def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, n_tokens, n_known, train_tokens,
     base_score, score.
 
-    score is the model's log10 probability of the text, base_score that of
-    single words with half a count added to each, from exact counts.  Null and
-    empty texts are one token, the end; repeated rows are scored alike."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # bounded by FILTER_BYTES and HEAD_WORDS
-    rows = materialize(docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(
-        lambda batches: _scored(batches, sent),
-        "_row bigint, _id bigint, n_tokens bigint, _known bigint, _logs double, score double, _rare array<bigint>"),
-        "scores")
-    rare = (rows.select(F.col("_row").alias("_of"), F.explode("_rare").alias("_word")).join(words, "_word", "left")
-            .groupBy("_of").agg(F.count("_n").alias("_rare_known"), F.sum(F.log10(F.coalesce("_n", F.lit(0)) + 0.5)).alias("_rare_logs")))
-    scale = float(np.log10(model.tokens + 0.5 * (model.kinds + 1)))
-    return rows.drop("_rare").join(rare, F.col("_row") == F.col("_of"), "left").select(
-        F.col("_id").alias(id_col), "n_tokens",
-        (F.col("_known") + F.coalesce("_rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("_logs") + F.coalesce("_rare_logs", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"), "score")
+    The model is learned from the rows where ``learned`` is true.  score is its
+    log10 probability of the text, base_score that of single words with half a
+    count added to each, from exact counts.  Null and empty texts are one token,
+    the end; repeated rows are scored alike."""
+    texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).alias("_text"),
+                        F.coalesce(learned, F.lit(False)).alias("_learn"))
+    numbered = lambda flag: texts.where(F.col("_learn") == flag).select("_id", "_text").mapInArrow(
+        lambda batches: _numbered(batches, flag),
+        "_chunk bigint, _learned boolean, _tokens bigint, _ids array<bigint>, _starts binary, _words binary, _places binary")
+    chunks = materialize(numbered(True).unionByName(numbered(False)), "chunks")
+    bits = max(SEGMENT_BITS, ((chunks.agg(F.sum("_tokens")).first()[0] or 0) // SEGMENT_TOKENS).bit_length())
+    answers = (chunks.select("_chunk", "_learned", "_words", "_places")
+               .mapInArrow(lambda batches: _asked(batches, bits),
+                           "_segment int, _of bigint, _words binary, _word_n binary, _pairs binary, _pair_n binary")
+               .groupBy("_segment").applyInArrow(_answers, "_of bigint, _segment int, _word_n binary, _levels binary"))
+    read = materialize(chunks.groupBy("_chunk").cogroup(answers.groupBy("_of")).applyInArrow(_read, _READ), "levels")
+    sums = np.zeros((4, LEVELS))
+    for own, in read.where("_sums is not null").select("_sums").toLocalIterator():
+        sums += np.frombuffer(own).reshape(4, LEVELS)
+    nominal = np.outer([1, PAIR_MINIMUM], 2 ** np.arange(-0.5, 63.5, 0.5))  # for levels that no count has
+    means = np.divide(sums[1::2], sums[::2], out=nominal, where=sums[::2] > 0)
+    model = LanguageModel(means[0], means[1], int(sums[1].sum()), int(sums[0, 1:].sum()), np.zeros(LEVELS))
+    shares = read.where("_learned").select("_word_levels", "_pair_levels").mapInArrow(
+        lambda batches: _pair_shares(batches, means[1]), "_level bigint, _n bigint, _explained double")
+    for level, n, explained in shares.groupBy("_level").agg(F.sum("_n"), F.sum("_explained")).collect():  # 128 levels
+        model.pair_share[level] = min(explained / n, 0.99) if n else 0.0
+    return read.where("_sums is null").drop("_sums").mapInArrow(
+        lambda batches: _scored(batches, model), "_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
+        "base_score double, score double").withColumnRenamed("_id", id_col)
 
 
 def _fold() -> Column:
@@ -291,7 +301,5 @@ def _fold() -> Column:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability, learned from four fifths of them."""
-    docs = read_table(spark, folder, "documents")
-    model, words = learn_counts(docs.where(_fold() != 1))
-    return score_texts(docs, model, words).select(
+    return score_texts(read_table(spark, folder, "documents"), _fold() != 1).select(
         "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -9,6 +9,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesdeck.llm import chat, decontaminate, language, packing, quality, scoring
 
@@ -160,10 +161,9 @@ def test_scores_against_exact_counts(spark, sf001, docs, empty):
         assert (found[i]["n_tokens"], found[i]["train_tokens"]) == (len(words), total) and found[i]["score"] <= 0
     held = [r for r in found.values() if r["held_out"]]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
-    for learned in (docs, empty):
-        model, words = scoring.learn_counts(learned)
-        assert scoring.score_texts(docs, model, words).where("score <= 0 and base_score <= 0").count() == len(TEXTS)
-        assert scoring.score_texts(empty, model, words).count() == 0
+    for learned in (F.lit(True), F.lit(False)):
+        assert scoring.score_texts(docs, learned).where("score <= 0 and base_score <= 0").count() == len(TEXTS)
+        assert scoring.score_texts(empty, learned).count() == 0
 
 
 def test_filter_reads_back_levels():
@@ -173,3 +173,10 @@ def test_filter_reads_back_levels():
     filled.enter(keys[levels > 0], levels[levels > 0])
     read = scoring.CountFilter(0, 1 << 17, np.packbits(filled.cells, bitorder="little")).level(keys)
     assert (read >= levels).all() and (read == levels).mean() > 0.99
+
+
+def test_filters_grow_with_their_keys():
+    keys = np.random.default_rng(4).integers(0, 1 << 63, 600_000, dtype=np.uint64)
+    for count in (0, 1000, 300_000):
+        filled = scoring.filled_filter(keys[:count], np.ones(count, np.int64))
+        assert (filled.level(keys[:count]) >= 1).all() and (filled.level(keys[300_000:]) > 0).mean() < 0.01
