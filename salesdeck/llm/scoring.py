@@ -28,7 +28,6 @@ SEGMENT_BITS = 6  # at least, so that small inputs are spread too
 PROBES = 8  # bits per entry
 ENTRY_BITS = 12  # of a filter, at least, for each entry: one absent level in 250 is found
 CHUNK_CHARS = 4_000_000
-PAIR_MINIMUM = 2  # pairs of words seen less often are left to the single words
 DISCOUNT = 0.75
 LEVELS = 128  # more than any 64-bit count has
 
@@ -75,9 +74,9 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return _mixed(_mixed(_before(tokens)) * np.uint64(3) + tokens)
 
 
-def _levels(counts: np.ndarray, minimum: int) -> np.ndarray:
-    """Two levels for each doubling; below ``minimum`` the level is 0."""
-    return np.where(counts >= minimum, 1 + np.floor(2 * np.log2(np.maximum(counts, minimum) / minimum) + 1e-9), 0).astype(np.int64)
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Two levels for each doubling, from 1 for a single one; 0 for none."""
+    return np.where(counts > 0, 1 + np.floor(2 * np.log2(np.maximum(counts, 1)) + 1e-9), 0).astype(np.int64)
 
 
 @dataclass
@@ -128,7 +127,7 @@ def filled_filter(keys: np.ndarray, levels: np.ndarray) -> CountFilter:
 
 def _packed(values: np.ndarray) -> bytes:
     """The first bytes of all values, then the second ones, and so on: the
-    upper bytes are mostly zero and compress well."""
+    upper bytes of counts and of sorted hashes compress well."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
@@ -145,7 +144,7 @@ def _numbered(batches: Iterator[pa.RecordBatch], learned: bool) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays(
             [pa.array([2 * chunk + learned]), pa.array([learned]), pa.array([len(tokens)]),
              pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([starts.astype(np.int64).tobytes()]),
-             pa.array([words.tobytes()]), pa.array([_packed(places.astype(np.uint32))])],
+             pa.array([_packed(words)]), pa.array([_packed(places.astype(np.uint32))])],
             ["_chunk", "_learned", "_tokens", "_ids", "_starts", "_words", "_places"])
         chunk += 1
 
@@ -157,13 +156,13 @@ def _asked(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
     for batch in batches:
         for row in batch.to_pylist():
-            words, places = np.frombuffer(row["_words"], np.uint64), _unpacked(row["_places"], np.uint32)
+            words, places = _unpacked(row["_words"], np.uint64), _unpacked(row["_places"], np.uint32)
             pairs, pair_n = np.unique(_pairs(words[places]), return_counts=True)
             columns = [pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array([row["_chunk"]] * (1 << bits))]
             for keys, counts, kept in ((words, np.bincount(places), words),
                                        (pairs, pair_n, (pairs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))):
                 cuts = np.searchsorted(keys, edges)
-                columns.append(pa.array([part.tobytes() for part in np.split(kept, cuts)], pa.binary()))
+                columns.append(pa.array([_packed(part) for part in np.split(kept, cuts)], pa.binary()))
                 columns.append(pa.array([_packed(part) for part in np.split((counts * row["_learned"]).astype(np.uint32), cuts)], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, ["_segment", "_of", "_words", "_word_n", "_pairs", "_pair_n"])
 
@@ -173,16 +172,16 @@ def _answers(table: pa.Table) -> pa.Table:
     of its pairs.  One more row has, by level, how many words and pairs there are
     and their counts."""
     def summed(name: str, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        parts = [np.frombuffer(x, kind) for x in table.column(f"_{name}s").to_pylist()]
+        parts = [_unpacked(x, kind) for x in table.column(f"_{name}s").to_pylist()]
         counts = np.concatenate([_unpacked(x, np.uint32) for x in table.column(f"_{name}_n").to_pylist()])
         keys, place = np.unique(np.concatenate(parts), return_inverse=True)
         return keys, np.bincount(place, counts, len(keys)).astype(np.int64), place, np.cumsum([len(x) for x in parts])[:-1]
 
     _, word_n, word_at, word_cuts = summed("word", np.uint64)
     pairs, pair_n, pair_at, pair_cuts = summed("pair", np.uint32)
-    pairs, pair_levels = pairs.astype(np.uint64), _levels(pair_n, PAIR_MINIMUM)
+    pairs, pair_levels = pairs.astype(np.uint64), _levels(pair_n)
     found = filled_filter(pairs, pair_levels).level(pairs).astype(np.uint8)
-    sums = np.array([np.bincount(levels, weights, LEVELS) for levels, n in ((_levels(word_n, 1), word_n), (pair_levels, pair_n))
+    sums = np.array([np.bincount(levels, weights, LEVELS) for levels, n in ((_levels(word_n), word_n), (pair_levels, pair_n))
                      for weights in (None, n)], np.float64)
     segment = table.column("_segment")[0].as_py()
     return pa.table({
@@ -208,11 +207,11 @@ def _read(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         places, starts = _unpacked(row["_places"], np.uint32), np.frombuffer(row["_starts"], np.int64)
         counts = np.concatenate([_unpacked(x, np.int64) for x in answers.column("_word_n").to_pylist()])
         found = np.frombuffer(b"".join(answers.column("_levels").to_pylist()), np.uint8)
-        _, pair_at = np.unique(_pairs(np.frombuffer(row["_words"], np.uint64)[places]), return_inverse=True)
+        _, pair_at = np.unique(_pairs(_unpacked(row["_words"], np.uint64)[places]), return_inverse=True)
         values = [row["_learned"], row["_ids"], row["_starts"],
                   np.add.reduceat((counts > 0).astype(np.int64)[places], starts).tobytes(),
                   np.add.reduceat(np.log10(counts + 0.5)[places], starts).tobytes(),
-                  _levels(counts, 1).astype(np.uint8)[places].tobytes(), found[pair_at].tobytes(), None]
+                  _levels(counts).astype(np.uint8)[places].tobytes(), found[pair_at].tobytes(), None]
     return pa.table({name: pa.array([value], kind) for name, value, kind in zip(names, values, kinds)})
 
 
@@ -273,17 +272,17 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     numbered = lambda flag: texts.where(F.col("_learn") == flag).select("_id", "_text").mapInArrow(
         lambda batches: _numbered(batches, flag),
         "_chunk bigint, _learned boolean, _tokens bigint, _ids array<bigint>, _starts binary, _words binary, _places binary")
-    chunks = materialize(numbered(True).unionByName(numbered(False)), "chunks")
+    chunks = materialize(numbered(True).unionByName(numbered(False)), "chunks", "zstd")
     bits = max(SEGMENT_BITS, ((chunks.agg(F.sum("_tokens")).first()[0] or 0) // SEGMENT_TOKENS).bit_length())
     answers = (chunks.select("_chunk", "_learned", "_words", "_places")
                .mapInArrow(lambda batches: _asked(batches, bits),
                            "_segment int, _of bigint, _words binary, _word_n binary, _pairs binary, _pair_n binary")
                .groupBy("_segment").applyInArrow(_answers, "_of bigint, _segment int, _word_n binary, _levels binary"))
-    read = materialize(chunks.groupBy("_chunk").cogroup(answers.groupBy("_of")).applyInArrow(_read, _READ), "levels")
+    read = materialize(chunks.groupBy("_chunk").cogroup(answers.groupBy("_of")).applyInArrow(_read, _READ), "levels", "zstd")
     sums = np.zeros((4, LEVELS))
     for own, in read.where("_sums is not null").select("_sums").toLocalIterator():
         sums += np.frombuffer(own).reshape(4, LEVELS)
-    nominal = np.outer([1, PAIR_MINIMUM], 2 ** np.arange(-0.5, 63.5, 0.5))  # for levels that no count has
+    nominal = np.tile(2 ** np.arange(-0.5, 63.5, 0.5), (2, 1))  # for levels that no count has
     means = np.divide(sums[1::2], sums[::2], out=nominal, where=sums[::2] > 0)
     model = LanguageModel(means[0], means[1], int(sums[1].sum()), int(sums[0, 1:].sum()), np.zeros(LEVELS))
     shares = read.where("_learned").select("_word_levels", "_pair_levels").mapInArrow(

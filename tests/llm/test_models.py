@@ -180,3 +180,11 @@ def test_filters_grow_with_their_keys():
     for count in (0, 1000, 300_000):
         filled = scoring.filled_filter(keys[:count], np.ones(count, np.int64))
         assert (filled.level(keys[:count]) >= 1).all() and (filled.level(keys[300_000:]) > 0).mean() < 0.01
+
+
+def test_a_pair_seen_once_counts(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(0, " ".join(words)), (1, " ".join(words[::-1])), (2, "w3 w4 w5 w6"), (3, "w3 w5 w9 w6")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    score = {r["doc_id"]: r["score"] for r in scoring.score_texts(docs, F.col("doc_id") < 2).collect()}
+    assert score[2] > score[3] + 0.5
