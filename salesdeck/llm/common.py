@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,3 +45,20 @@ def numbered_within(df: DataFrame, groups: Sequence[str], tie: Sequence[str], na
     return (dealt.join(offsets, keys)
             .withColumn(name, (F.col("_before") + place).cast("bigint"))
             .drop("_part", "_before"))
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Other hashes for ``keys``, one for each."""
+    keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0x9FB21C651E98DF25)
+    return keys ^ keys >> np.uint64(29)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones, and so on: the
+    upper bytes of counts and of sorted hashes compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()

@@ -1,8 +1,9 @@
 """Passages that repeat within or across documents.
 
-Every sliding run of consecutive sentences that is just long enough is hashed,
-and equal runs meet in one join over all documents.  All occurrences but the
-first mark their sentences for removal.
+Every run of so many words in a row is hashed.  The runs of all documents meet
+by segments of their hash, which answer whether a document with a smaller id has
+the same run.  All words of a run that occurred before are marked for removal, so
+a passage is found from its first word to its last, wherever it starts.
 """
 
 from __future__ import annotations
@@ -12,16 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdeck.llm.common import read_table
+from salesdeck.llm.common import mixed, packed, read_table, unpacked
+from salesdeck.sources.sinks import materialize
 
-# A sentence ends at a mark or line end, and before a capitalised word: a passage may
-# follow text that lacks its full stop.
-_BREAK = re.compile(r"[.!?\n]+|(?<=\s)(?=[A-ZÀ-ÖØ-Þ][a-zà-öø-ÿ\s])")
+_WORD = re.compile(r"[^\s.!?]+[.!?]*|[.!?]+")  # a sentence may follow another without a space
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _INVERSE = pow(_BASE, -1, 1 << 64)
+CHUNK_CHARS = 4_000_000
+SEGMENT_CHARS = 6_000_000  # at most, whose runs a segment compares on average
+SEGMENT_BITS = 6  # at least, so that small inputs are spread too
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -30,66 +34,112 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def sentence_runs(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of the runs of sentences of ``text``: from each
-    sentence on, and up to each sentence, the shortest with ``min_words``."""
+def word_runs(texts: list[str], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first word) of every ``min_words`` words in a row of a text, and the
+    first word of each text; words are numbered through all texts."""
     import xxhash
 
-    text = text or ""
-    spans, words, hashes = [], [0], []
-    cuts = [0, *(m.end() for m in _BREAK.finditer(text)), len(text)]
-    for start, end in zip(cuts, cuts[1:]):
-        own = text[start:end].lower().split()
-        if own:
-            spans.append((start, end))
-            words.append(words[-1] + len(own))
-            hashes.append(xxhash.xxh64_intdigest(" ".join(own)))
-    below = np.array(words)
-    if below[-1] < min_words:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    count = len(spans)
-    last = np.searchsorted(below, below[:-1] + min_words)
-    first = np.searchsorted(below, below[1:] - min_words, "right") - 1
-    runs = np.unique(np.concatenate([(np.arange(count) * (count + 1) + last)[last <= count],
-                                     (first * (count + 1) + np.arange(1, count + 1))[first >= 0]]))
-    first, last = np.divmod(runs, count + 1)
+    hashes, firsts = [], [0]
+    for text in texts:
+        hashes += map(xxhash.xxh64_intdigest, _WORD.findall(text.lower()))
+        firsts.append(len(hashes))
+    count, firsts = len(hashes), np.array(firsts)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.array(hashes, np.uint64) * _powers(_BASE, count)[:-1])])
-    places = np.array(spans)
-    return (sums[last] - sums[first]) * _powers(_INVERSE, count)[first], places[first, 0], places[last - 1, 1]
+    left = np.repeat(firsts[1:], np.diff(firsts)) - np.arange(count)  # words from each on to the end of its text
+    at = np.flatnonzero(left >= min_words)
+    return mixed((sums[at + min_words] - sums[at]) * _powers(_INVERSE, count)[at]), at, firsts
 
 
-def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per chunk of texts, in the order of their ids; null ids come first."""
+    chunk, rows, size = TaskContext.get().partitionId() << 32, [], 0
+
+    def row() -> pa.RecordBatch:
+        rows.sort(key=lambda r: (r[0] is not None, r[0] or 0))
+        ids, texts = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([chunk]), pa.array([size]), pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.string()))],
+            ["_chunk", "_chars", "_ids", "_texts"])
+
+    for batch in batches:
+        for ident, text in zip(batch.column(0), batch.column(1)):
+            rows.append((ident.as_py(), text.as_py() or ""))
+            size += len(rows[-1][1])
+            if size > CHUNK_CHARS:
+                yield row()
+                chunk, rows, size = chunk + 1, [], 0
+    if rows:
+        yield row()
+
+
+def _asked(batches: Iterator[pa.RecordBatch], min_words: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk and segment: its distinct runs, and the smallest id that has each."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            found = [sentence_runs(t.as_py(), min_words) for t in part.column(1)]
-            hashes, starts, ends = (np.concatenate(x) for x in zip(*found))
-            ids = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
+        for row in batch.to_pylist():
+            runs, at, firsts = word_runs(row["_texts"], min_words)
+            runs, first = np.unique(runs, return_index=True)
+            ids = np.array([-1 << 63 if i is None else i for i in row["_ids"]], np.int64)
+            ids = ids[np.searchsorted(firsts, at[first], "right") - 1]
+            cuts = np.searchsorted(runs, edges)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), ids, pa.array(starts << 32 | ends)], ["_hash", "_id", "_span"])
+                [pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array([row["_chunk"]] * (1 << bits)),
+                 *(pa.array([packed(part) for part in np.split(values, cuts)], pa.binary())
+                   for values in (runs << np.uint64(bits) >> np.uint64(8), ids))], ["_segment", "_of", "_runs", "_first"])
+
+
+def _answers(table: pa.Table) -> pa.Table:
+    """For each chunk, which of its runs of a segment an earlier text of another chunk has."""
+    parts = [unpacked(x, np.uint64) for x in table.column("_runs").to_pylist()]
+    sizes = [len(x) for x in parts]
+    runs = np.concatenate(parts)
+    ids = np.concatenate([unpacked(x, np.int64) for x in table.column("_first").to_pylist()])
+    order = np.lexsort((np.repeat(table.column("_of").to_numpy(), sizes), ids, runs))
+    earlier = np.zeros(len(runs), bool)
+    earlier[order[1:]] = runs[order[1:]] == runs[order[:-1]]
+    return pa.table({"_of": table.column("_of"), "_segment": table.column("_segment"),
+                     "_earlier": pa.array([np.packbits(x).tobytes() for x in np.split(earlier, np.cumsum(sizes)[:-1])], pa.binary()),
+                     "_runs": pa.array(sizes, pa.int32())})
+
+
+def _marked(chunk: pa.Table, answers: pa.Table, min_words: int) -> pa.Table:
+    """The stretches of a chunk's texts whose runs occurred before.  Runs that
+    overlap their own first occurrence are part of it."""
+    row, answers = chunk.to_pylist()[0], answers.sort_by("_segment")
+    runs, at, firsts = word_runs(row["_texts"], min_words)
+    _, first, place = np.unique(runs, return_index=True, return_inverse=True)
+    earlier = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(
+        answers.column("_earlier").to_pylist(), answers.column("_runs").to_pylist())]).astype(bool)
+    at = at[earlier[place] | (at - at[first][place] >= min_words)]
+    steps = np.bincount(at, minlength=firsts[-1] + 1) - np.bincount(at + min_words, minlength=firsts[-1] + 1)
+    covered = np.cumsum(steps) > 0
+    found = []
+    for ident, text, low, high in zip(row["_ids"], row["_texts"], firsts, firsts[1:]):
+        edges = np.flatnonzero(np.diff(covered[low:high].astype(np.int8), prepend=0, append=0))
+        if len(edges):
+            ends = [0, *(m.end() for m in _WORD.finditer(text))]
+            found += [(ident, ends[a], ends[b]) for a, b in zip(edges[::2], edges[1::2])]
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in zip(
+        ("_id", "start", "end"), zip(*found) if found else [[]] * 3)})
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = 30) -> DataFrame:
     """One row per stretch of text to remove: ``id_col``, start, end.
 
-    Runs of sentences repeat when they have the same words but for case and
-    white space.  The occurrence in the document with the smallest id, and there
-    the first, stays.  Passages under ``min_words`` words are left alone.  Null
-    and empty texts have none; a document that is a copy of an earlier one is
-    removed whole."""
-    runs = docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(
-        lambda batches: _runs(batches, min_words), "_hash bigint, _id bigint, _span bigint")
-    first = (runs.groupBy("_hash").agg(F.min(F.struct("_id", "_span")).alias("_first"), F.count(F.lit(1)).alias("_n"))
-             .where("_n > 1").select("_hash", "_first"))
-    later = runs.join(first, "_hash").where(~F.struct("_id", "_span").eqNullSafe(F.col("_first"))).select(
-        "_id", F.shiftright("_span", 32).alias("start"), F.col("_span").bitwiseAND((1 << 32) - 1).alias("end")).distinct()
-    before = Window.partitionBy("_id").orderBy("start", "end")
-    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = later.withColumn("_new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn(
-        "_stretch", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
-    return stretches.groupBy("_id", "_stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")).select(
-        F.col("_id").alias(id_col), "start", "end")
+    Passages repeat when they have the same words but for case and white space.
+    The occurrence in the document with the smallest id, and there the first,
+    stays.  Passages under ``min_words`` words are left alone.  Null and empty
+    texts have none; a document that is a copy of an earlier one is removed
+    whole."""
+    chunks = materialize(docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(
+        _chunks, "_chunk bigint, _chars bigint, _ids array<bigint>, _texts array<string>"), "chunks", "zstd")
+    bits = max(SEGMENT_BITS, ((chunks.agg(F.sum("_chars")).first()[0] or 0) // SEGMENT_CHARS).bit_length())
+    answers = (chunks.mapInArrow(lambda batches: _asked(batches, min_words, bits),
+                                 "_segment int, _of bigint, _runs binary, _first binary")
+               .groupBy("_segment").applyInArrow(_answers, "_of bigint, _segment int, _earlier binary, _runs int"))
+    return chunks.groupBy("_chunk").cogroup(answers.groupBy("_of")).applyInArrow(
+        lambda chunk, own: _marked(chunk, own, min_words), "_id bigint, start bigint, end bigint").withColumnRenamed("_id", id_col)
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdeck.llm.common import read_table
+from salesdeck.llm.common import mixed, packed, read_table, unpacked
 from salesdeck.sources.sinks import materialize
 
 SEGMENT_TOKENS = 1 << 20  # at most, that a segment answers for on average
@@ -58,11 +58,6 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
         yield hashed(ids, texts)
 
 
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0x9FB21C651E98DF25)
-    return keys ^ keys >> np.uint64(29)
-
-
 def _before(values: np.ndarray) -> np.ndarray:
     """The value of the token before each; a text follows the end of another,
     and the last token of a chunk is an end."""
@@ -71,7 +66,7 @@ def _before(values: np.ndarray) -> np.ndarray:
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """A hash of each token with the one before it."""
-    return _mixed(_mixed(_before(tokens)) * np.uint64(3) + tokens)
+    return mixed(mixed(_before(tokens)) * np.uint64(3) + tokens)
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -89,7 +84,7 @@ class CountFilter:
 
     def _start(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """First bit and step of the probes for ``level``."""
-        own = _mixed(keys + np.uint64(level * 0x632BE59BD9B4E019 & (1 << 64) - 1))
+        own = mixed(keys + np.uint64(level * 0x632BE59BD9B4E019 & (1 << 64) - 1))
         return own, own >> np.uint64(32) | np.uint64(1)
 
     def enter(self, keys: np.ndarray, levels: np.ndarray) -> None:
@@ -125,17 +120,6 @@ def filled_filter(keys: np.ndarray, levels: np.ndarray) -> CountFilter:
     return CountFilter(0, size, np.packbits(filled.cells, bitorder="little"))
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones, and so on: the
-    upper bytes of counts and of sorted hashes compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
 def _numbered(batches: Iterator[pa.RecordBatch], learned: bool) -> Iterator[pa.RecordBatch]:
     """A row per chunk of texts: its distinct words, and each token's number in them."""
     chunk = TaskContext.get().partitionId() << 32
@@ -144,7 +128,7 @@ def _numbered(batches: Iterator[pa.RecordBatch], learned: bool) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays(
             [pa.array([2 * chunk + learned]), pa.array([learned]), pa.array([len(tokens)]),
              pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([starts.astype(np.int64).tobytes()]),
-             pa.array([_packed(words)]), pa.array([_packed(places.astype(np.uint32))])],
+             pa.array([packed(words)]), pa.array([packed(places.astype(np.uint32))])],
             ["_chunk", "_learned", "_tokens", "_ids", "_starts", "_words", "_places"])
         chunk += 1
 
@@ -156,14 +140,14 @@ def _asked(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
     for batch in batches:
         for row in batch.to_pylist():
-            words, places = _unpacked(row["_words"], np.uint64), _unpacked(row["_places"], np.uint32)
+            words, places = unpacked(row["_words"], np.uint64), unpacked(row["_places"], np.uint32)
             pairs, pair_n = np.unique(_pairs(words[places]), return_counts=True)
             columns = [pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array([row["_chunk"]] * (1 << bits))]
             for keys, counts, kept in ((words, np.bincount(places), words),
                                        (pairs, pair_n, (pairs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))):
                 cuts = np.searchsorted(keys, edges)
-                columns.append(pa.array([_packed(part) for part in np.split(kept, cuts)], pa.binary()))
-                columns.append(pa.array([_packed(part) for part in np.split((counts * row["_learned"]).astype(np.uint32), cuts)], pa.binary()))
+                columns.append(pa.array([packed(part) for part in np.split(kept, cuts)], pa.binary()))
+                columns.append(pa.array([packed(part) for part in np.split((counts * row["_learned"]).astype(np.uint32), cuts)], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, ["_segment", "_of", "_words", "_word_n", "_pairs", "_pair_n"])
 
 
@@ -172,8 +156,8 @@ def _answers(table: pa.Table) -> pa.Table:
     of its pairs.  One more row has, by level, how many words and pairs there are
     and their counts."""
     def summed(name: str, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        parts = [_unpacked(x, kind) for x in table.column(f"_{name}s").to_pylist()]
-        counts = np.concatenate([_unpacked(x, np.uint32) for x in table.column(f"_{name}_n").to_pylist()])
+        parts = [unpacked(x, kind) for x in table.column(f"_{name}s").to_pylist()]
+        counts = np.concatenate([unpacked(x, np.uint32) for x in table.column(f"_{name}_n").to_pylist()])
         keys, place = np.unique(np.concatenate(parts), return_inverse=True)
         return keys, np.bincount(place, counts, len(keys)).astype(np.int64), place, np.cumsum([len(x) for x in parts])[:-1]
 
@@ -187,7 +171,7 @@ def _answers(table: pa.Table) -> pa.Table:
     return pa.table({
         "_of": pa.array([*table.column("_of").to_pylist(), -1 - segment], pa.int64()),
         "_segment": pa.array([segment] * (len(table) + 1), pa.int32()),
-        "_word_n": pa.array([*map(_packed, np.split(word_n[word_at], word_cuts)), None], pa.binary()),
+        "_word_n": pa.array([*map(packed, np.split(word_n[word_at], word_cuts)), None], pa.binary()),
         "_levels": pa.array([*(x.tobytes() for x in np.split(found[pair_at], pair_cuts)), sums.tobytes()], pa.binary())})
 
 
@@ -204,10 +188,10 @@ def _read(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         values = [None] * 7 + [answers.column("_levels")[0].as_py()]
     else:
         row, answers = chunk.to_pylist()[0], answers.sort_by("_segment")
-        places, starts = _unpacked(row["_places"], np.uint32), np.frombuffer(row["_starts"], np.int64)
-        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.column("_word_n").to_pylist()])
+        places, starts = unpacked(row["_places"], np.uint32), np.frombuffer(row["_starts"], np.int64)
+        counts = np.concatenate([unpacked(x, np.int64) for x in answers.column("_word_n").to_pylist()])
         found = np.frombuffer(b"".join(answers.column("_levels").to_pylist()), np.uint8)
-        _, pair_at = np.unique(_pairs(_unpacked(row["_words"], np.uint64)[places]), return_inverse=True)
+        _, pair_at = np.unique(_pairs(unpacked(row["_words"], np.uint64)[places]), return_inverse=True)
         values = [row["_learned"], row["_ids"], row["_starts"],
                   np.add.reduceat((counts > 0).astype(np.int64)[places], starts).tobytes(),
                   np.add.reduceat(np.log10(counts + 0.5)[places], starts).tobytes(),

@@ -124,6 +124,15 @@ def test_a_passage_may_follow_text_without_a_full_stop(spark):
     assert [(r["doc_id"], rows[1][1][r["start"]:r["end"]].strip()) for r in found] == [(2, passage.strip())]
 
 
+def test_a_passage_is_found_wherever_it_is_cut(spark):
+    passage = " ".join(f"word{i}" for i in range(55))
+    rows = [(1, f"one long sentence before {passage} and after it"), (2, f"other words {passage} without any full stop"),
+            (3, "again " * 100)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: rows[r["doc_id"] - 1][1][r["start"]:r["end"]].strip() for r in found} == {
+        2: passage, 3: ("again " * 70).strip()}
+
+
 def check_shards(rows, shards, slack):
     sizes, slots = {}, {}
     for r in rows:
