@@ -117,7 +117,9 @@ def reconcile(fact: DataFrame, loaded: DataFrame, quarantine: DataFrame) -> Data
     sales = once.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_sales"), F.count_if("_in").alias("accepted_rows"), F.count_if(~F.col("_in")).alias("rejected_rows"),
         net(F.col("_in")).alias("accepted_net"), net(~F.col("_in")).alias("rejected_net"))
-    return received.join(sales, ["store_id", "ym"]).select(
+    sales = sales.withColumnsRenamed({"store_id": "_store", "ym": "_ym"})
+    same = F.col("store_id").eqNullSafe(F.col("_store")) & F.col("ym").eqNullSafe(F.col("_ym"))
+    return received.join(sales, same).select(
         "store_id", "ym", "received_rows", (F.col("received_rows") - F.col("_sales")).alias("copy_rows"),
         "accepted_rows", "rejected_rows", "accepted_net", "rejected_net")
 

@@ -172,3 +172,12 @@ def test_writers_never_replace_an_existing_path(spark):
     path = tempfile.mkdtemp(prefix="existing-")  # already exists
     with pytest.raises(AnalysisException):
         write_table(spark.range(3), path)
+
+
+def test_reconciliation_keeps_sales_without_store_or_date(spark):
+    from salesdeck.plans.loading import reconcile
+    fact = spark.sql("""SELECT * FROM VALUES (1L, 1L, DATE'2024-01-02', 5.00), (2L, NULL, DATE'2024-01-02', 6.00), (3L, 1L, NULL, 7.00)
+                        AS t(sales_id, store_id, date_key, net_amount)""")
+    rows = reconcile(fact, fact.where("sales_id = 1"), fact.where("sales_id > 1")).collect()
+    assert {(r["store_id"], r["ym"], r["accepted_rows"], r["rejected_rows"]) for r in rows} == {
+        (1, "2024-01", 1, 0), (None, "2024-01", 0, 1), (1, None, 0, 1)}
