@@ -11,23 +11,27 @@ instead (``sources.sinks.read_table_at`` reads it).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
+from dataclasses import fields, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from salesdeck.plans import accounts, coverage, dashboard, forecast, loading, metrics, quality, sampling
+from salesdeck.plans import (
+    accounts, baskets, coverage, dashboard, forecast, loading, metrics, quality, returning, sampling, summary,
+)
 from salesdeck.sources.months import month_folders, read_months, write_month, write_months
+from salesdeck.sources.releases import Parts, current_release, publish, read_released, write_parts
 from salesdeck.sources.sinks import (
+    current_folder,
     new_output_folder,
     replace_partitions,
     replace_table,
     staged,
     write_table,
 )
-from salesdeck.sources.tables import FACT_SALES, Star, read_star, read_table
+from salesdeck.sources.tables import FACT_SALES, SCHEMAS, USERS, Star, read_star, read_table
 from salesdeck.streaming import accounts as account_streams
 from salesdeck.streaming import sales as sales_streams
 from salesdeck.streaming.source import read_latest, read_log, stream_table
@@ -332,6 +336,24 @@ def forecast_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/store_sales")
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that customers buy on one visit, and their lift."""
+    s = _star(spark, folder)
+    return baskets.products_bought_together(s.fact_sales, s.dim_product)
+
+
+def predict_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each customer buys again in the four weeks from 4 December 2026,
+    written as a table.  Beside it, ``errors`` compares the method with the customer's
+    own share of earlier periods, over the four weeks before."""
+    s = _star(spark, folder)
+    out = new_output_folder(spark, "returning")
+    with staged(returning.purchase_periods(s.fact_sales, s.dim_customer, dt.date(2026, 12, 4)), "purchase-periods") as periods:
+        write_table(returning.return_errors(periods), f"{out}/errors")
+        write_table(returning.return_chances(periods).select("customer_id", "probability"), f"{out}/customers")
+    return spark.read.parquet(f"{out}/customers")
+
+
 # ------------------------------------------------------------------ loading
 
 def default_load_ts(fact: DataFrame) -> dt.datetime:
@@ -344,21 +366,38 @@ def _write_sales_load(star: Star, load_ts, out: str) -> tuple[DataFrame, DataFra
     """Replace the fact table and its quarantine in ``out``; returns both as written."""
     with staged(loading.check_sales(star, load_ts), "checked-sales") as checked:
         write_months(loading.accepted_sales(checked), f"{out}/fact_sales")
-        quarantine = replace_table(loading.quarantined_sales(checked).select("sales_id", "reasons"),
-                                   f"{out}/fact_sales_quarantine")
-    return read_months(star.fact_sales.sparkSession, f"{out}/fact_sales", FACT_SALES), quarantine
+        quarantine = replace_table(loading.quarantined_sales(checked), f"{out}/fact_sales_quarantine")
+    return read_months(star.fact_sales.sparkSession, f"{out}/fact_sales", FACT_SALES), quarantine.select("sales_id", "reasons")
+
+
+def _stored_months(spark: SparkSession, out: str) -> Parts:
+    """The fact table's folder of each month, as releases name them."""
+    return {month: [place.removeprefix(f"{out}/")] for month, place in month_folders(spark, f"{out}/fact_sales").items()}
+
+
+def _stored_table(spark: SparkSession, out: str, name: str) -> Parts:
+    """The folder of another table, as releases name it."""
+    return {"all": [current_folder(spark, f"{out}/{name}").removeprefix(f"{out}/")]}
+
+
+def _load_and_publish(star: Star, load_ts, out: str) -> tuple[DataFrame, DataFrame]:
+    """Load fact table and quarantine, and make both current at once."""
+    spark, written = star.fact_sales.sparkSession, _write_sales_load(star, load_ts, out)
+    publish(spark, out, {"fact_sales": _stored_months(spark, out),
+                         "fact_sales_quarantine": _stored_table(spark, out, "fact_sales_quarantine")})
+    return written
 
 
 def load_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the raw sales, write the fact table by month, and its quarantine."""
     star = _star(spark, folder)
-    return _write_sales_load(star, default_load_ts(star.fact_sales), output or new_output_folder(spark, "warehouse"))[0]
+    return _load_and_publish(star, default_load_ts(star.fact_sales), output or new_output_folder(spark, "warehouse"))[0]
 
 
 def quarantine_bad_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The quarantine side of the fact load, written beside the fact table."""
     star = _star(spark, folder)
-    return _write_sales_load(star, default_load_ts(star.fact_sales), output or new_output_folder(spark, "warehouse"))[1]
+    return _load_and_publish(star, default_load_ts(star.fact_sales), output or new_output_folder(spark, "warehouse"))[1]
 
 
 def reload_month(star: Star, month: dt.date, load_ts: dt.datetime, out: str) -> None:
@@ -382,10 +421,80 @@ def reload_sales_month(spark: SparkSession, folder: str, output: str | None = No
     loaded first.  Returns the whole fact table."""
     star = _star(spark, folder)
     out = output or new_output_folder(spark, "warehouse")
+    _load_created_before(star, load_ts, out)
+    reload_month(star, month, load_ts, out)
+    publish(spark, out, parts={"fact_sales": {f"{month:%Y-%m}": _stored_months(spark, out)[f"{month:%Y-%m}"]}})
+    return read_released(spark, out, "fact_sales", FACT_SALES)
+
+
+def _load_created_before(star: Star, load_ts: dt.datetime, out: str) -> None:
+    """Load the sales created before ``load_ts``, unless ``out`` has a fact table."""
+    spark = star.fact_sales.sparkSession
     if not month_folders(spark, f"{out}/fact_sales"):
-        _write_sales_load(replace(star, fact_sales=loading.split_by_cutoff(star.fact_sales, load_ts)[0]), load_ts, out)
+        _load_and_publish(replace(star, fact_sales=loading.split_by_cutoff(star.fact_sales, load_ts)[0]), load_ts, out)
+    elif "fact_sales" not in current_release(spark, out):
+        publish(spark, out, {"fact_sales": _stored_months(spark, out)})
+
+
+def _write_summary(sales: DataFrame, star: Star, out: str) -> Parts:
+    with staged(summary.month_sums(sales), "month-sums") as sums:
+        # a month has a row per label, which one file holds well
+        return write_parts(summary.summarise(sums, star).repartition("ym"), out, "sales_summary", F.col("ym"))
+
+
+def refresh_sales_summary(spark: SparkSession, folder: str, output: str | None = None, *,
+                          month: dt.date = dt.date(2026, 12, 1),
+                          load_ts: dt.datetime = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Reload one month of the fact table and summarise that month anew.
+
+    The summary answers every dashboard metric (``plans.summary.views_of``).  Readers
+    go over to the new month in both tables at once.  Without a summary in ``output``
+    yet, the whole fact table is summarised first.  Returns the whole summary."""
+    star, out, ym = _star(spark, folder), output or new_output_folder(spark, "warehouse"), f"{month:%Y-%m}"
+    _load_created_before(star, load_ts, out)
+    if not current_release(spark, out).get("sales_summary"):
+        publish(spark, out, {"sales_summary": _write_summary(read_released(spark, out, "fact_sales", FACT_SALES), star, out)})
     reload_month(star, month, load_ts, out)
-    return read_months(spark, f"{out}/fact_sales", FACT_SALES)
+    stored = _stored_months(spark, out)[ym]
+    sales = spark.read.schema(FACT_SALES).parquet(*[f"{out}/{place}" for place in stored])
+    publish(spark, out, parts={"fact_sales": {ym: stored}, "sales_summary": {ym: []} | _write_summary(sales, star, out)})
+    return read_released(spark, out, "sales_summary", summary.SUMMARY_COLUMNS)
+
+
+def release_waiting_sales(star: Star, load_ts: dt.datetime, out: str) -> None:
+    """Judge the quarantined sales of ``out`` again and add those that pass now to the
+    fact table.  Accepted sales are neither read nor written.  Fact table, quarantine
+    and the list of released sales change at once, so after a stop the job can run again."""
+    spark, held = star.fact_sales.sparkSession, current_release(star.fact_sales.sparkSession, out)
+    waiting = read_released(spark, out, "fact_sales_quarantine", WAITING)
+    with staged(loading.check_sales(replace(star, fact_sales=waiting), load_ts), "judged-sales") as judged:
+        passed = loading.accepted_sales(judged)
+        added = write_parts(passed.sortWithinPartitions("date_key"), out, "fact_sales", F.date_format("date_key", "yyyy-MM"))
+        left = replace_table(loading.quarantined_sales(judged), f"{out}/fact_sales_quarantine")
+        log = write_parts(passed.select("sales_id"), out, "released_sales", F.lit("all"))
+    more = lambda name, new: {part: held.get(name, {}).get(part, []) + places for part, places in new.items()}
+    publish(spark, out, {"fact_sales_quarantine": _stored_table(spark, out, "fact_sales_quarantine")},
+            {"fact_sales": more("fact_sales", added), "released_sales": more("released_sales", log)})
+
+
+def release_quarantined_sales(spark: SparkSession, folder: str, output: str | None = None, *,
+                              late_customers: str = "sign_up_date >= DATE'2026-10-01'",
+                              late_products: str = "category = 'Merchandise'") -> DataFrame:
+    """Let sales into the fact table whose customer or product was missing at first.
+
+    Without a fact table in ``output`` yet, the sales are loaded while the customers
+    and products of the two conditions are still unknown.  Returns every sale that was
+    ever quarantined: released, or the rules it still breaks."""
+    star, out = _star(spark, folder), output or new_output_folder(spark, "warehouse")
+    load_ts = default_load_ts(star.fact_sales)
+    if "fact_sales" not in current_release(spark, out):
+        known = lambda dim, late: dim.where(~F.coalesce(F.expr(late), F.lit(False)))
+        _load_and_publish(replace(star, dim_customer=known(star.dim_customer, late_customers),
+                                  dim_product=known(star.dim_product, late_products)), load_ts, out)
+    release_waiting_sales(star, load_ts, out)
+    return read_released(spark, out, "released_sales", "sales_id bigint").select(
+        "sales_id", F.lit(True).alias("released"), F.array().cast("array<string>").alias("reasons")).unionByName(
+        read_released(spark, out, "fact_sales_quarantine", WAITING).select("sales_id", F.lit(False).alias("released"), "reasons"))
 
 
 def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,6 +525,9 @@ def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -
                            .select("sales_id", "reasons", "load_batch"), quarantine, ["load_batch"])
 
 
+#: The quarantine keeps whole sales, so that they can be judged again.
+WAITING = StructType(FACT_SALES.fields + [StructField("reasons", ArrayType(StringType()), True)])
+
 LOADED_FACT = StructType(FACT_SALES.fields + [StructField("load_batch", StringType(), True)])
 
 
@@ -485,7 +597,8 @@ def build_calendar(spark: SparkSession, folder: str, output: str | None = None)
 def rebuild_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace every warehouse table from the raw extracts: the calendar over the
     raw calendar's span, the three checked dimensions, and the fact checked
-    against the rebuilt dimensions.  Returns the rows written per table."""
+    against the rebuilt dimensions.  ``read_warehouse`` has the old tables until all
+    new ones are written.  Returns the rows written per table."""
     raw = _star(spark, folder)
     out = output or new_output_folder(spark, "rebuild")
     first, last = raw.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
@@ -499,10 +612,18 @@ def rebuild_warehouse(spark: SparkSession, folder: str, output: str | None = Non
         built[name], built[f"{name}_quarantine"] = _write_dimension(checked, key, out, name)
     star = replace(raw, **{name: table for name, table in built.items() if not name.endswith("_quarantine")})
     built["fact_sales"], built["fact_sales_quarantine"] = _write_sales_load(star, default_load_ts(raw.fact_sales), out)
+    publish(spark, out, {name: _stored_table(spark, out, name) for name in built if name != "fact_sales"}
+            | {"fact_sales": _stored_months(spark, out), "sales_summary": {}, "released_sales": {}})
     return reduce(DataFrame.unionByName, [table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
                                           for name, table in built.items()])
 
 
+def read_warehouse(spark: SparkSession, path: str) -> Star:
+    """The star tables of a warehouse that ``rebuild_warehouse`` writes in ``path``,
+    all of one release."""
+    return Star(*(read_released(spark, path, field.name, SCHEMAS[field.name]) for field in fields(Star)))
+
+
 # ------------------------------------------------------------------ accounts
 
 def _accounts(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -576,6 +697,12 @@ def register_signups(spark: SparkSession, folder: str) -> DataFrame:
     return new
 
 
+def failed_login_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's runs of failed logins, and whether a success ended them."""
+    logins, users = _accounts(spark, folder, "logins", "users")
+    return accounts.failed_login_runs(logins, users)
+
+
 def apply_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Apply a login batch; unmatched attempts are reported and the updated
     accounts table is written to a new location (never over its input)."""
@@ -658,14 +785,14 @@ def stream_load_sales(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def stream_last_login(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Apply the login stream to the accounts table; returns the accounts."""
+    """Apply the login stream to the accounts table, which is right after every
+    micro-batch; returns the accounts."""
     out = output or new_output_folder(spark, "stream_last_login")
     users = read_table(spark, folder, "users")
     logins = stream_table(spark, folder, "logins")
     _stream_to_end(account_streams.last_login_stream(
-        logins, users, f"{out}/last_login_updates", f"{out}/_checkpoint"))
-    return account_streams.accounts_after_logins(
-        users, read_log(spark, f"{out}/last_login_updates", account_streams.LOGIN_COLUMNS))
+        logins, users, f"{out}/last_login_updates", f"{out}/_checkpoint", tables=out))
+    return read_released(spark, out, "users", USERS)
 
 
 def stream_signups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

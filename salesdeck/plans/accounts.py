@@ -15,7 +15,7 @@ posted a huge number of times never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesdeck.functions.text import (
@@ -28,6 +28,8 @@ from salesdeck.functions.text import (
 from salesdeck.operators.numbering import number_in_order
 from salesdeck.plans.loading import reasons_array
 
+RUN_CHUNK = 100_000
+
 USER_COLUMNS = ["id", "email", "display_name", "last_login", "created_at"]
 
 
@@ -197,6 +199,30 @@ def unmatched_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
     return resolve_logins(logins, users).where(F.col("user_id").isNull())
 
 
+def failed_login_runs(logins: DataFrame, users: DataFrame) -> DataFrame:
+    """Each account's failed attempts in a row, and the success that ended them.
+
+    All attempts are numbered by account and time.  Failures with the same last success
+    before them are one run, and the next success has that same one too.  The last
+    success is looked up among ``RUN_CHUNK`` attempts at a time and carried over, so
+    that an account with any number of attempts is spread over tasks."""
+    attempts = resolve_logins(logins, users).where("user_id is not null")
+    placed = number_in_order(attempts, ["user_id", "attempted_at", "login_id"], 0, "_at").withColumn("_chunk", F.expr(f"_at div {RUN_CHUNK}"))
+    success = F.max(F.when(F.col("succeeded"), F.col("_at")))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy("_chunk").agg(success.alias("_last")).select(  # a row per chunk
+        "_chunk", F.max("_last").over(earlier(Window.orderBy("_chunk"))).alias("_carried"))
+    last = F.coalesce(success.over(earlier(Window.partitionBy("_chunk").orderBy("_at"))), F.col("_carried"))
+    failed = ~F.col("succeeded")
+    runs = placed.join(carried, "_chunk").withColumn("_success", last).groupBy("user_id", "_success").agg(
+        F.min(F.when(failed, F.struct("attempted_at", "login_id"))).alias("_first"),
+        F.max(F.when(failed, F.col("attempted_at"))).alias("last_failed_at"), F.count_if(failed).alias("attempts"),
+        F.max(F.when(F.col("succeeded"), F.col("attempted_at"))).alias("succeeded_at"))
+    return runs.where("attempts > 0").select(
+        F.col("_first.login_id").alias("first_login_id"), "user_id", F.col("_first.attempted_at").alias("first_failed_at"),
+        "last_failed_at", "attempts", "succeeded_at")
+
+
 def upsert_users(users: DataFrame, signups: DataFrame, logins: DataFrame) -> DataFrame:
     """Accounts after registering a sign-up batch and then applying a login batch."""
     registered = users.select(*USER_COLUMNS).unionByName(register_signups(signups, users))

@@ -53,14 +53,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def hadoop_files(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path in its terms."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def finished_folders(spark: SparkSession, path: str) -> dict[str, bool]:
     """The folders in ``path``, and whether a finished write left each of them."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(hadoop.Path(path)):
+    files, place = hadoop_files(spark, path)
+    if not files.exists(place):
         return {}
-    names = [x.getPath().getName() for x in files.listStatus(hadoop.Path(path)) if x.isDirectory()]
-    return {name: files.exists(hadoop.Path(f"{path}/{name}/_SUCCESS")) for name in names}
+    names = [x.getPath().getName() for x in files.listStatus(place) if x.isDirectory()]
+    return {name: files.exists(hadoop_files(spark, f"{path}/{name}/_SUCCESS")[1]) for name in names}
 
 
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
@@ -79,9 +84,14 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return read_table_at(df.sparkSession, path)
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder of the current version of a table that ``replace_table`` writes."""
+    return f"{path}/v{max(n for n, done in _versions(spark, path).items() if done)}"
+
+
 def read_table_at(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table that ``replace_table`` writes."""
-    return spark.read.parquet(f"{path}/v{max(n for n, done in _versions(spark, path).items() if done)}")
+    return spark.read.parquet(current_folder(spark, path))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -3,13 +3,15 @@ from a sign-up stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesdeck.functions.text import collation_key, form_trim
 from salesdeck.plans import accounts
-from salesdeck.sources.sinks import materialize, staged
+from salesdeck.sources.releases import current_release, publish, read_released, write_parts
+from salesdeck.sources.sinks import hadoop_files, materialize, staged
+from salesdeck.sources.tables import USERS
 from salesdeck.streaming.source import read_log, start_stream, write_version
 
 
@@ -24,15 +26,53 @@ REJECTED_COLUMNS = ("signup_id bigint, submitted_at timestamp_ntz, email string,
                     "reasons array<string>, taken boolean, outcome string")
 
 
+#: Parts of the accounts table, by a hash of the id.  A micro-batch writes those anew
+#: in which an account logged in.
+ACCOUNT_PARTS = 64
+
+
+def _part(ident: str) -> Column:
+    return F.pmod(F.xxhash64(ident), F.lit(ACCOUNT_PARTS)).cast("string")
+
+
+class CurrentAccounts:
+    """The accounts table of a warehouse folder, kept current by one stream.
+
+    Files that the stream itself wrote and replaced are removed one micro-batch
+    later, when nobody starts to read them any more."""
+
+    def __init__(self, users: DataFrame, path: str) -> None:
+        self.spark, self.path, self.replaced = users.sparkSession, path, []
+        self.written: set[str] = set()
+        if "users" not in current_release(self.spark, path):
+            publish(self.spark, path, {"users": write_parts(users.repartition(_part("id")), path, "users", _part("id"))})
+
+    def advance(self, moved: DataFrame) -> None:
+        """Apply later logins (user_id, latest_login).  A repeated batch changes nothing."""
+        touched = [r[0] for r in moved.select(_part("user_id")).distinct().collect()]  # ACCOUNT_PARTS at most
+        if not touched:
+            return
+        before = current_release(self.spark, self.path)["users"]
+        accounts_now = accounts_after_logins(read_released(self.spark, self.path, "users", USERS, touched), moved)
+        new = write_parts(accounts_now.repartition(_part("id")), self.path, "users", _part("id"))
+        publish(self.spark, self.path, parts={"users": new})
+        for folder in self.replaced:
+            files, place = hadoop_files(self.spark, f"{self.path}/{folder}")
+            files.delete(place, True)
+        self.replaced = [folder for part in new for folder in before.get(part, []) if folder in self.written]
+        self.written |= {folder for folders in new.values() for folder in folders}
+
+
 def last_login_stream(logins: DataFrame, users: DataFrame, updates_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, tables: str | None = None) -> StreamingQuery:
     """Keep the latest successful attempt per account.
 
     Attempts are matched to the fixed accounts table (stream-static join on
     the e-mail's collation key) and folded into a streaming ``max`` per
     account, so arrival order and late rows do not matter and copies change
     nothing.  Each micro-batch appends the accounts whose maximum moved
-    (update mode) to a log; ``accounts_after_logins`` applies the log."""
+    (update mode) to a log; ``accounts_after_logins`` applies the log.  With
+    ``tables``, the accounts table in that folder is written in every micro-batch."""
     attempts = logins.where(F.col("succeeded")).withColumn("email", form_trim(F.col("email")))
     keyed = attempts.where(F.col("email").isNotNull() & (F.col("email") != "")).withColumn(
         "_ck", collation_key(F.col("email")))
@@ -43,8 +83,13 @@ def last_login_stream(logins: DataFrame, users: DataFrame, updates_path: str, ch
     latest = (keyed.join(owners, "_ck").groupBy("user_id")
               .agg(F.max("attempted_at").alias("latest_login")))
 
+    current = CurrentAccounts(users, tables) if tables else None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, updates_path, batch_id)
+        if current:
+            log = read_log(batch.sparkSession, updates_path, LOGIN_COLUMNS)
+            current.advance(log.where(F.col("batch_id") == batch_id))
 
     return start_stream(latest, handle, checkpoint, "update", available_now)
 
