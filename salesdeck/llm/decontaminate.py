@@ -9,6 +9,7 @@ measures the edit distance of the whole item.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from salesdeck.llm.common import read_table
 
 BLOCK_CHARS = 1_000_000  # characters of benchmark text searched in one pass
+_APART = " " + string.punctuation  # what may stand beside a short item
 
 
 def plain(text: str | None) -> str:
@@ -51,11 +53,14 @@ def closest_end(item: str, text: str) -> tuple[int, int]:
 class ItemFinder:
     """Finds items of one block of a benchmark in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
-        self.items, self.error_rate = items, error_rate
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int) -> None:
+        self.items, self.error_rate, self.min_chars = items, error_rate, min_chars
 
     def __getstate__(self) -> dict:
-        return {"items": self.items, "error_rate": self.error_rate}
+        return {"items": self.items, "error_rate": self.error_rate, "min_chars": self.min_chars}
+
+    def _budget(self, item: str) -> int:
+        return int(len(item) * self.error_rate) if len(item) >= self.min_chars else 0
 
     @cached_property
     def automaton(self):
@@ -63,7 +68,7 @@ class ItemFinder:
 
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text) in enumerate(self.items):
-            count = int(len(text) * self.error_rate) + 1
+            count = self._budget(text) + 1
             cuts = [len(text) * i // count for i in range(count + 1)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[start:end], []).append((number, end))
@@ -82,8 +87,10 @@ class ItemFinder:
         for last, places in self.automaton.iter(text):
             for number, piece_end in places:
                 ident, item = self.items[number]
-                budget = int(len(item) * self.error_rate)
+                budget = self._budget(item)
                 start = last + 1 - piece_end  # of the item, were there no edits before the piece
+                if len(item) < self.min_chars and (text[max(0, start - 1):start] + text[last + 1:last + 2]).strip(_APART):
+                    continue  # a short item inside longer words
                 if start < done.get(number, 0) - budget:
                     continue
                 low = max(0, start - budget)
@@ -132,8 +139,8 @@ def _finders(benchmark: DataFrame, item_col: str, text_col: str, error_rate: flo
     blocks = 1 + chars // BLOCK_CHARS
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("_item", "_text"), F.lit(blocks)) == block).distinct().collect()
-        texts = sorted(((i, plain(t)) for i, t in part if len(plain(t)) >= min_chars), key=str)
-        yield benchmark.sparkSession.sparkContext.broadcast(ItemFinder(texts, error_rate))
+        texts = sorted(((i, plain(t)) for i, t in part if plain(t)), key=str)
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemFinder(texts, error_rate, min_chars))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -143,9 +150,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     edits, start, end (the characters of the document's text it covers).
 
     Case and white space don't count; an item may have one edit for each
-    1 / ``error_rate`` characters.  Items shorter than ``min_chars`` are ordinary
-    phrases and are not searched, nor are null items.  Null and empty documents
-    contain nothing.  A larger benchmark takes more passes, not more memory."""
+    1 / ``error_rate`` characters.  Items shorter than ``min_chars`` have to occur
+    exactly, as whole words.  Null and empty items are not searched; null and empty
+    documents contain nothing.  Repeated rows are each searched.  A larger benchmark
+    takes more passes over the documents."""
     found = None
     for finder in _finders(benchmark, item_col, item_text_col, error_rate, min_chars):
         part = docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(

@@ -134,8 +134,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                     sample_docs: int = SAMPLE_DOCS) -> LanguageModels:
     """Fit models on about ``sample_docs`` documents of each language, chosen by
     a hash of their id, and set the limit of rejection on a tenth of them that
-    the counts leave out.  Rows without text or language are not used; without
-    any, the models know no language."""
+    the counts leave out: half above what all but a hundredth of their characters
+    cost.  Rows without text or language are not used; without any, the models know
+    no language, and they reject none where no document could be left out."""
     rows = labelled.select(F.col(lang_col).alias("_lang"), F.col(text_col).alias("_text"),
                            F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)).alias("_draw")).where("_lang is not null")
     sizes = dict(rows.groupBy("_lang").count().collect())  # a row per language
@@ -145,7 +146,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     for name, n in sizes.items():
         share = F.when(F.col("_lang") == name, int(min(1.0, sample_docs / n) * (1 << 30))).otherwise(share)
     sample = rows.where((F.col("_draw") < share) & F.col("_text").rlike(r"\p{L}"))
-    held = (F.col("_draw") % 10 == 0) & F.lit(sum(sizes.values()) >= 100)
+    held = F.col("_draw") % 10 == 0
     found = (sample.where(~held).select("_lang", "_text").mapInArrow(_counted, "_lang string, _gram bigint, _n bigint")
              .groupBy("_lang", "_gram").agg(F.sum("_n").alias("_n")).toPandas())  # grams of the bounded sample
     counts = {}
@@ -156,9 +157,10 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     if not counts:
         return LanguageModels([], [], 0.0)
     models = fit(counts)
-    unseen = [r[0] for r in _scored(sample.where(held).select("_text"), models, "_text").select("_nats").collect()]
+    unseen = _scored(sample.where(held), models, "_text", F.length("_text").alias("_size")).select("_nats", "_size").collect()
     if unseen:
-        models.limit = 1.25 * max(unseen)
+        nats, sizes = np.array(sorted(unseen)).T
+        models.limit = 1.5 * float(nats[np.searchsorted(np.cumsum(sizes), 0.99 * sizes.sum())])
     return models
 
 

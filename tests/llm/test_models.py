@@ -103,13 +103,13 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     item = "the quick brown fox jumps over the lazy dog while seven wizards watch from a quiet hill"
     bench = spark.createDataFrame([(9, item), (8, None), (7, "a fox")], "item_id bigint, text string")
     edited = "Intro.  " + item.upper().replace("BROWN", "BRWN").replace(" ", "\n ") + " after"
-    rows = [(1, edited), (2, item[:60]), (3, item.replace("quick", "slow").replace("lazy", "big")), (4, None), (5, "a fox"), (6, item * 2)]
+    rows = [(1, edited), (2, item[:60]), (3, item.replace("quick", "slow").replace("lazy", "big")), (4, None), (5, "It was (A  fox)."), (6, item * 2), (7, "a foxglove, pizza fox")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = decontaminate.benchmark_hits(table, bench).collect()
-    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [(1, 9, 1), (6, 9, 0), (6, 9, 0)]
+    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [(1, 9, 1), (5, 7, 0), (6, 9, 0), (6, 9, 0)]
     span = next(r for r in found if r["doc_id"] == 1)
     assert edited[span["start"]:span["end"]].startswith("THE") and edited[span["start"]:span["end"]].endswith("HILL")
-    assert {r["doc_id"] for r in decontaminate.without_benchmark(table, bench).collect()} == {2, 3, 4, 5}
+    assert {r["doc_id"] for r in decontaminate.without_benchmark(table, bench).collect()} == {2, 3, 4, 7}
     assert decontaminate.without_benchmark(docs, bench).columns == docs.columns
     assert decontaminate.benchmark_hits(empty, bench).count() == 0 and decontaminate.benchmark_hits(docs, bench.limit(0)).count() == 0
 
@@ -127,6 +127,19 @@ def test_languages_on_held_out_documents(spark, sf01, docs, empty):
     assert language.in_known_languages(docs, models).columns == docs.columns and language.identify_languages(empty, models).count() == 0
 
 
+def test_few_labels_still_reject_other_languages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'en' and length(text) > 200")
+    odd = [(-i, "Qx", "en") for i in range(1, 12)]  # made up: short labelled texts unlike any other
+    few = docs.orderBy("doc_id").limit(50).select("doc_id", "text", "lang")
+    limit = language.learn_languages(few).limit
+    models = language.learn_languages(few.unionByName(spark.createDataFrame(odd, few.schema)))
+    assert 1 < limit < 4 and abs(models.limit - limit) < 0.2
+    other = "Съешь же ещё этих мягких французских булок, да выпей чаю. " * 3
+    table = spark.createDataFrame([(-1, other)], "doc_id bigint, text string").unionByName(docs.select("doc_id", "text"))
+    kept = {r["doc_id"] for r in language.in_known_languages(table, models).collect()}
+    assert -1 not in kept and len(kept) > 0.95 * docs.count()
+
+
 def test_character_models_are_distributions():
     text = "abracadabraabbacabradab" * 3
     models = language.fit({"x": np.unique(language.grams(text), return_counts=True)})
