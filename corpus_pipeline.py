@@ -19,7 +19,8 @@ from salesdeck.sources.sinks import materialize, new_output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in one of the languages that labelled documents have."""
+    """Documents written in one of the languages that labelled documents have.  Null
+    texts and texts without a letter go; repeated rows share one fate."""
     return in_known_languages(docs, learn_languages(docs))
 
 
@@ -31,22 +32,26 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts; white space does not count.  Null and
+    empty texts are equal, and rows repeated under one id stay together."""
     return _without(docs, exact_copies(docs).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-copies."""
+    """One document of each group of near-copies.  Texts without a word are one group;
+    rows repeated under one id stay together."""
     return _without(docs, near_copies(docs).where("doc_id <> component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no item of the benchmark."""
+    """Documents that contain no item of the benchmark.  Null and empty texts contain
+    none; repeated rows share one fate."""
     return without_benchmark(docs, read_table(spark, folder, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document in sequences of 4096 tokens."""
+    """The place of every document in sequences of 4096 tokens.  Null and empty texts
+    take one token, and repeated rows each have a place."""
     return pack_documents(docs, word_tokenizer_file())
 
 
