@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +48,7 @@ DISGUISE = str.maketrans("013457@$!*", "oleastasii")
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SHOUTED = re.compile(r"[^\W\d_a-z]{3,}!!")
+_SIGN = re.compile(r"[0-9@$!*][a-z]")  # without one, no word is disguised
 _DISGUISED = re.compile(r"\b[a-z]+[0-9@$!*][a-z0-9@$!*]*[a-z]\b")
 
 
@@ -69,33 +70,46 @@ class Voter:
         return YES if odds > 1 else NO if odds < 0 else NOTHING
 
 
+class WordCache(dict):
+    """What ``find`` gives for each word, worked out once; it is emptied when full."""
+
+    def __init__(self, find: Callable[[str], float]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> float:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        self[word] = found = self.find(word)
+        return found
+
+    def __reduce__(self) -> tuple:
+        return WordCache, (self.find,)
+
+
 class Voters:
     """Five fixed voters, and one for each list of learned terms."""
 
     def __init__(self, learned: list[tuple[Voter, set[str]]]) -> None:
         self.lists = [set(INSULTS), set(CONTEMPT), *(terms for _, terms in learned)]
         self.voters = [Voter()] * 5 + [voter for voter, _ in learned]
-        self.known: dict[str, int] = {}
+        self.known = WordCache(self._lists_with)
 
     def _lists_with(self, word: str) -> int:
         """A bit for each list that has a term of ``word``."""
-        if word not in self.known:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            terms = word_terms(word)
-            self.known[word] = sum(1 << i for i, own in enumerate(self.lists) if not own.isdisjoint(terms))
-        return self.known[word]
+        terms = word_terms(word)
+        return sum(1 << i for i, own in enumerate(self.lists) if not own.isdisjoint(terms))
 
     def votes(self, text: str | None) -> str:
         text = text or ""
         lower = text.lower()
         words = _WORD.findall(lower)
-        found = [(at, lists) for at, lists in enumerate(map(self._lists_with, words)) if lists]
+        found = [(at, lists) for at, lists in enumerate(map(self.known.__getitem__, words)) if lists]
         hits = [sum(lists >> i & 1 for _, lists in found) for i in range(len(self.lists))]
         patterns = [
             sum(lists & 3 > 0 and not ADDRESS.isdisjoint(words[max(0, at - 3):at]) for at, lists in found),
-            len(_SHOUTED.findall(text)),
-            sum(self._lists_with(w.translate(DISGUISE)) & 3 > 0 for w in _DISGUISED.findall(lower))]
+            len(_SHOUTED.findall(text)) if "!!" in text else 0,
+            sum(self.known[w.translate(DISGUISE)] & 3 > 0 for w in _DISGUISED.findall(lower)) if _SIGN.search(lower) else 0]
         return "".join(voter.vote(n, len(words)) for voter, n in zip(self.voters, hits[:2] + patterns + hits[2:]))
 
 
@@ -157,19 +171,15 @@ class ToxicityModel:
 
     def __init__(self, weights: dict[str, float], offset: float, slope: float) -> None:
         self.weights, self.offset, self.slope = weights, offset, slope
-        self.known: dict[str, float] = {}
+        self.known = WordCache(self._weight)
 
     def _weight(self, word: str) -> float:
-        if word not in self.known:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = sum(self.weights.get(term, 0.0) for term in word_terms(word))
-        return self.known[word]
+        return sum(self.weights.get(term, 0.0) for term in word_terms(word))
 
     def score(self, text: str | None) -> float:
         words = _WORD.findall((text or "").lower())
         root = max(1, len(words)) ** 0.5
-        margin = sum(map(self._weight, words)) / root + self.offset + self.slope * root
+        margin = sum(map(self.known.__getitem__, words)) / root + self.offset + self.slope * root
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
