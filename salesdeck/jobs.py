@@ -230,7 +230,7 @@ def sampled_category_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate top ten product names from a bounded-memory sketch."""
+    """Top ten product names, from one running sum per product."""
     s = _star(spark, folder)
     return sampling.approx_top_products(s.fact_sales, s.dim_product)
 
