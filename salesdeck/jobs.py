@@ -25,7 +25,9 @@ from salesdeck.sources.months import month_folders, read_months, write_month, wr
 from salesdeck.sources.releases import Parts, current_release, publish, read_released, write_parts
 from salesdeck.sources.sinks import (
     current_folder,
+    finished_folders,
     new_output_folder,
+    read_table_at,
     replace_partitions,
     replace_table,
     staged,
@@ -497,12 +499,15 @@ def release_quarantined_sales(spark: SparkSession, folder: str, output: str | No
         read_released(spark, out, "fact_sales_quarantine", WAITING).select("sales_id", F.lit(False).alias("released"), "reasons"))
 
 
-def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the extract, then account for its rows per store and month:
-    received, copies, accepted and rejected, as written."""
-    star = _star(spark, folder)
-    return loading.reconcile(star.fact_sales, *_write_sales_load(
-        star, default_load_ts(star.fact_sales), new_output_folder(spark, "reconcile")))
+    received, copies, accepted and rejected, as written.  The months that do not
+    balance are a table of their own, ``unbalanced_months``."""
+    star, out = _star(spark, folder), output or new_output_folder(spark, "reconcile")
+    months = replace_table(loading.reconcile(star.fact_sales, *_load_and_publish(
+        star, default_load_ts(star.fact_sales), out)), f"{out}/reconciled_months")
+    replace_table(loading.unbalanced(months), f"{out}/unbalanced_months")
+    return months
 
 
 def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -> None:
@@ -778,8 +783,11 @@ def stream_load_sales(spark: SparkSession, folder: str, output: str | None = Non
     out = output or new_output_folder(spark, "stream_load_sales")
     sales = stream_table(spark, folder, "fact_sales")
     s = _star(spark, folder)
+    # the first start's load time holds for later ones, whatever has arrived since
+    if not finished_folders(spark, f"{out}/load_time"):
+        replace_table(spark.createDataFrame([(default_load_ts(s.fact_sales),)], "load_ts timestamp"), f"{out}/load_time")
     _stream_to_end(sales_streams.load_sales_stream(
-        sales, s, default_load_ts(s.fact_sales), f"{out}/fact_sales",
+        sales, s, read_table_at(spark, f"{out}/load_time").first()[0], f"{out}/fact_sales",
         f"{out}/fact_sales_quarantine", f"{out}/_checkpoint"))
     return read_log(spark, f"{out}/fact_sales", sales_streams.LOADED_COLUMNS).select(*loading.FACT_COLUMNS)
 

@@ -124,6 +124,12 @@ def reconcile(fact: DataFrame, loaded: DataFrame, quarantine: DataFrame) -> Data
         "accepted_rows", "rejected_rows", "accepted_net", "rejected_net")
 
 
+def unbalanced(months: DataFrame) -> DataFrame:
+    """The store months of ``reconcile`` with sales that are neither in the fact table
+    nor in the quarantine, or in both."""
+    return months.where("received_rows <> copy_rows + accepted_rows + rejected_rows")
+
+
 # ------------------------------------------------------------------ dimensions
 
 def _checked_dimension(df: DataFrame, not_null: list[str], lengths: list[tuple[str, int]],

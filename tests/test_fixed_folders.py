@@ -12,7 +12,8 @@ from salesdeck.__main__ import job_names
 from salesdeck.plans import loading
 from salesdeck.sources.months import month_folders, read_months, write_month, write_months
 from salesdeck.sources.sinks import read_table_at, replace_table
-from salesdeck.sources.tables import FACT_SALES, read_star
+from salesdeck.sources.tables import FACT_SALES, read_star, read_table
+from tests.conftest import data_dir
 from tests.test_streaming import _sorted, _staged, split_table
 
 
@@ -45,6 +46,31 @@ def test_the_command_line_offers_every_job():
     assert {"daily_sales", "refresh_dashboard", "stream_signups", "reconcile_load"} <= set(job_names())
 
 
+def test_a_restarted_load_keeps_its_load_time(spark):
+    src, out = f"{data_dir()}/sf0.001", tempfile.mkdtemp(prefix="tables-")
+    folder = tempfile.mkdtemp(prefix="stream-")
+    for name in ("dim_date", "dim_product", "dim_store", "dim_customer"):
+        Path(f"{folder}/{name}.parquet").symlink_to(f"{src}/{name}.parquet")
+    files = split_table(src, "fact_sales", 2, folder)
+    _staged(folder, files, 1)
+    first = jobs.default_load_ts(read_table(spark, folder, "fact_sales"))
+    jobs.stream_load_sales(spark, folder, out)
+    _staged(folder, files, 2)
+    assert jobs.default_load_ts(read_table(spark, folder, "fact_sales")) > first
+    loaded = jobs.stream_load_sales(spark, folder, out)
+    assert _sorted(loaded) == _sorted(loading.load_warehouse(read_star(spark, src), first))
+
+
+def test_months_that_do_not_balance_are_listed(spark):
+    src, out = f"{data_dir()}/sf0.001", tempfile.mkdtemp(prefix="tables-")
+    months = jobs.reconcile_load(spark, src, out)
+    assert months.count() and read_table_at(spark, f"{out}/unbalanced_months").count() == 0
+    star = read_star(spark, src)
+    lost = read_months(spark, f"{out}/fact_sales", FACT_SALES).where("sales_id % 500 <> 7")
+    found = loading.unbalanced(loading.reconcile(star.fact_sales, lost, read_table_at(spark, f"{out}/fact_sales_quarantine")))
+    assert 0 < found.count() < months.count()
+
+
 def test_a_month_is_reloaded_alone(spark, sf001):
     star, out = read_star(spark, sf001), tempfile.mkdtemp(prefix="tables-")
     month, cutoff = dt.date(2026, 3, 1), dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
