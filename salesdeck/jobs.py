@@ -512,28 +512,38 @@ def reconcile_load(spark: SparkSession, folder: str, output: str | None = None)
 
 def append_batch(star: Star, load_ts, table: str, quarantine: str, batch: str) -> None:
     """Append the accepted rows of ``star.fact_sales`` (a raw batch) to the fact
-    table at ``table``, partitioned by ``load_batch``.
+    table at ``table``, partitioned by ``load_batch`` and month.
 
-    Rows whose sales_id is already in another batch are skipped; the batch's
-    own partition is replaced, so running the same batch again, or after a
+    Rows whose sales_id is already in another batch are skipped.  Copies of a sale
+    have its date, so only the months that the batch has sales of are searched.  The
+    batch's own partitions are replaced, so running the same batch again, or after a
     stop part way, leaves the table as one clean run would."""
     spark = star.fact_sales.sparkSession
-    checked = loading.check_sales(star, load_ts).withColumn("load_batch", F.lit(batch))
-    if _exists(spark, table):
-        others = read_loaded_fact(spark, table).where(F.col("load_batch") != batch)
-        checked = checked.join(others.select("sales_id"), "sales_id", "left_anti")
+    checked = loading.check_sales(star, load_ts).select(
+        "*", F.lit(batch).alias("load_batch"), F.date_format("date_key", "yyyy-MM").alias("ym"))
     with staged(checked, "append-stage") as batch_rows:
-        replace_partitions(batch_rows.where(F.size("reasons") == 0)
-                           .select(*loading.FACT_COLUMNS, "load_batch")
-                           .sortWithinPartitions("date_key"), table, ["load_batch"])
-        replace_partitions(batch_rows.where(F.size("reasons") > 0)
+        new = batch_rows
+        if _exists(spark, table):
+            new = new.join(sales_of_other_batches(batch_rows, table, batch), "sales_id", "left_anti")
+        replace_partitions(new.where(F.size("reasons") == 0)
+                           .select(*loading.FACT_COLUMNS, "load_batch", "ym")
+                           .sortWithinPartitions("ym", "date_key"), table, ["load_batch", "ym"])
+        replace_partitions(new.where(F.size("reasons") > 0)
                            .select("sales_id", "reasons", "load_batch"), quarantine, ["load_batch"])
 
 
+def sales_of_other_batches(batch_rows: DataFrame, table: str, batch: str) -> DataFrame:
+    """The sales_ids that other batches loaded in the months of ``batch_rows``; files
+    of other months are not opened."""
+    months = [r.ym for r in batch_rows.where(F.size("reasons") == 0).select("ym").distinct().collect()]  # of the calendar
+    return read_loaded_fact(batch_rows.sparkSession, table).where(
+        (F.col("load_batch") != batch) & F.col("ym").isin(months)).select("sales_id")
+
+
 #: The quarantine keeps whole sales, so that they can be judged again.
 WAITING = StructType(FACT_SALES.fields + [StructField("reasons", ArrayType(StringType()), True)])
 
-LOADED_FACT = StructType(FACT_SALES.fields + [StructField("load_batch", StringType(), True)])
+LOADED_FACT = StructType(FACT_SALES.fields + [StructField("load_batch", StringType(), True), StructField("ym", StringType(), True)])
 
 
 def read_loaded_fact(spark: SparkSession, path: str) -> DataFrame:

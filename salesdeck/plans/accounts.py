@@ -36,7 +36,10 @@ USER_COLUMNS = ["id", "email", "display_name", "last_login", "created_at"]
 def normalize_signups(signups: DataFrame, keep=()) -> DataFrame:
     """One row per signup_id with e-mail and display name trimmed the way the
     form does (null becomes '').  ``keep`` names extra columns to carry along."""
-    posts = signups.distinct()
+    return _trimmed(signups.distinct(), keep)
+
+
+def _trimmed(posts: DataFrame, keep=()) -> DataFrame:
     return posts.select(
         "signup_id",
         "submitted_at",
@@ -72,6 +75,13 @@ def _with_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_ck", F.when(email != "", collation_key(email)))
 
 
+def judged_posts(posts: DataFrame, keep=()) -> DataFrame:
+    """Each post, copies too, as ``normalize_signups`` has it, with ``reasons`` and
+    the collation key ``_ck`` of its e-mail.  No row needs another one, so ``posts``
+    may be a stream."""
+    return _with_key(signup_reasons(_trimmed(posts, keep)))
+
+
 def taken_pairs(keyed_signups: DataFrame, keyed_accounts: DataFrame) -> DataFrame:
     """(signup_id, user_id) for each account whose e-mail equals the sign-up's."""
     return keyed_signups.where(F.col("_ck").isNotNull()).select("signup_id", "_ck").join(

@@ -3,9 +3,13 @@ from a sign-up stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from salesdeck.functions.text import collation_key, form_trim
 from salesdeck.plans import accounts
@@ -110,34 +114,67 @@ def with_arrival(signups: DataFrame) -> DataFrame:
         "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("arrival"))
 
 
+class FirstPostPerEmail(StatefulProcessor):
+    """Gives every post of an e-mail its outcome, once.
+
+    The state of an e-mail is whether an account has it, and which posts were
+    handled; so a post is judged without a look at what earlier micro-batches wrote."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.owned = handle.getValueState("owned", "owned boolean")
+        self.handled = handle.getMapState("handled", "signup_id bigint", "handled boolean")
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        self.owned.update((True,))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        place = lambda row: tuple(row.arrival.values())
+        posts: dict[int, Row] = {}
+        for row in rows:  # of the copies of a post, the first counts
+            if row.signup_id not in posts or place(row) < place(posts[row.signup_id]):
+                posts[row.signup_id] = row
+        new = [row for ident, row in posts.items() if not self.handled.containsKey((ident,))]
+        taken = self.owned.exists()
+        winner = None if taken else min((row for row in new if not len(row.reasons)), key=place, default=None)
+        for row in new:
+            self.handled.updateValue((row.signup_id,), (True,))
+            outcome = "invalid" if len(row.reasons) else "taken" if taken else "accepted" if row is winner else "repeated"
+            yield Row(**{**row.asDict(), "taken": taken, "outcome": outcome})
+        if winner:
+            self.owned.update((True,))
+
+    def close(self) -> None:
+        pass
+
+
 def signups_stream(signups: DataFrame, users: DataFrame, added_path: str, rejected_path: str,
                    checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Register sign-ups as they arrive, in stored row order.
 
-    Of the copies of a post, the first counts; posts that an earlier
-    micro-batch handled are skipped.  Each micro-batch is classified against
-    the starting accounts and the users registered before it (earlier batch
-    ids only, so a replayed batch sees exactly what it saw the first time);
-    the first post per e-mail wins, and ids continue from the largest so far."""
+    The first valid post for an e-mail that no account has wins; the stream's state
+    starts from the e-mails of ``users`` and keeps those registered since.  Ids
+    continue from the largest so far, which each micro-batch leaves to the next in
+    ``<added_path>_last_id``.  A replayed micro-batch gives what it gave before."""
     spark = signups.sparkSession
     base_id = users.agg(F.max("id")).first()[0] or 0
-    # the starting accounts' collation keys, computed once for the whole stream
-    account_keys = materialize(accounts.keyed_users(users).select("id", "_ck"), "signup-account-keys")
+    last_ids = f"{added_path}_last_id"
+    # posts without an e-mail have no key in common: each is a group of its own
+    alone = F.when(F.col("_ck").isNull(), F.col("signup_id")).alias("_alone")
+    posts = accounts.judged_posts(with_arrival(signups), ARRIVAL).select("*", alone)
+    owned = accounts.keyed_users(users).select("_ck").distinct().withColumn("_alone", F.lit(None).cast("bigint"))
+    outcomes = StructType([*posts.schema.fields, StructField("taken", BooleanType()), StructField("outcome", StringType())])
+    judged = posts.groupBy("_ck", "_alone").transformWithState(
+        FirstPostPerEmail(), outcomes, "Append", "None", owned.groupBy("_ck", "_alone"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        registered = read_log(spark, added_path, ADDED_COLUMNS, before=batch_id)
-        handled = registered.select("signup_id").union(
-            read_log(spark, rejected_path, REJECTED_COLUMNS, before=batch_id).select("signup_id"))
-        first = batch.groupBy("signup_id").agg(F.min(F.struct(
-            "arrival", "submitted_at", "email", "display_name")).alias("_post")).select("signup_id", "_post.*")
-        posts = first.join(handled, "signup_id", "left_anti")
-        keys = account_keys.unionByName(registered.select("id", F.col("email_key").alias("_ck")))
-        with staged(accounts.classify_signups(posts, None, order=ARRIVAL, account_keys=keys), "posts") as classified:
-            last = registered.agg(F.greatest(F.max("id"), F.lit(base_id)).alias("id"))
+        last = spark.read.schema("id bigint").parquet(f"{last_ids}/batch_id={batch_id - 1}").first()[0] if batch_id else base_id
+        with staged(batch, "posts") as classified:
             winners = classified.where("outcome = 'accepted'").withColumnRenamed("_ck", "email_key")
-            write_version(accounts.new_users(winners, last, ARRIVAL, keep=["email_key", "signup_id"]), added_path, batch_id)
+            write_version(accounts.new_users(winners, spark.range(last, last + 1), ARRIVAL, keep=["email_key", "signup_id"]),
+                          added_path, batch_id)
             write_version(classified.where("outcome <> 'accepted'").select(
                 "signup_id", "submitted_at", "email", "display_name", "reasons", "taken", "outcome"),
                 rejected_path, batch_id)
+            write_version(winners.agg((F.count(F.lit(1)) + last).alias("id")), last_ids, batch_id)
 
-    return start_stream(with_arrival(signups), handle, checkpoint, "append", available_now)
+    return start_stream(judged, handle, checkpoint, "append", available_now)

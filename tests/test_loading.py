@@ -104,6 +104,19 @@ def test_append_equals_one_full_load_and_reruns_change_nothing(spark, sf001, cut
     assert _table(jobs.read_loaded_fact(spark, table)) == first
 
 
+def test_an_append_opens_only_the_months_it_has_sales_of(spark, sf001):
+    star = read_star(spark, sf001)
+    out = tempfile.mkdtemp(prefix="append-")
+    march = F.date_format("date_key", "yyyy-MM") == "2026-03"
+    from dataclasses import replace
+    jobs.append_batch(star, LOAD_TS, f"{out}/fact", f"{out}/quarantine", "initial")
+    batch = loading.check_sales(replace(star, fact_sales=star.fact_sales.where(march)), LOAD_TS).withColumn("ym", F.lit("2026-03"))
+    others = jobs.sales_of_other_batches(batch, f"{out}/fact", "march")
+    assert others.count() == loading.load_warehouse(star, LOAD_TS).where(march).count()
+    filters = others._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert "ym" in filters and "2026-03" in filters
+
+
 def test_customer_load_rules(spark, folder):
     raw = load(folder, "dim_customer").drop_duplicates()
     got = {tuple(r) for r in jobs.load_customers(spark, folder).collect()}

@@ -228,6 +228,29 @@ def test_signup_stream_first_post_wins_across_batches(spark, sf001):
     assert sorted(ids) == list(range(base + 1, base + 1 + len(ids)))
 
 
+def test_signups_are_judged_without_the_logs_of_earlier_batches(spark, sf001):
+    """Posts made up for the test; the users logged by the first micro-batch are moved away
+    before the second, which must still know their e-mails."""
+    dest, out = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-out-")
+    users = read_table(spark, sf001, "users")
+    Path(f"{dest}/signups.parquet").mkdir()
+
+    def post(part, rows):
+        table = spark.createDataFrame([(i, dt.datetime(2026, 1, 1), email, name) for i, email, name in rows],
+                                      read_table(spark, sf001, "signups").schema)
+        pq.write_table(table.toArrow(), f"{dest}/signups.parquet/part-{part}.parquet")
+        _run(account_streams.signups_stream(stream_table(spark, dest, "signups", 1), users, f"{out}/a{part}", f"{out}/r", f"{out}/c"))
+
+    post(0, [(1, "new@example.com", "A"), (2, " NEW@example.com", "B"), (3, "", "C"), (4, "", "D")])
+    base = users.agg({"id": "max"}).first()[0]
+    assert [r.id for r in spark.read.parquet(f"{out}/a0").collect()] == [base + 1]
+    Path(f"{out}/a0_last_id").rename(f"{out}/a1_last_id")
+    post(1, [(1, "new@example.com", "A"), (5, "New@Example.com", "E"), (6, "other@example.com", "F"), (3, "", "C")])
+    assert [(r.id, r.signup_id) for r in spark.read.parquet(f"{out}/a1").collect()] == [(base + 2, 6)]
+    rejected = {(r.signup_id, r.outcome, r.batch_id) for r in spark.read.parquet(f"{out}/r").collect()}
+    assert rejected == {(2, "repeated", 0), (3, "invalid", 0), (4, "invalid", 0), (5, "taken", 1)}
+
+
 def test_quality_stream_equals_the_report(spark, sf001, odd):
     for source in (sf001, odd):
         dest, out = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-out-")
