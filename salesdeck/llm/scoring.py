@@ -7,6 +7,10 @@ as its number of pairs asks for, and answers every chunk from it; so filters
 grow with the corpus, and no task holds more than one of them.  A count is stored
 as its level on a logarithmic scale: the pair is entered once for each level up to
 its own, and read back by probing level after level until one is missing.
+
+The chance of a word after another one is the pair's count plus a share for every
+word, over the exact count of the first word.  So the chances of all next words add
+to 1, but for what the levels round.
 """
 
 from __future__ import annotations
@@ -25,11 +29,14 @@ from salesdeck.sources.sinks import materialize
 
 SEGMENT_TOKENS = 1 << 20  # at most, that a segment answers for on average
 SEGMENT_BITS = 6  # at least, so that small inputs are spread too
-PROBES = 8  # bits per entry
-ENTRY_BITS = 12  # of a filter, at least, for each entry: one absent level in 250 is found
+PROBES = 10  # bits per entry
+ENTRY_BITS = 18  # of a filter, at least, for each entry: one absent level in 7,000 is found
 CHUNK_CHARS = 4_000_000
-DISCOUNT = 0.75
-LEVELS = 128  # more than any 64-bit count has
+PRIOR = 1.0  # between 0.5 and 2, held-out texts are about equally likely
+#: The smallest count of each level: every count to 16, then eight for each doubling.
+FIRST_COUNTS = np.unique(np.ceil(2.0 ** (np.arange(8 * 62) / 8))).astype(np.int64)
+#: What a level counts as: the middle of its counts, and 0 for no level.
+LEVEL_COUNTS = np.concatenate([[0.0], (FIRST_COUNTS + np.append(FIRST_COUNTS[1:], FIRST_COUNTS[-1] + 1) - 1) / 2])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -69,55 +76,51 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mixed(mixed(_before(tokens)) * np.uint64(3) + tokens)
 
 
-def _levels(counts: np.ndarray) -> np.ndarray:
-    """Two levels for each doubling, from 1 for a single one; 0 for none."""
-    return np.where(counts > 0, 1 + np.floor(2 * np.log2(np.maximum(counts, 1)) + 1e-9), 0).astype(np.int64)
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    """The level of each count, from 1 for a single one; 0 for none."""
+    return np.searchsorted(FIRST_COUNTS, counts, "right")
 
 
 @dataclass
 class CountFilter:
-    """``segments`` Bloom filters in a row; a key's top bits choose its own."""
+    """A Bloom filter of keys at levels."""
 
-    segment_bits: int  # 2 ** segment_bits segments
-    size: int  # bytes of each
-    cells: np.ndarray
+    bits: np.ndarray  # a power of two, eight to a byte
 
-    def _start(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _probes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """First bit and step of the probes for ``level``."""
         own = mixed(keys + np.uint64(level * 0x632BE59BD9B4E019 & (1 << 64) - 1))
         return own, own >> np.uint64(32) | np.uint64(1)
 
-    def enter(self, keys: np.ndarray, levels: np.ndarray) -> None:
-        """Enter keys of one segment; ``cells`` holds a byte for each bit then."""
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            bit, step = self._start(keys[levels >= level], level)
-            for _ in range(PROBES):
-                self.cells[bit & np.uint64(8 * self.size - 1)] = 1
-                bit += step
-
     def level(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, 0 if it was not entered."""
-        found, alive, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-        first = (keys >> np.uint64(64 - self.segment_bits) if self.segment_bits else keys * np.uint64(0)) * np.uint64(self.size)
-        while len(alive) and level < LEVELS:
-            bit, step = self._start(keys, level)
+        found, alive, last = np.zeros(len(keys), np.int64), np.arange(len(keys)), np.uint64(8 * len(self.bits) - 1)
+        for level in range(1, len(LEVEL_COUNTS)):
+            bit, step = self._probes(keys[alive], level)
             for _ in range(PROBES):
-                cell = bit & np.uint64(8 * self.size - 1)
-                byte = self.cells[first + (cell >> np.uint64(3))]
-                hit = np.flatnonzero(byte >> (cell & np.uint64(7)).astype(np.uint8) & 1)
-                keys, first, alive, step = keys[hit], first[hit], alive[hit], step[hit]
+                cell = bit & last
+                hit = np.flatnonzero(self.bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1)
+                alive, step = alive[hit], step[hit]
                 bit = bit[hit] + step
+            if not len(alive):
+                break
             found[alive] = level
-            level += 1
         return found
 
 
 def filled_filter(keys: np.ndarray, levels: np.ndarray) -> CountFilter:
-    """A filter with room for all ``keys`` at their ``levels``."""
-    size = 1 << max(3, (int(levels.sum()) * ENTRY_BITS // 8).bit_length())
-    filled = CountFilter(0, size, np.zeros(8 * size, np.uint8))
-    filled.enter(keys[levels > 0], levels[levels > 0])
-    return CountFilter(0, size, np.packbits(filled.cells, bitorder="little"))
+    """A filter with room for all ``keys``, each entered at every level up to its own."""
+    size = 8 << max(3, (int(levels.sum()) * ENTRY_BITS // 8).bit_length())
+    cells = np.zeros(size, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        kept = levels >= level
+        keys, levels = keys[kept], levels[kept]
+        bit, step = CountFilter._probes(keys, level)
+        for _ in range(PROBES):
+            cells[bit & np.uint64(size - 1)] = True
+            bit += step
+    return CountFilter(np.packbits(cells, bitorder="little"))
 
 
 def _numbered(batches: Iterator[pa.RecordBatch], learned: bool) -> Iterator[pa.RecordBatch]:
@@ -153,8 +156,7 @@ def _asked(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
 
 def _answers(table: pa.Table) -> pa.Table:
     """For each chunk, the exact counts of its words of a segment and the levels
-    of its pairs.  One more row has, by level, how many words and pairs there are
-    and their counts."""
+    of its pairs; and how many words the segment has, and tokens of them."""
     def summed(name: str, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         parts = [unpacked(x, kind) for x in table.column(f"_{name}s").to_pylist()]
         counts = np.concatenate([unpacked(x, np.uint32) for x in table.column(f"_{name}_n").to_pylist()])
@@ -163,94 +165,54 @@ def _answers(table: pa.Table) -> pa.Table:
 
     _, word_n, word_at, word_cuts = summed("word", np.uint64)
     pairs, pair_n, pair_at, pair_cuts = summed("pair", np.uint32)
-    pairs, pair_levels = pairs.astype(np.uint64), _levels(pair_n)
-    found = filled_filter(pairs, pair_levels).level(pairs).astype(np.uint8)
-    sums = np.array([np.bincount(levels, weights, LEVELS) for levels, n in ((_levels(word_n), word_n), (pair_levels, pair_n))
-                     for weights in (None, n)], np.float64)
-    segment = table.column("_segment")[0].as_py()
+    pairs = pairs.astype(np.uint64)
+    found = filled_filter(pairs, levels_of(pair_n)).level(pairs).astype(np.uint16)
     return pa.table({
-        "_of": pa.array([*table.column("_of").to_pylist(), -1 - segment], pa.int64()),
-        "_segment": pa.array([segment] * (len(table) + 1), pa.int32()),
-        "_word_n": pa.array([*map(packed, np.split(word_n[word_at], word_cuts)), None], pa.binary()),
-        "_levels": pa.array([*(x.tobytes() for x in np.split(found[pair_at], pair_cuts)), sums.tobytes()], pa.binary())})
-
-
-_READ = ("_learned boolean, _ids array<bigint>, _starts binary, _known binary, _logs binary, "
-         "_word_levels binary, _pair_levels binary, _sums binary")
-
-
-def _read(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-    """The levels of a chunk's tokens and pairs, and by text how many words are
-    known and the logarithms of their counts; or the sums of a segment."""
-    names = [field.split()[0] for field in _READ.split(", ")]
-    kinds = [pa.bool_(), pa.list_(pa.int64()), *[pa.binary()] * 6]
-    if not len(chunk):
-        values = [None] * 7 + [answers.column("_levels")[0].as_py()]
-    else:
-        row, answers = chunk.to_pylist()[0], answers.sort_by("_segment")
-        places, starts = unpacked(row["_places"], np.uint32), np.frombuffer(row["_starts"], np.int64)
-        counts = np.concatenate([unpacked(x, np.int64) for x in answers.column("_word_n").to_pylist()])
-        found = np.frombuffer(b"".join(answers.column("_levels").to_pylist()), np.uint8)
-        _, pair_at = np.unique(_pairs(unpacked(row["_words"], np.uint64)[places]), return_inverse=True)
-        values = [row["_learned"], row["_ids"], row["_starts"],
-                  np.add.reduceat((counts > 0).astype(np.int64)[places], starts).tobytes(),
-                  np.add.reduceat(np.log10(counts + 0.5)[places], starts).tobytes(),
-                  _levels(counts).astype(np.uint8)[places].tobytes(), found[pair_at].tobytes(), None]
-    return pa.table({name: pa.array([value], kind) for name, value, kind in zip(names, values, kinds)})
-
-
-@dataclass
-class LanguageModel:
-    """Discounted pair counts, interpolated with discounted word counts; all
-    words never seen share what the discounts leave."""
-
-    word_mean: np.ndarray  # mean count of the words of each level
-    pair_mean: np.ndarray
-    tokens: int
-    kinds: int
-    pair_share: np.ndarray  # of the probability, by the first word's level
-
-    def log10(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Log-probability of each token, from its level and that of its pair."""
-        single = np.where(words > 0, self.word_mean[words] - DISCOUNT, DISCOUNT * max(1, self.kinds)) / max(1, self.tokens)
-        before = _before(words)
-        pair = np.where((pairs > 0) & (before > 0), self.pair_mean[pairs] - DISCOUNT, 0.0)
-        return np.log10(np.minimum(1.0, pair / np.maximum(1, self.word_mean)[before] + (1 - self.pair_share)[before] * single))
-
-
-def _pair_shares(batches: Iterator[pa.RecordBatch], pair_mean: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """By the first word's level: tokens, and those that a stored pair explains."""
-    for batch in batches:
-        for words, pairs in zip(*(c.to_pylist() for c in batch.columns)):
-            before, pairs = _before(np.frombuffer(words, np.uint8)), np.frombuffer(pairs, np.uint8)
-            explained = np.where(pairs > 0, 1 - DISCOUNT / pair_mean[pairs], 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(LEVELS)), pa.array(np.bincount(before, minlength=LEVELS)),
-                 pa.array(np.bincount(before, explained, LEVELS))], ["_level", "_n", "_explained"])
-
-
-def _scored(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    scale = np.log10(model.tokens + 0.5 * (model.kinds + 1))
-    for batch in batches:
-        for row in batch.to_pylist():
-            starts, words, pairs = (np.frombuffer(row[name], kind) for name, kind in (
-                ("_starts", np.int64), ("_word_levels", np.uint8), ("_pair_levels", np.uint8)))
-            sizes = np.diff(np.append(starts, len(words)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["_ids"], pa.int64()), pa.array(sizes), pa.array(np.frombuffer(row["_known"], np.int64)),
-                 pa.array(np.full(len(sizes), model.tokens)), pa.array(np.frombuffer(row["_logs"]) - sizes * scale),
-                 pa.array(np.add.reduceat(model.log10(words, pairs), starts))],
-                ["_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-
-def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        "_of": table.column("_of"), "_segment": table.column("_segment"),
+        "_word_n": pa.array([packed(x) for x in np.split(word_n[word_at], word_cuts)], pa.binary()),
+        "_levels": pa.array([packed(x) for x in np.split(found[pair_at], pair_cuts)], pa.binary()),
+        "_kinds": pa.array([int((word_n > 0).sum())] * len(table), pa.int64()),
+        "_tokens": pa.array([int(word_n.sum())] * len(table), pa.int64())})
+
+
+def next_word_chance(pair_n: np.ndarray, before_n: np.ndarray, chance: np.ndarray, prior: float) -> np.ndarray:
+    """The chance of a word after another: the counts of the pair and of the first word,
+    with ``prior`` more tokens after each word that are spread by ``chance``."""
+    return (np.minimum(pair_n, before_n) + prior * chance) / (before_n + prior)
+
+
+_SCORES = "_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+
+
+def _scored(chunk: pa.Table, answers: pa.Table, prior: float) -> pa.Table:
+    """The scores of a chunk's texts.  Every segment answers every chunk, so the
+    answers hold the number of all tokens and words too."""
+    row, answers = chunk.to_pylist()[0], answers.sort_by("_segment")
+    places, starts = unpacked(row["_places"], np.uint32), np.frombuffer(row["_starts"], np.int64)
+    tokens, kinds = (sum(answers.column(name).to_pylist()) for name in ("_tokens", "_kinds"))
+    counts = np.concatenate([unpacked(x, np.int64) for x in answers.column("_word_n").to_pylist()])[places]
+    levels = np.concatenate([unpacked(x, np.uint16) for x in answers.column("_levels").to_pylist()])
+    _, pair_at = np.unique(_pairs(unpacked(row["_words"], np.uint64)[places]), return_inverse=True)
+    chance = (counts + 0.5) / (tokens + 0.5 * (kinds + 1))
+    pair_n = np.where(counts > 0, LEVEL_COUNTS[levels[pair_at]], 0)
+    sizes = np.diff(np.append(starts, len(places)))
+    columns = (row["_ids"], sizes, np.add.reduceat((counts > 0).astype(np.int64), starts), np.full(len(sizes), tokens),
+               np.add.reduceat(np.log10(chance), starts),
+               np.add.reduceat(np.log10(next_word_chance(pair_n, _before(counts), chance, prior * np.sqrt(kinds + 1))), starts))
+    kinds_of = [pa.int64()] * 4 + [pa.float64()] * 2
+    return pa.table({field.split()[0]: pa.array(values, kind) for field, values, kind in zip(_SCORES.split(", "), columns, kinds_of)})
+
+
+def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text",
+                prior: float = PRIOR) -> DataFrame:
     """One row per document: ``id_col``, n_tokens, n_known, train_tokens,
     base_score, score.
 
     The model is learned from the rows where ``learned`` is true.  score is its
     log10 probability of the text, base_score that of single words with half a
-    count added to each, from exact counts.  Null and empty texts are one token,
-    the end; repeated rows are scored alike."""
+    count added to each, from exact counts.  Single words weigh beside the pairs
+    like ``prior`` tokens times the square root of the number of words.  Null and empty texts are one token, the end;
+    repeated rows are scored alike."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).alias("_text"),
                         F.coalesce(learned, F.lit(False)).alias("_learn"))
     numbered = lambda flag: texts.where(F.col("_learn") == flag).select("_id", "_text").mapInArrow(
@@ -261,21 +223,10 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     answers = (chunks.select("_chunk", "_learned", "_words", "_places")
                .mapInArrow(lambda batches: _asked(batches, bits),
                            "_segment int, _of bigint, _words binary, _word_n binary, _pairs binary, _pair_n binary")
-               .groupBy("_segment").applyInArrow(_answers, "_of bigint, _segment int, _word_n binary, _levels binary"))
-    read = materialize(chunks.groupBy("_chunk").cogroup(answers.groupBy("_of")).applyInArrow(_read, _READ), "levels", "zstd")
-    sums = np.zeros((4, LEVELS))
-    for own, in read.where("_sums is not null").select("_sums").toLocalIterator():
-        sums += np.frombuffer(own).reshape(4, LEVELS)
-    nominal = np.tile(2 ** np.arange(-0.5, 63.5, 0.5), (2, 1))  # for levels that no count has
-    means = np.divide(sums[1::2], sums[::2], out=nominal, where=sums[::2] > 0)
-    model = LanguageModel(means[0], means[1], int(sums[1].sum()), int(sums[0, 1:].sum()), np.zeros(LEVELS))
-    shares = read.where("_learned").select("_word_levels", "_pair_levels").mapInArrow(
-        lambda batches: _pair_shares(batches, means[1]), "_level bigint, _n bigint, _explained double")
-    for level, n, explained in shares.groupBy("_level").agg(F.sum("_n"), F.sum("_explained")).collect():  # 128 levels
-        model.pair_share[level] = min(explained / n, 0.99) if n else 0.0
-    return read.where("_sums is null").drop("_sums").mapInArrow(
-        lambda batches: _scored(batches, model), "_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
-        "base_score double, score double").withColumnRenamed("_id", id_col)
+               .groupBy("_segment").applyInArrow(
+                   _answers, "_of bigint, _segment int, _word_n binary, _levels binary, _kinds bigint, _tokens bigint"))
+    return chunks.groupBy("_chunk").cogroup(answers.groupBy("_of")).applyInArrow(
+        lambda chunk, own: _scored(chunk, own, prior), _SCORES).withColumnRenamed("_id", id_col)
 
 
 def _fold() -> Column:

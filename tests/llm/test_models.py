@@ -181,11 +181,35 @@ def test_scores_against_exact_counts(spark, sf001, docs, empty):
 
 def test_filter_reads_back_levels():
     keys = np.random.default_rng(3).integers(0, 1 << 63, 20_000, dtype=np.uint64)
-    filled = scoring.CountFilter(0, 1 << 17, np.zeros(1 << 20, np.uint8))
     levels = np.arange(len(keys)) % 5
-    filled.enter(keys[levels > 0], levels[levels > 0])
-    read = scoring.CountFilter(0, 1 << 17, np.packbits(filled.cells, bitorder="little")).level(keys)
-    assert (read >= levels).all() and (read == levels).mean() > 0.99
+    read = scoring.filled_filter(keys, levels).level(keys)
+    assert (read >= levels).all() and (read == levels).mean() > 0.999
+
+
+def test_levels_are_close_to_their_counts():
+    counts = np.concatenate([np.arange(100_000), 3 ** np.arange(38)])
+    read = scoring.LEVEL_COUNTS[scoring.levels_of(counts)]
+    assert (read[:16] == counts[:16]).all() and (np.abs(read - counts) <= 0.05 * counts).all()
+
+
+def test_scores_match_a_model_of_plain_counts(spark, sf001):
+    """Pairs and words counted in dictionaries; and the chances of all next words add to 1."""
+    found = {r["doc_id"]: r for r in scoring.document_scores(spark, sf001).collect()}
+    texts = duckdb.sql(f"SELECT doc_id, text FROM '{sf001}/documents.parquet'").fetchall()
+    tokens = {i: [None, *t.encode().lower().split(), None] for i, t in texts}
+    learned = [words for i, words in tokens.items() if not found[i]["held_out"]]
+    words, pairs = Counter(w for ws in learned for w in ws[1:]), Counter(p for ws in learned for p in zip(ws, ws[1:]))
+    total, prior = sum(words.values()) + 0.5 * (len(words) + 1), scoring.PRIOR * math.sqrt(len(words) + 1)
+    near = 0
+    for i, ws in tokens.items():
+        score = sum(math.log10((pairs[v, w] + prior * (words[w] + 0.5) / total) / (words[v] + prior)) for v, w in zip(ws, ws[1:]))
+        near += found[i]["score"] == pytest.approx(score, rel=0.005)
+    assert near >= 0.99 * len(tokens)
+    sums = Counter()
+    for (v, _), n in pairs.items():
+        sums[v] += scoring.LEVEL_COUNTS[scoring.levels_of(np.array([n]))][0]
+    off = [abs((sums[v] + prior) / (n + prior) - 1) for v, n in words.items()]
+    assert max(off) < 0.05 and sum(x < 0.01 for x in off) > 0.99 * len(off)
 
 
 def test_filters_grow_with_their_keys():
