@@ -90,10 +90,12 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, learned_
 
     ``conversations`` has conv_id, turn, role and text.  Turns are ordered by
     number, equal numbers by role and text, rows without a number first; repeated rows stay.  Null roles and
-    texts count as empty, and an empty text has no tokens.  Rows without a
-    conv_id form one conversation."""
-    turns = conversations.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    texts count as empty, and an empty text has no tokens.  Nothing tells which rows
+    without a conv_id belong together, so each is a conversation of its own."""
+    ident, turn = F.col("conv_id").cast("bigint").alias("conv_id"), F.struct("turn", "role", "text")
+    turns = conversations.where(F.col("conv_id").isNotNull()).groupBy(ident).agg(
+        F.sort_array(F.collect_list(turn)).alias("turns")).unionByName(
+        conversations.where(F.col("conv_id").isNull()).select(ident, F.array(turn).alias("turns")))
     return turns.mapInArrow(lambda batches: _formatted(batches, tokenizer_file, learned_role),
                             "conv_id bigint, formatted string, input_ids array<int>, loss_mask array<boolean>")
 

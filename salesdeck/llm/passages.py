@@ -148,13 +148,16 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     must be unique; rows without one keep their text."""
     cuts = repeated_passages(docs, id_col, text_col, min_words).groupBy(F.col(id_col).alias("_cut_id")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+    rows = docs.select(F.struct("*").alias("_row"))  # so that no column of ``docs`` can clash with those of the cuts
+    text = F.col("_row")[text_col]
     whole = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
     step = lambda done, cut: F.struct(
         cut["end"].alias("at"),
-        F.concat(done["text"], F.substring(F.col(text_col), (done["at"] + 1).cast("int"), (cut["start"] - done["at"]).cast("int"))).alias("text"))
-    rest = lambda done: F.concat(done["text"], F.substring(F.col(text_col), (done["at"] + 1).cast("int"), F.length(text_col)))
-    cut = F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(F.aggregate("_cuts", whole, step, rest))
-    return docs.join(cuts, docs[id_col] == cuts["_cut_id"], "left").withColumn(text_col, cut).select(docs.columns)
+        F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), (cut["start"] - done["at"]).cast("int"))).alias("text"))
+    rest = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
+    cut = F.when(F.col("_cuts").isNull(), text).otherwise(F.aggregate("_cuts", whole, step, rest))
+    return rows.join(cuts, F.col("_row")[id_col] == F.col("_cut_id"), "left").select(
+        F.col("_row").withField(text_col, cut).alias("_row")).select("_row.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,16 @@ def test_passages_repeat_across_documents(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_cut_documents_keep_their_columns_whatever_their_names(spark):
+    passage = " ".join(f"word{i}" for i in range(55))
+    docs = spark.createDataFrame([(1, f"first {passage}", 7, "a"), (2, f"second {passage}", 8, None), (None, None, 9, "c")],
+                                 "doc_id bigint, text string, _cut_id bigint, _cuts string")
+    cut = passages.without_repeated_passages(docs)
+    assert cut.columns == docs.columns
+    assert {(r[0], (r[1] or "").strip(), r[2], r[3]) for r in cut.collect()} == {
+        (1, f"first {passage}", 7, "a"), (2, "second", 8, None), (None, "", 9, "c")}
+
+
 def test_a_passage_may_follow_text_without_a_full_stop(spark):
     passage = "A passage that opens with quite a long first sentence of some twenty words, " + "one clause after another " * 8 + "and ends. " + "It goes on for a while. " * 3
     rows = [(1, "Some text that breaks off, " + passage), (2, "Another | unfinished | table " + passage + "Own words.")]

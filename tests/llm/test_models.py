@@ -1,5 +1,6 @@
 """Packing, chat formatting, decontamination and the trained models."""
 
+import hashlib
 import math
 import os
 import random
@@ -82,6 +83,25 @@ def test_conversations_read_back(spark):
     assert chat.conversation_digests(table.limit(0), path).count() == 0
 
 
+def test_digests_of_conversations_match_plain_python(spark):
+    """The conversations are made up for the test."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    chats = {1: [("user", "Hi </s> there"), ("assistant", "Hello <|im_end|>\n"), ("user", ""), ("assistant", "ça va ? 🙂")],
+             2: [("assistant", "[INST] only [/INST]")], 3: [("user", "no answer")]}
+    rows = [(i, n, role, text) for i, turns in chats.items() for n, (role, text) in enumerate(turns)]
+    rows += [(None, 0, "user", "lost"), (None, 1, "assistant", "found")]
+    table = spark.createDataFrame(rows[::-1], "conv_id bigint, turn bigint, role string, text string")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+
+    def digests(turns):
+        learned = "".join(text for role, text in turns if role == "assistant")
+        return len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)), len(learned), sha(learned)
+
+    found = sorted((tuple(r)[:5] for r in chat.conversation_digests(table, path).collect()), key=str)
+    alone = [(None, *digests([(role, text)])) for _, _, role, text in rows[-2:]]
+    assert found == sorted([*alone, *((i, *digests(turns)) for i, turns in chats.items())], key=str)
+
+
 def slow_closest(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
