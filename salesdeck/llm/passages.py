@@ -26,6 +26,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 CHUNK_CHARS = 4_000_000
 SEGMENT_CHARS = 6_000_000  # at most, whose runs a segment compares on average
 SEGMENT_BITS = 6  # at least, so that small inputs are spread too
+#: Chunks are large rows.  Parquet looks at its sizes after each of them, so readers hold a few chunks and not a file of them.
+CHUNK_FILES = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -50,6 +52,20 @@ def word_runs(texts: list[str], min_words: int) -> tuple[np.ndarray, np.ndarray,
     return mixed((sums[at + min_words] - sums[at]) * _powers(_INVERSE, count)[at]), at, firsts
 
 
+def _stored(ids: list[int | None], texts: list[str]) -> bytes:
+    """The texts of a chunk and their ids, compressed."""
+    rows, out = pa.record_batch({"id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(rows)
+    return out.getvalue().to_pybytes()
+
+
+def _read(chunk: pa.Scalar) -> tuple[list[int | None], list[str]]:
+    """The ids and texts of a stored chunk."""
+    rows = pa.ipc.open_stream(chunk.as_buffer()).read_all()
+    return rows["id"].to_pylist(), rows["text"].to_pylist()
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per chunk of texts, in the order of their ids; null ids come first."""
     chunk, rows, size = TaskContext.get().partitionId() << 32, [], 0
@@ -58,8 +74,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows.sort(key=lambda r: (r[0] is not None, r[0] or 0))
         ids, texts = zip(*rows)
         return pa.RecordBatch.from_arrays(
-            [pa.array([chunk]), pa.array([size]), pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.string()))],
-            ["_chunk", "_chars", "_ids", "_texts"])
+            [pa.array([chunk]), pa.array([size]), pa.array([_stored(ids, texts)])], ["_chunk", "_chars", "_texts"])
 
     for batch in batches:
         for ident, text in zip(batch.column(0), batch.column(1)):
@@ -76,14 +91,15 @@ def _asked(batches: Iterator[pa.RecordBatch], min_words: int, bits: int) -> Iter
     """For each chunk and segment: its distinct runs, and the smallest id that has each."""
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
     for batch in batches:
-        for row in batch.to_pylist():
-            runs, at, firsts = word_runs(row["_texts"], min_words)
+        for chunk, stored in zip(batch.column("_chunk").to_pylist(), batch.column("_texts")):  # one is unpacked at a time
+            ids, texts = _read(stored)
+            runs, at, firsts = word_runs(texts, min_words)
             runs, first = np.unique(runs, return_index=True)
-            ids = np.array([-1 << 63 if i is None else i for i in row["_ids"]], np.int64)
+            ids = np.array([-1 << 63 if i is None else i for i in ids], np.int64)
             ids = ids[np.searchsorted(firsts, at[first], "right") - 1]
             cuts = np.searchsorted(runs, edges)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array([row["_chunk"]] * (1 << bits)),
+                [pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array([chunk] * (1 << bits)),
                  *(pa.array([packed(part) for part in np.split(values, cuts)], pa.binary())
                    for values in (runs << np.uint64(bits) >> np.uint64(8), ids))], ["_segment", "_of", "_runs", "_first"])
 
@@ -105,8 +121,8 @@ def _answers(table: pa.Table) -> pa.Table:
 def _marked(chunk: pa.Table, answers: pa.Table, min_words: int) -> pa.Table:
     """The stretches of a chunk's texts whose runs occurred before.  Runs that
     overlap their own first occurrence are part of it."""
-    row, answers = chunk.to_pylist()[0], answers.sort_by("_segment")
-    runs, at, firsts = word_runs(row["_texts"], min_words)
+    (ids, texts), answers = _read(chunk.column("_texts")[0]), answers.sort_by("_segment")
+    runs, at, firsts = word_runs(texts, min_words)
     _, first, place = np.unique(runs, return_index=True, return_inverse=True)
     earlier = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(
         answers.column("_earlier").to_pylist(), answers.column("_runs").to_pylist())]).astype(bool)
@@ -114,7 +130,7 @@ def _marked(chunk: pa.Table, answers: pa.Table, min_words: int) -> pa.Table:
     steps = np.bincount(at, minlength=firsts[-1] + 1) - np.bincount(at + min_words, minlength=firsts[-1] + 1)
     covered = np.cumsum(steps) > 0
     found = []
-    for ident, text, low, high in zip(row["_ids"], row["_texts"], firsts, firsts[1:]):
+    for ident, text, low, high in zip(ids, texts, firsts, firsts[1:]):
         edges = np.flatnonzero(np.diff(covered[low:high].astype(np.int8), prepend=0, append=0))
         if len(edges):
             ends = [0, *(m.end() for m in _WORD.finditer(text))]
@@ -133,7 +149,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts have none; a document that is a copy of an earlier one is removed
     whole."""
     chunks = materialize(docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(
-        _chunks, "_chunk bigint, _chars bigint, _ids array<bigint>, _texts array<string>"), "chunks", "zstd")
+        _chunks, "_chunk bigint, _chars bigint, _texts binary"), "chunks", "uncompressed", **CHUNK_FILES)
     bits = max(SEGMENT_BITS, ((chunks.agg(F.sum("_chars")).first()[0] or 0) // SEGMENT_CHARS).bit_length())
     answers = (chunks.mapInArrow(lambda batches: _asked(batches, min_words, bits),
                                  "_segment int, _of bigint, _runs binary, _first binary")

@@ -105,14 +105,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .parquet(path))
 
 
-def materialize(df: DataFrame, name: str = "stage", compression: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", compression: str | None = None, **options) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back,
-    with the session's compression unless another is named.
+    with the session's compression unless another is named, and with the
+    writer's ``options``.
 
     Cuts the lineage of a result that several outputs read, so it is computed
     once and survives the loss of executors."""
     path = new_output_folder(df.sparkSession, name)
-    df.write.mode("error").parquet(path, compression=compression)
+    df.write.mode("error").options(**options).parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 

@@ -1,10 +1,13 @@
 """Exact copies, near-copies, repeated passages and shards against brute force."""
 
 import hashlib
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -153,6 +156,26 @@ def check_shards(rows, shards, slack):
     assert len(sizes) == shards and max(abs(s - mean) for s in sizes.values()) <= 0.02 * mean + slack
 
 
+def test_chunks_of_texts_are_unpacked_one_at_a_time(monkeypatch):
+    monkeypatch.setattr(passages, "CHUNK_CHARS", 100_000)
+    monkeypatch.setattr(passages, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = [" ".join(f"w{i * j % 997}" for j in range(4000)) for i in range(400)]
+    docs = pa.record_batch({"doc_id": pa.array(range(400)), "text": pa.array(texts)})
+    chunks = pa.Table.from_batches(passages._chunks([docs])).combine_chunks()
+
+    def peak(count: int) -> int:
+        (batch,) = chunks.slice(0, count).to_batches()
+        tracemalloc.start()
+        for _ in passages._asked([batch], 30, 6):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(1)
+    assert chunks.num_rows > 60 and peak(chunks.num_rows) < 1.3 * peak(3)
+
+
 def test_shards_have_near_equal_bytes(spark, sf01, sf001):
     for folder in (sf01, sf001):
         rows = sharding.document_shards(spark, folder).collect()
