@@ -67,7 +67,8 @@ def check_sales(star: Star, load_ts: dt.datetime | Column) -> DataFrame:
         known = dim.select(key).distinct().withColumn(flag, F.lit(True))
         looked_up = looked_up.join(known, key, "left")
         bad[key] = F.col(flag).isNull()
-    looked_up = looked_up.join(payment_spellings(fact), "payment_method", "left")
+    # few spellings match the domain; dealt out by payment method, most sales would meet in a handful of tasks
+    looked_up = looked_up.join(F.broadcast(payment_spellings(fact)), "payment_method", "left")
     hour = F.col("hour_of_day")
     broken = {
         "date_not_in_calendar": bad["date_key"],

@@ -75,6 +75,18 @@ def test_load_applies_defaults_and_domain_spelling(spark, folder):
     assert accepted.columns == loading.FACT_COLUMNS
 
 
+def test_sales_are_not_dealt_out_by_payment_method(spark, sf001):
+    held = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:  # as in a stream's micro-batch, whose plan is fixed before sizes are known
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = loading.check_sales(read_star(spark, sf001), LOAD_TS)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin [customer_id" in plan and "SortMergeJoin [payment_method" not in plan
+
+
 def test_load_job_writes_fact_and_quarantine(spark, sf001):
     fact = jobs.load_warehouse(spark, sf001)
     quarantine = jobs.quarantine_bad_sales(spark, sf001)
